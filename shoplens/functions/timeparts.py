@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def local_wall_clock(ts_millis: Column, tz: str = "UTC") -> Column:
     """Wall-clock time of an epoch-millisecond instant in zone ``tz``."""
-    utc = F.timestamp_add("MILLISECOND", ts_millis, _EPOCH)
+    utc = F.timestamp_add("MILLISECOND", ts_millis, _epoch())
     if tz.upper() in ("UTC", "Z", "ETC/UTC", "GMT"):
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
