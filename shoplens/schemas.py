@@ -70,12 +70,17 @@ ROW_CHANGE_RECORD = _struct([("eventType", S), ("isDdl", T.BooleanType()),
 
 # ---- stored tables ----------------------------------------------------------
 
+# Source position of each fact: the topic partition and offset it was read
+# from and the broker time. It traces a fact back to its message and tells
+# repeated messages (new offsets) from replayed batches (same offsets).
+SOURCE_POSITION = [("kafka_partition", I), ("kafka_offset", L), ("broker_time", TS)]
+
 STARTUP_FACT = _struct([("mid", S), ("uid", S), ("appid", S), ("area", S), ("os", S), ("ch", S),
                         ("logType", S), ("vs", S), ("logDate", S), ("logHour", S),
-                        ("logHourMinute", S), ("ts", L)])
+                        ("logHourMinute", S), ("ts", L)] + SOURCE_POSITION)
 
 ORDER_FACT = _struct([(f, AMOUNT_TYPE if f == "totalAmount" else S) for f in ORDER_FIELDS]
-                     + [("createDate", S), ("createHour", S), ("createHourMinute", S)])
+                     + [("createDate", S), ("createHour", S), ("createHourMinute", S)] + SOURCE_POSITION)
 
 ACTIVE_USERS = _struct([("logDate", S), ("uid", S)])
 
