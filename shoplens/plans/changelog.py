@@ -146,3 +146,78 @@ per_seq AS (SELECT schema_name, table_name, event_type, seq, count(*) AS occ, ma
 SELECT schema_name, table_name, event_type, count(*) AS entries, sum(occ) AS occurrences,
        CAST(sum(n) AS BIGINT) AS changed_rows
 FROM per_seq GROUP BY ALL"""
+
+# Inserted order rows of shopdb.order_info, one per (occurrence, row), with their after-image columns.
+INSERTED_ROWS_SQL = r"""occurrences AS (
+  SELECT *, row_number() OVER () AS occ_id FROM decoded
+  WHERE schema_name = 'shopdb' AND table_name = 'order_info' AND event_type = 'INSERT'),
+indexed AS (
+  SELECT seq, occ_id, rows, unnest(range(CAST(json_array_length(rows) AS BIGINT))) AS row_index FROM occurrences),
+image_columns AS (
+  SELECT seq, occ_id, row_index,
+         unnest(CAST(json_extract(rows, '$[' || row_index || '].afterColumns') AS JSON[])) AS col
+  FROM indexed),
+named AS (
+  SELECT seq, occ_id, row_index, col->>'$.name' AS column_name, col->>'$.value' AS column_value
+  FROM image_columns),
+repeated AS (
+  SELECT occ_id, row_index FROM named GROUP BY occ_id, row_index
+  HAVING count(column_name) > count(DISTINCT column_name)),
+good AS (
+  SELECT n.* FROM named n
+  WHERE NOT EXISTS (SELECT 1 FROM repeated r WHERE r.occ_id = n.occ_id AND r.row_index = n.row_index))"""
+
+CDC_AFTER_IMAGES_SQL = f"""WITH {CHANGE_ROWS_SQL}, {INSERTED_ROWS_SQL}
+SELECT seq, CAST(row_index AS INTEGER) AS row_index, column_name, column_value FROM good"""
+
+CDC_ORDER_TOTALS_BY_DAY_SQL = rf"""WITH {CHANGE_ROWS_SQL}, {INSERTED_ROWS_SQL},
+orders AS (
+  SELECT occ_id, row_index,
+         max(column_value) FILTER (WHERE column_name = 'create_time') AS ct,
+         max(column_value) FILTER (WHERE column_name = 'total_amount') AS amt
+  FROM good GROUP BY occ_id, row_index),
+kept AS (
+  SELECT split_part(ct, ' ', 1) AS createDate,
+         CASE WHEN amt <> '' THEN CAST(amt AS DECIMAL(38, 10)) END AS amount
+  FROM orders
+  WHERE strpos(split_part(ct, ' ', 2), ':') > 0
+    AND (amt = '' OR regexp_full_match(amt, '[+-]?[0-9]+(\.[0-9]+)?')))
+SELECT createDate, count(*) AS orders, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS amount,
+       count(*) FILTER (WHERE amount IS NULL) AS null_amounts
+FROM kept GROUP BY createDate"""
+
+KEYS_TO_CAMEL_CASE_SQL = r"""WITH changes AS (
+  SELECT CASE WHEN json_valid(store_value) THEN CAST(store_value AS JSON) END AS j
+  FROM change_entries WHERE entry_type NOT IN ('TRANSACTIONBEGIN', 'TRANSACTIONEND')),
+row_list AS (
+  SELECT unnest(CAST(j->'$.rowDatas' AS JSON[])) AS r FROM changes
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.rowDatas') = 'ARRAY'),
+cols AS (
+  SELECT unnest(CAST(r->'$.beforeColumns' AS JSON[])) AS c FROM row_list
+  UNION ALL SELECT unnest(CAST(r->'$.afterColumns' AS JSON[])) FROM row_list),
+names AS (SELECT DISTINCT c->>'$.name' AS name FROM cols WHERE c->>'$.name' IS NOT NULL)
+SELECT name, array_to_string(list_transform(string_split(name, '_'),
+         lambda w, i: CASE WHEN i = 1 THEN lower(w) ELSE upper(w[1]) || lower(w[2:]) END), '') AS camel
+FROM names"""
+
+ORDER_LATEST_STATE_SQL = f"""WITH {CHANGE_ROWS_SQL},
+changed AS (
+  SELECT seq, event_type, rows, unnest(range(CAST(json_array_length(rows) AS BIGINT))) AS row_index
+  FROM decoded
+  WHERE schema_name = 'shopdb' AND table_name = 'order_info' AND event_type IN ('INSERT', 'UPDATE', 'DELETE')),
+images AS (
+  SELECT seq, event_type, row_index,
+         CAST(json_extract(rows, '$[' || row_index || '].' ||
+              CASE WHEN event_type = 'DELETE' THEN 'beforeColumns' ELSE 'afterColumns' END) AS JSON[]) AS image
+  FROM changed),
+vals AS (
+  SELECT seq, row_index, event_type = 'DELETE' AS deleted,
+         list_filter(image, lambda x: x->>'$.name' = 'id')[1]->>'$.value' AS id,
+         list_filter(image, lambda x: x->>'$.name' = 'order_status')[1]->>'$.value' AS order_status,
+         list_filter(image, lambda x: x->>'$.name' = 'total_amount')[1]->>'$.value' AS total_amount
+  FROM images)
+SELECT id, arg_max(order_status, seq * 1000000 + row_index) AS order_status,
+       arg_max(total_amount, seq * 1000000 + row_index) AS total_amount,
+       arg_max(deleted, seq * 1000000 + row_index) AS deleted, max(seq) AS last_seq
+FROM vals WHERE id IS NOT NULL GROUP BY id"""
+
