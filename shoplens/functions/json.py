@@ -7,7 +7,7 @@ told apart from a valid object in the same pass that extracts the fields.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,19 @@ def parse_record(text: Column, schema: T.StructType) -> Column:
     return F.from_json(text, schema, _OPTIONS)
 
 
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add expensive columns (a JSON parse) that are computed exactly once per row.
+
+    The optimizer pushes filters below projections by copying the projected
+    expression into every reference, so a filter on three fields of a parsed
+    record would parse the text three more times. A one-element ``inline``
+    is a generator, and predicates on a generator's output stay above it:
+    the parse runs once and everything downstream reads its result.
+    """
+    packed = F.struct(*[col.alias(name) for name, col in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def is_object(record: Column) -> Column:
     """True when the parsed text was a JSON object."""
     return record.isNotNull() & record[CORRUPT].isNull()

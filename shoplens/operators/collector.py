@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.forms import form_field, url_decode
+from shoplens.functions.json import evaluate_once
 from shoplens.functions.timeparts import utc_date
 
 LOG_MAP = T.MapType(T.StringType(), T.VariantType())
@@ -27,15 +28,16 @@ def variant_text(value: Column) -> Column:
 
 def classify_posts(posts: DataFrame) -> DataFrame:
     """Adds ``log_json`` (decoded text), ``log`` (parsed map) and ``reject_reason``."""
-    raw = form_field(F.col("body"), "log")
-    decoded = url_decode(raw)
-    parsed = F.from_json(decoded, LOG_MAP)
+    once = evaluate_once(posts, _raw=form_field(F.col("body"), "log"))
+    once = evaluate_once(once, _decoded=url_decode(F.col("_raw")))
+    once = evaluate_once(once, log=F.from_json(F.col("_decoded"), LOG_MAP))
+    raw, decoded, parsed = F.col("_raw"), F.col("_decoded"), F.col("log")
     reason = (F.when(F.col("body").isNull(), F.lit("null body"))
               .when(F.col("body") == "", F.lit("empty body"))
               .when(raw.isNull(), F.lit("no log field"))
               .when(decoded.isNull(), F.lit("log field does not decode"))
               .when(parsed.isNull(), F.lit("log is not a JSON object")))
-    return posts.select("*", decoded.alias("log_json"), parsed.alias("log"), reason.alias("reject_reason"))
+    return once.select(*posts.columns, decoded.alias("log_json"), parsed.alias("log"), reason.alias("reject_reason"))
 
 
 def accepted_logs(posts: DataFrame) -> DataFrame:

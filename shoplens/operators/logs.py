@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.json import epoch_millis, parse_record, text_reject_reason
+from shoplens.functions.json import epoch_millis, evaluate_once, parse_record, text_reject_reason
 from shoplens.functions.timeparts import epoch_parts
 from shoplens.schemas import EVENT_FIELDS, EVENT_RECORD, STARTUP_FIELDS, STARTUP_RECORD
 
@@ -32,10 +32,10 @@ def classify_startups(messages: DataFrame, tz: str = "UTC") -> DataFrame:
     Keeps the message position columns that are present. ``logType`` is the
     message's ``type``. Accepted rows have a NULL ``reject_reason``.
     """
-    rec = parse_record(F.col("value"), STARTUP_RECORD)
     keep = [c for c in POSITION if c in messages.columns]
-    parsed = messages.select(*keep, "value", rec.alias("_r"))
-    ts = epoch_millis(F.col("_r.ts"))
+    parsed = evaluate_once(messages.select(*keep, "value"), _r=parse_record(F.col("value"), STARTUP_RECORD))
+    parsed = parsed.withColumn("_ts", epoch_millis(F.col("_r.ts")))
+    ts = F.col("_ts")
     fields = [F.col(f"_r.{f}").alias(f) for f in STARTUP_FIELDS if f not in ("type", "ts")]
     return parsed.select(
         *keep, "value", *fields,
@@ -63,10 +63,10 @@ def startup_rejects(messages: DataFrame) -> DataFrame:
 
 def parse_events(messages: DataFrame, tz: str = "UTC") -> DataFrame:
     """Behaviour events: JSON objects with ``type`` exactly 'event' and a valid ``ts``."""
-    rec = parse_record(F.col("value"), EVENT_RECORD)
     keep = [c for c in POSITION if c in messages.columns]
-    parsed = messages.select(*keep, "value", rec.alias("_r"))
-    ts = epoch_millis(F.col("_r.ts"))
+    parsed = evaluate_once(messages.select(*keep, "value"), _r=parse_record(F.col("value"), EVENT_RECORD))
+    parsed = parsed.withColumn("_ts", epoch_millis(F.col("_r.ts")))
+    ts = F.col("_ts")
     fields = [F.col(f"_r.{f}").alias(f) for f in EVENT_FIELDS if f != "ts"]
     out = parsed.select(*keep, *fields, ts.alias("ts"), *epoch_parts(ts, tz),
                         _log_reject(F.col("value"), F.col("_r"), ts).alias("reject_reason"))

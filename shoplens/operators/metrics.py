@@ -46,30 +46,33 @@ def distinct_users_total(startups: DataFrame, day: str) -> DataFrame:
     return on_day(startups, "logDate", day).agg(F.count_distinct("uid").alias("dau"))
 
 
-def user_hour_counts(startups: DataFrame, day: str | None) -> DataFrame:
-    """Launches per (day, uid, hour); the shared first step of the hourly grids."""
-    return (on_day(startups, "logDate", day)
-            .groupBy("logDate", "uid", "logHour").agg(F.count(F.lit(1)).alias("n")))
-
-
-def first_hour_users(pairs: DataFrame) -> DataFrame:
-    """Users per (day, hour of first launch) from ``user_hour_counts`` rows."""
-    return (pairs.filter(F.col("uid").isNotNull())
-            .groupBy("logDate", "uid").agg(F.min("logHour").alias("logHour"))
-            .groupBy("logDate", "logHour").agg(F.count(F.lit(1)).alias("dau")))
+def launch_hours(startups: DataFrame, keys: list[str]) -> DataFrame:
+    """Launches and first-launch users per (``keys``, logHour), in one pipeline.
+
+    Launches are first counted per (keys, uid, hour); each user's hours,
+    at most 24 of them per day, are then gathered with the user's first
+    hour, so one more aggregate per (keys, hour) yields both the launches
+    and the users whose first launch falls in that hour. Every step is a
+    partial-then-final aggregate: a user with a third of all launches is
+    reduced to 24 rows per day before any shuffle.
+    """
+    pairs = startups.groupBy(*keys, "uid", "logHour").agg(F.count(F.lit(1)).alias("n"))
+    users = pairs.groupBy(*keys, "uid").agg(F.min("logHour").alias("first"),
+                                            F.collect_list(F.struct("logHour", "n")).alias("hours"))
+    rows = users.select(*keys, "uid", "first", F.inline("hours"))
+    first = (F.col("logHour") == F.col("first")) & F.col("uid").isNotNull()
+    return rows.groupBy(*keys, "logHour").agg(F.sum("n").alias("startups"), F.count_if(first).alias("dau"))
 
 
 def users_by_first_hour(startups: DataFrame, day: str) -> DataFrame:
-    return first_hour_users(user_hour_counts(startups, day)).select("logHour", "dau")
+    return (launch_hours(on_day(startups, "logDate", day), []).filter(F.col("dau") > 0)
+            .select("logHour", "dau"))
 
 
 def launch_grid(startups: DataFrame, day: str | None = None) -> DataFrame:
     """Launches and first-launch users for every (day, hour) with launches."""
-    pairs = user_hour_counts(startups, day)
-    launches = pairs.groupBy("logDate", "logHour").agg(F.sum("n").alias("startups"))
-    users = first_hour_users(pairs)
-    return (launches.join(users, ["logDate", "logHour"], "left")
-            .select("logDate", "logHour", "startups", F.coalesce("dau", F.lit(0)).cast("bigint").alias("dau")))
+    return launch_hours(on_day(startups, "logDate", day), ["logDate"]).select(
+        "logDate", "logHour", "startups", "dau")
 
 
 def launches_and_users_by_day(startups: DataFrame) -> DataFrame:
@@ -117,40 +120,44 @@ def top_buckets(orders: DataFrame, day: str, size: int = 10) -> DataFrame:
 
 # ---- one-day report and hour maps ---------------------------------------------
 
+def _long_rows(hourly: DataFrame, hour: str, metrics: dict[str, Column]) -> DataFrame:
+    """(metric, hour, value) rows of hourly aggregates plus an 'all' row per metric.
+
+    A global aggregate always yields one row, even for an empty day, so the
+    totals exist whatever the input. The hourly rows of one day (a few
+    dozen at most) travel in that row and are unpacked again.
+    """
+    packed = hourly.agg(
+        F.collect_list(F.struct(F.col(hour).alias("h"), *[v.alias(m) for m, v in metrics.items()])).alias("hs"),
+        *[F.coalesce(F.sum(v), F.lit(0)).cast("double").alias(f"total_{m}") for m, v in metrics.items()])
+    def present(m: str):
+        # An hour with launches can have no first-launch user; such hours have no 'dau' row.
+        return (lambda e: e[m].isNotNull() & (e[m] != 0)) if m == "dau" else (lambda e: e[m].isNotNull())
+
+    def as_row(m: str):
+        return lambda e: F.struct(F.lit(m).alias("metric"), e["h"].alias("hour"), e[m].cast("double").alias("value"))
+
+    entries = []
+    for m in metrics:
+        entries.append(F.transform(F.filter("hs", present(m)), as_row(m)))
+        entries.append(F.array(F.struct(F.lit(m).alias("metric"), F.lit("all").alias("hour"),
+                                        F.col(f"total_{m}").alias("value"))))
+    return packed.select(F.inline(F.concat(*entries)))
+
+
 def day_report_rows(startups: DataFrame, orders: DataFrame, day: str) -> DataFrame:
     """Long form (metric, hour, value) of the four metrics; hour 'all' is the total.
 
-    One aggregate per input: launches per (uid, hour) and orders per hour.
-    Totals are re-aggregated from the hourly rows, so each input is scanned
-    once; totals always exist, hourly rows only for non-empty hours.
+    One linear pipeline per input: launches and first-launch users per hour
+    from ``launch_hours``, orders and exact amounts per hour from one
+    aggregate. Each input is scanned once; totals always exist, hourly rows
+    only for non-empty hours.
     """
-    pairs = user_hour_counts(startups, day)
-    launches = pairs.groupBy("logHour").agg(F.sum("n").cast("double").alias("value"))
-    users = first_hour_users(pairs).select("logHour", F.col("dau").cast("double").alias("value"))
+    launches = launch_hours(on_day(startups, "logDate", day), [])
     hours = on_day(orders, "createDate", day).groupBy("createHour").agg(
-        F.count(F.lit(1)).cast("double").alias("orders"),
-        F.sum("totalAmount").alias("amount_dec"))
-
-    def hourly(df: DataFrame, hour: str, metric: str, value: Column) -> DataFrame:
-        return df.select(F.lit(metric).alias("metric"), F.col(hour).alias("hour"), value.alias("value"))
-
-    def total(df: DataFrame, metric: str, value: Column) -> DataFrame:
-        return df.agg(value.alias("value")).select(F.lit(metric).alias("metric"), F.lit("all").alias("hour"), "value")
-
-    parts = [
-        hourly(launches, "logHour", "startups", F.col("value")),
-        total(launches, "startups", F.coalesce(F.sum("value"), F.lit(0.0))),
-        hourly(users, "logHour", "dau", F.col("value")),
-        total(users, "dau", F.coalesce(F.sum("value"), F.lit(0.0))),
-        hourly(hours, "createHour", "orders", F.col("orders")),
-        total(hours, "orders", F.coalesce(F.sum("orders"), F.lit(0.0))),
-        hourly(hours, "createHour", "amount", F.coalesce(F.col("amount_dec"), F.lit(0)).cast("double")),
-        total(hours, "amount", F.coalesce(F.sum("amount_dec"), F.lit(0)).cast("double")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("totalAmount"), F.lit(0)).alias("amount"))
+    return (_long_rows(launches, "logHour", {"startups": F.col("startups"), "dau": F.col("dau")})
+            .unionByName(_long_rows(hours, "createHour", {"orders": F.col("orders"), "amount": F.col("amount")})))
 
 
 def hour_maps(report_rows: DataFrame) -> DataFrame:

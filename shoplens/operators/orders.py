@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.json import amount_reject, parse_record, text_reject_reason
+from shoplens.functions.json import amount_reject, evaluate_once, parse_record, text_reject_reason
 from shoplens.functions.timeparts import text_parts, text_time_ok
 from shoplens.schemas import AMOUNT_TYPE, ORDER_FIELDS, ORDER_RECORD
 
@@ -20,9 +20,8 @@ POSITION = ["kafka_partition", "kafka_offset", "broker_time"]
 
 def classify_orders(messages: DataFrame) -> DataFrame:
     """All 18 fields as text, ``totalAmount`` as a decimal, and ``reject_reason``."""
-    rec = parse_record(F.col("value"), ORDER_RECORD)
     keep = [c for c in POSITION if c in messages.columns]
-    parsed = messages.select(*keep, "value", rec.alias("_r"))
+    parsed = evaluate_once(messages.select(*keep, "value"), _r=parse_record(F.col("value"), ORDER_RECORD))
     amount_text = F.col("_r.totalAmount")
     fields = [
         (F.when(amount_text != "", amount_text.try_cast(AMOUNT_TYPE)) if f == "totalAmount"

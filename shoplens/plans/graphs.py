@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.functions.json import is_object, parse_record
+from shoplens.functions.json import evaluate_once, is_object, parse_record
 from shoplens.operators.graphs import connected_components, pagerank
 from shoplens.schemas import CORRUPT
 from shoplens.sources.tables import read_table, read_topic
@@ -20,8 +20,8 @@ _PAGES = T.StructType([T.StructField("type", T.StringType()), T.StructField("pgi
 
 def device_user_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """(src, dst) = ('m:' + mid, 'u:' + uid) for every log naming both, each pair once."""
-    rec = parse_record(F.col("value"), _IDS)
-    df = read_table(spark, data_dir, "log_messages").select(rec.alias("r"))
+    df = evaluate_once(read_table(spark, data_dir, "log_messages").select("value"),
+                       r=parse_record(F.col("value"), _IDS))
     return (df.filter(is_object(F.col("r")) & F.col("r.mid").isNotNull() & F.col("r.uid").isNotNull())
             .select(F.concat(F.lit("m:"), "r.mid").alias("src"), F.concat(F.lit("u:"), "r.uid").alias("dst"))
             .distinct())
@@ -34,8 +34,8 @@ def device_user_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_transition_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """(src, dst, w): behaviour events moving from page pgid to page npgid, counted."""
-    rec = parse_record(F.col("value"), _PAGES)
-    df = read_topic(spark, data_dir, "log_messages", "app_event").select(rec.alias("r"))
+    df = evaluate_once(read_topic(spark, data_dir, "log_messages", "app_event").select("value"),
+                       r=parse_record(F.col("value"), _PAGES))
     ok = is_object(F.col("r")) & (F.col("r.type") == "event") & F.col("r.pgid").isNotNull() & \
         F.col("r.npgid").isNotNull()
     return (df.filter(ok).groupBy(F.col("r.pgid").alias("src"), F.col("r.npgid").alias("dst"))

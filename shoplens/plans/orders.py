@@ -11,7 +11,7 @@ from shoplens.operators.orders import order_rejects, orders_to_json
 from shoplens.plans import inputs
 from shoplens.plans.sql_views import ORDER_ROWS_SQL
 from shoplens.sources.tables import read_table
-from shoplens.functions.json import parse_record
+from shoplens.functions.json import evaluate_once, parse_record
 from shoplens.schemas import ORDER_RECORD
 
 
@@ -29,8 +29,8 @@ def order_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_parts_from_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date, hour and hour-minute cut from each order's ``createTime`` text."""
-    rec = parse_record(F.col("value"), ORDER_RECORD)
-    df = read_table(spark, data_dir, "order_messages").select("kafka_partition", "kafka_offset", rec.alias("r"))
+    df = evaluate_once(read_table(spark, data_dir, "order_messages").select("kafka_partition", "kafka_offset", "value"),
+                       r=parse_record(F.col("value"), ORDER_RECORD))
     ct = F.col("r.createTime")
     return (df.filter(F.col("r").isNotNull() & F.col("r._corrupt_record").isNull() & text_time_ok(ct))
             .select("kafka_partition", "kafka_offset", ct.alias("createTime"), *text_parts(ct)))

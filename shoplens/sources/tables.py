@@ -17,15 +17,44 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+# Row key of each input table: spreading a small scan hashes on it.
+TABLE_KEYS: dict[str, list[str]] = {
+    "log_messages": ["topic", "kafka_partition", "kafka_offset"],
+    "order_messages": ["topic", "kafka_partition", "kafka_offset"],
+    "log_posts": ["post_id"],
+    "change_entries": ["seq"],
+    "active_user_sets": ["set_key", "member"],
+    "movie_docs": ["id"],
+    "search_queries": ["query_id"],
+}
+
+
+def spread_small_scan(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one file with one row group is read by one task, and
+    everything fused into that stage (the JSON parse) would run on one core.
+    Such a scan is hash-partitioned on its key over all cores first. Large
+    inputs have many more splits than cores and are left alone, so no
+    shuffle is added where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read one input table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spread_small_scan(df, TABLE_KEYS[name]) if spread else df
 
 
 def read_topic(spark: SparkSession, data_dir: str, table: str, topic: str | None = None) -> DataFrame:
     """Messages of a topic table, optionally one topic; the filter reaches the scan."""
-    df = read_table(spark, data_dir, table)
-    return df if topic is None else df.filter(F.col("topic") == topic)
+    df = spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    df = df if topic is None else df.filter(F.col("topic") == topic)
+    return spread_small_scan(df, TABLE_KEYS[table])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None,
