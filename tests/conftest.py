@@ -17,10 +17,8 @@ INPUT_TABLES = ["log_messages", "log_posts", "change_entries", "order_messages",
 
 
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    """The folder holding sf0.001, sf0.01 and sf0.1 (``TEST_DATA_DIR``)."""
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
