@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node text reachable from each node.
 
     Min-label propagation: every node takes the smallest label among itself
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
            .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
            .distinct().checkpoint())
     labels = und.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = und.join(labels.withColumnRenamed("node", "a"), "a").select(
             F.col("b").alias("node"), "label")
         spread = (labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label")))
@@ -45,8 +45,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     return labels.select("node", F.col("label").alias("component"))
 
 
-def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-10, check_every: int = 5,
-             max_iter: int = 1000) -> DataFrame:
+def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-10, check_every: int = 5) -> DataFrame:
     """(page, rank) for weighted edges (src, dst, w); ranks sum to 1.
 
     Dangling pages spread their rank evenly over all pages. Iterates until
@@ -74,13 +73,11 @@ def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-10, chec
                 .select("page", ((1 - damping) / n + damping * (F.coalesce("c", F.lit(0.0)) + dangling / n))
                         .alias("rank")))
 
-    done = 0
-    while done < max_iter:
+    while True:
         for _ in range(check_every - 1):
             ranks = step(ranks)
         before = ranks.checkpoint()
         after = step(before).checkpoint()
-        done += check_every
         delta = (after.alias("a").join(before.alias("b"), "page")
                  .select(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0])
         ranks = after

@@ -68,8 +68,13 @@ def merge_active_users(spark: SparkSession, pairs: DataFrame, path: str, key: st
     are checkpointed before the write, so the table is never read and
     overwritten by one plan.
     """
-    stored = read_active_users(spark, path).filter(F.col(BATCH_COL) != key).select("logDate", "uid")
-    added = (pairs.filter(F.col("uid").isNotNull()).select("logDate", "uid").distinct()
-             .join(stored, ["logDate", "uid"], "left_anti").checkpoint())
+    new = pairs.filter(F.col("uid").isNotNull()).select("logDate", "uid").distinct().checkpoint()
+    # Only the days this batch touches are read from the stored set: their
+    # list is small (one micro-batch spans a few days), and filtering on the
+    # partition column prunes every other day's folder from the scan.
+    days = [r.logDate for r in new.select("logDate").distinct().collect()]
+    stored = (read_active_users(spark, path).filter(F.col("logDate").isin(days) & (F.col(BATCH_COL) != key))
+              .select("logDate", "uid"))
+    added = new.join(stored, ["logDate", "uid"], "left_anti").checkpoint()
     write_batch(added, path, ["logDate"], key)
     return added
