@@ -32,18 +32,41 @@ def exact_sum(amount: Column) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast("double")
 
 
+def _keys(day_col: str, day: str | None) -> list[str]:
+    """Group by day as well when no day is given."""
+    return [] if day is not None else [day_col]
+
+
+def cap_hours(hourly: DataFrame, hour_col: str, by: str, size: int | None, day_col: str) -> DataFrame:
+    """Keep the ``size`` hours with the largest ``by`` per day, ties by smaller hour text.
+
+    This is the original dashboard's bucket cap; ``None`` keeps every hour.
+    The ranking runs over already aggregated hours: a few dozen per day.
+    """
+    if size is None:
+        return hourly
+    keys = [day_col] if day_col in hourly.columns else []
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(by), F.asc(hour_col)))
+    return hourly.withColumn("_rank", rank).filter(F.col("_rank") <= size).drop("_rank")
+
+
 # ---- launches and users -----------------------------------------------------
 
-def launch_total(startups: DataFrame, day: str) -> DataFrame:
-    return on_day(startups, "logDate", day).agg(F.count(F.lit(1)).alias("startups"))
+def launch_total(startups: DataFrame, day: str | None) -> DataFrame:
+    """Launches on ``day`` (one row, 0 when empty), or per day when ``day`` is None."""
+    keys = _keys("logDate", day)
+    return on_day(startups, "logDate", day).groupBy(*keys).agg(F.count(F.lit(1)).alias("startups"))
 
 
-def launches_by_hour(startups: DataFrame, day: str) -> DataFrame:
-    return on_day(startups, "logDate", day).groupBy("logHour").agg(F.count(F.lit(1)).alias("startups"))
+def launches_by_hour(startups: DataFrame, day: str | None, size: int | None = None) -> DataFrame:
+    keys = _keys("logDate", day)
+    hourly = on_day(startups, "logDate", day).groupBy(*keys, "logHour").agg(F.count(F.lit(1)).alias("startups"))
+    return cap_hours(hourly, "logHour", "startups", size, "logDate")
 
 
-def distinct_users_total(startups: DataFrame, day: str) -> DataFrame:
-    return on_day(startups, "logDate", day).agg(F.count_distinct("uid").alias("dau"))
+def distinct_users_total(startups: DataFrame, day: str | None) -> DataFrame:
+    keys = _keys("logDate", day)
+    return on_day(startups, "logDate", day).groupBy(*keys).agg(F.count_distinct("uid").alias("dau"))
 
 
 def launch_hours(startups: DataFrame, keys: list[str]) -> DataFrame:
@@ -64,9 +87,11 @@ def launch_hours(startups: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys, "logHour").agg(F.sum("n").alias("startups"), F.count_if(first).alias("dau"))
 
 
-def users_by_first_hour(startups: DataFrame, day: str) -> DataFrame:
-    return (launch_hours(on_day(startups, "logDate", day), []).filter(F.col("dau") > 0)
-            .select("logHour", "dau"))
+def users_by_first_hour(startups: DataFrame, day: str | None, size: int | None = None) -> DataFrame:
+    keys = _keys("logDate", day)
+    hourly = (launch_hours(on_day(startups, "logDate", day), keys).filter(F.col("dau") > 0)
+              .select(*keys, "logHour", "dau"))
+    return cap_hours(hourly, "logHour", "dau", size, "logDate")
 
 
 def launch_grid(startups: DataFrame, day: str | None = None) -> DataFrame:
@@ -82,21 +107,28 @@ def launches_and_users_by_day(startups: DataFrame) -> DataFrame:
 
 # ---- orders -----------------------------------------------------------------
 
-def order_total(orders: DataFrame, day: str) -> DataFrame:
-    return on_day(orders, "createDate", day).agg(F.count(F.lit(1)).alias("orders"))
+def order_total(orders: DataFrame, day: str | None) -> DataFrame:
+    keys = _keys("createDate", day)
+    return on_day(orders, "createDate", day).groupBy(*keys).agg(F.count(F.lit(1)).alias("orders"))
 
 
-def orders_by_hour(orders: DataFrame, day: str) -> DataFrame:
-    return on_day(orders, "createDate", day).groupBy("createHour").agg(F.count(F.lit(1)).alias("orders"))
+def orders_by_hour(orders: DataFrame, day: str | None, size: int | None = None) -> DataFrame:
+    keys = _keys("createDate", day)
+    hourly = on_day(orders, "createDate", day).groupBy(*keys, "createHour").agg(F.count(F.lit(1)).alias("orders"))
+    return cap_hours(hourly, "createHour", "orders", size, "createDate")
 
 
-def amount_total(orders: DataFrame, day: str) -> DataFrame:
-    return on_day(orders, "createDate", day).agg(exact_sum(F.col("totalAmount")).alias("amount"))
+def amount_total(orders: DataFrame, day: str | None) -> DataFrame:
+    keys = _keys("createDate", day)
+    return on_day(orders, "createDate", day).groupBy(*keys).agg(exact_sum(F.col("totalAmount")).alias("amount"))
 
 
-def amount_by_hour(orders: DataFrame, day: str) -> DataFrame:
-    return (on_day(orders, "createDate", day).groupBy("createHour")
-            .agg(exact_sum(F.col("totalAmount")).alias("amount")))
+def amount_by_hour(orders: DataFrame, day: str | None, size: int | None = None) -> DataFrame:
+    """Exact amount per hour; with ``size`` the hours are chosen by order count, as the cap did."""
+    keys = _keys("createDate", day)
+    hourly = on_day(orders, "createDate", day).groupBy(*keys, "createHour").agg(
+        F.count(F.lit(1)).alias("orders"), exact_sum(F.col("totalAmount")).alias("amount"))
+    return cap_hours(hourly, "createHour", "orders", size, "createDate").select(*keys, "createHour", "amount")
 
 
 def order_grid(orders: DataFrame, keys: list[str]) -> DataFrame:
@@ -105,17 +137,18 @@ def order_grid(orders: DataFrame, keys: list[str]) -> DataFrame:
                                      exact_sum(F.col("totalAmount")).alias("amount"))
 
 
-def top_buckets(orders: DataFrame, day: str, size: int = 10) -> DataFrame:
-    """The ``size`` hours with the most orders, ties by smaller hour text.
+def top_buckets(orders: DataFrame, day: str | None, size: int = 10) -> DataFrame:
+    """The ``size`` hours with the most orders (per day when ``day`` is None), with their rank.
 
     The amount of each kept hour rides along: hours are chosen by count, as
     the original capped bucket query did. The ranking window runs over the
-    already aggregated hours of one day, a few dozen rows at most.
+    already aggregated hours of a day, a few dozen rows at most.
     """
-    hours = order_grid(on_day(orders, "createDate", day), ["createHour"])
-    rank = F.row_number().over(Window.orderBy(F.desc("orders"), F.asc("createHour")))
+    keys = _keys("createDate", day)
+    hours = order_grid(on_day(orders, "createDate", day), [*keys, "createHour"])
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("orders"), F.asc("createHour")))
     return (hours.withColumn("rank", rank).filter(F.col("rank") <= size)
-            .select("createHour", "orders", "amount", F.col("rank").cast("int")))
+            .select(*keys, "createHour", "orders", "amount", F.col("rank").cast("int")))
 
 
 # ---- one-day report and hour maps ---------------------------------------------

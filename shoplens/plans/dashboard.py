@@ -5,6 +5,10 @@ orders in total and per hour, revenue in total and per hour), the daily
 active-user numbers it meant to answer (distinct users, and users by the
 hour of their first launch), the capped top-hours view it actually showed,
 and a one-call day report.
+
+With ``day=None`` every query answers for all days at once (the day becomes
+a key); hourly queries take ``size`` to keep only the busiest hours per
+day, as the original dashboard's 10-bucket cap did.
 """
 
 from __future__ import annotations
@@ -18,47 +22,51 @@ from shoplens.plans.sql_views import ORDER_ROWS_SQL, STARTUP_ROWS_SQL
 DEFAULT_DAY = m.DEFAULT_DAY
 
 
-def startup_count_total(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+def startup_count_total(spark: SparkSession, data_dir: str, day: str | None = DEFAULT_DAY) -> DataFrame:
     """Launches on ``day``: every accepted startup, repeats and NULL users included."""
     return m.launch_total(inputs.startups(spark, data_dir), day)
 
 
-def startup_count_by_hour(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+def startup_count_by_hour(spark: SparkSession, data_dir: str, day: str | None = DEFAULT_DAY,
+                          size: int | None = None) -> DataFrame:
     """Launches per UTC hour of ``day``; every non-empty hour, no cap."""
-    return m.launches_by_hour(inputs.startups(spark, data_dir), day)
+    return m.launches_by_hour(inputs.startups(spark, data_dir), day, size)
 
 
-def dau_total(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+def dau_total(spark: SparkSession, data_dir: str, day: str | None = DEFAULT_DAY) -> DataFrame:
     """Distinct non-null users with a launch on ``day``."""
     return m.distinct_users_total(inputs.startups(spark, data_dir), day)
 
 
-def dau_by_hour(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+def dau_by_hour(spark: SparkSession, data_dir: str, day: str | None = DEFAULT_DAY,
+                size: int | None = None) -> DataFrame:
     """Users per hour of their first launch on ``day``; sums to ``dau_total``."""
-    return m.users_by_first_hour(inputs.startups(spark, data_dir), day)
+    return m.users_by_first_hour(inputs.startups(spark, data_dir), day, size)
 
 
-def order_count_total(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+def order_count_total(spark: SparkSession, data_dir: str, day: str | None = DEFAULT_DAY) -> DataFrame:
     """Orders created on ``day``, any status, repeats and NULL amounts included."""
     return m.order_total(inputs.orders(spark, data_dir), day)
 
 
-def order_count_by_hour(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+def order_count_by_hour(spark: SparkSession, data_dir: str, day: str | None = DEFAULT_DAY,
+                        size: int | None = None) -> DataFrame:
     """Orders per creation hour of ``day``."""
-    return m.orders_by_hour(inputs.orders(spark, data_dir), day)
+    return m.orders_by_hour(inputs.orders(spark, data_dir), day, size)
 
 
-def order_amount_total(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+def order_amount_total(spark: SparkSession, data_dir: str, day: str | None = DEFAULT_DAY) -> DataFrame:
     """Exact sum of the amounts of ``day``'s orders, as DOUBLE (0.0 when none)."""
     return m.amount_total(inputs.orders(spark, data_dir), day)
 
 
-def order_amount_by_hour(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+def order_amount_by_hour(spark: SparkSession, data_dir: str, day: str | None = DEFAULT_DAY,
+                         size: int | None = None) -> DataFrame:
     """Exact sum of amounts per creation hour of ``day``."""
-    return m.amount_by_hour(inputs.orders(spark, data_dir), day)
+    return m.amount_by_hour(inputs.orders(spark, data_dir), day, size)
 
 
-def top_hour_buckets(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, size: int = 10) -> DataFrame:
+def top_hour_buckets(spark: SparkSession, data_dir: str, day: str | None = DEFAULT_DAY, size: int = 10) -> DataFrame:
     """The original capped view: the ``size`` busiest hours by order count."""
     return m.top_buckets(inputs.orders(spark, data_dir), day, size)
 

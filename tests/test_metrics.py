@@ -130,3 +130,15 @@ def test_hours_sum_to_totals_on_real_data(spark, sf_small):
     for r in grid:
         assert by_day[r.logDate] == (r.s, r.d)
         assert r.d <= r.s
+
+
+def test_all_days_and_caps(spark):
+    st = _startups(spark, [("u1", DAY, "08:00:00"), ("u1", DAY, "08:30:00"), ("u2", DAY, "09:00:00"),
+                           ("u3", "2024-01-16", "07:00:00")])
+    assert {r.logDate: r.startups for r in m.launch_total(st, None).collect()} == {DAY: 3, "2024-01-16": 1}
+    capped = {(r.logDate, r.logHour) for r in m.launches_by_hour(st, None, size=1).collect()}
+    assert capped == {(DAY, "08"), ("2024-01-16", "07")}
+    users = {(r.logDate, r.logHour): r.dau for r in m.users_by_first_hour(st, None).collect()}
+    assert users == {(DAY, "08"): 1, (DAY, "09"): 1, ("2024-01-16", "07"): 1}
+    od = _orders(spark, [("u", "1", f"{DAY} 05:00"), ("u", "100", f"{DAY} 06:00"), ("u", "2", f"{DAY} 05:30")])
+    assert [r.amount for r in m.amount_by_hour(od, DAY, size=1).collect()] == [3.0]
