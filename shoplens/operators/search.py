@@ -41,12 +41,13 @@ def matching_docs(docs: DataFrame, queries: DataFrame) -> DataFrame:
 
 def bm25_top(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` best documents per query by BM25."""
-    terms = doc_terms(docs)
-    tf = terms.groupBy("id", "token").agg(F.count(F.lit(1)).alias("tf"))
-    dl = terms.groupBy("id").agg(F.count(F.lit(1)).alias("dl"))
+    tf = doc_terms(docs).groupBy("id", "token").agg(F.count(F.lit(1)).alias("tf"))
+    # Lengths, document frequencies and corpus statistics all derive from the
+    # term-frequency aggregate, so the names are tokenized once.
+    dl = tf.groupBy("id").agg(F.sum("tf").alias("dl"))
     df = tf.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    n_docs = dl.select(F.count(F.lit(1))).scalar()
-    avgdl = dl.select(F.avg("dl")).scalar()
+    stats = dl.select(F.struct(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl"))).scalar()
+    n_docs, avgdl = stats.getField("n"), stats.getField("avgdl")
 
     qt = query_terms(queries).join(df, "token")
     idf = F.log(1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))

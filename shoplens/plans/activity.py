@@ -70,16 +70,21 @@ def event_actions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def launch_order_conversion_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day: active users, buyers, and buyers who were also active that day."""
-    active = a.active_pairs(inputs.startups(spark, data_dir)).select(F.col("logDate").alias("day"), "uid")
+    """Per day: active users, buyers, and buyers who were also active that day.
+
+    Both sides are distinct (day, user) sets; one full outer join on
+    (day, user) lines them up and one aggregate counts each side and both.
+    """
+    active = (a.active_pairs(inputs.startups(spark, data_dir))
+              .select(F.col("logDate").alias("day"), "uid", F.lit(True).alias("is_active")))
     buyers = (inputs.orders(spark, data_dir).filter(F.col("userId").isNotNull())
-              .select(F.col("createDate").alias("day"), F.col("userId").alias("uid")).distinct())
-    active_n = active.groupBy("day").agg(F.count(F.lit(1)).alias("active_users"))
-    buyers_n = buyers.groupBy("day").agg(F.count(F.lit(1)).alias("buyers"))
-    both_n = buyers.join(active, ["day", "uid"], "inner").groupBy("day").agg(F.count(F.lit(1)).alias("active_buyers"))
-    return (active_n.join(buyers_n, "day", "full").join(both_n, "day", "left")
-            .select("day", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                             for c in ("active_users", "buyers", "active_buyers")]))
+              .select(F.col("createDate").alias("day"), F.col("userId").alias("uid")).distinct()
+              .withColumn("is_buyer", F.lit(True)))
+    both = active.join(buyers, ["day", "uid"], "full")
+    return both.groupBy("day").agg(
+        F.count_if(F.col("is_active")).alias("active_users"),
+        F.count_if(F.col("is_buyer")).alias("buyers"),
+        F.count_if(F.col("is_active") & F.col("is_buyer")).alias("active_buyers"))
 
 
 def active_set_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

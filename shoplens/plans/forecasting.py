@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.json import evaluate_once
 from shoplens.operators.metrics import order_grid
 from shoplens.plans import inputs
 
@@ -30,24 +31,26 @@ def hourly_order_forecast(spark: SparkSession, data_dir: str, horizon_days: int
     od = inputs.orders(spark, data_dir).withColumn("d", F.try_to_date("createDate", "yyyy-MM-dd"))
     od = od.filter(F.col("d").isNotNull() & F.col("createHour").rlike("^[0-9]{2}$"))
     cells = order_grid(od, ["d", "createHour"]).withColumn("x", F.unix_date("d").cast("double"))
-    span = od.agg(F.min("d").alias("first"), F.max("d").alias("last"))
-    first = span.select(F.unix_date("first").cast("double")).scalar()
-    last = span.select(F.unix_date("last").cast("double")).scalar()
-    days = last - first + 1
-    # Sums over all days of the history, zero-filled: sum x and sum x^2 are closed forms.
-    sum_x = days * (first + last) / 2
-    sum_xx = (last * (last + 1) * (2 * last + 1) - (first - 1) * first * (2 * first - 1)) / 6
-    fit = cells.groupBy("createHour").agg(
+    # The history span and its zero-filled sums of x and x^2 (closed forms) in one scalar subquery,
+    # bound once per row so every expression below reads the same value.
+    first, last = F.min("x"), F.max("x")
+    n = last - first + 1
+    span = cells.select(F.struct(
+        last.alias("last"), n.alias("n"), (n * (first + last) / 2).alias("sx"),
+        ((last * (last + 1) * (2 * last + 1) - (first - 1) * first * (2 * first - 1)) / 6).alias("sxx"),
+    )).scalar()
+    fit = evaluate_once(cells.groupBy("createHour").agg(
         F.sum("orders").alias("sy"), F.sum(F.col("x") * F.col("orders")).alias("sxy"),
-        F.sum("amount").alias("sa"), F.sum(F.col("x") * F.col("amount")).alias("sxa"))
+        F.sum("amount").alias("sa"), F.sum(F.col("x") * F.col("amount")).alias("sxa")), g=span)
+    days, sum_x, sum_xx, last = F.col("g.n"), F.col("g.sx"), F.col("g.sxx"), F.col("g.last")
     denom = days * sum_xx - sum_x * sum_x
     slope_o = F.when(denom != 0, (days * F.col("sxy") - sum_x * F.col("sy")) / denom).otherwise(0.0)
     slope_a = F.when(denom != 0, (days * F.col("sxa") - sum_x * F.col("sa")) / denom).otherwise(0.0)
-    fit = fit.select("createHour", slope_o.alias("bo"), ((F.col("sy") - slope_o * sum_x) / days).alias("ao"),
+    fit = fit.select("createHour", "g", slope_o.alias("bo"), ((F.col("sy") - slope_o * sum_x) / days).alias("ao"),
                      slope_a.alias("ba"), ((F.col("sa") - slope_a * sum_x) / days).alias("aa"),
                      days.cast("bigint").alias("history_days"))
     ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("k")
-    out = fit.select("*", ahead).withColumn("x", last + F.col("k"))
+    out = fit.select("*", ahead).withColumn("x", F.col("g.last") + F.col("k"))
     return out.select(
         F.date_from_unix_date(F.col("x").cast("int")).cast("string").alias("forecastDate"), "createHour",
         F.greatest(F.lit(0.0), F.col("ao") + F.col("bo") * F.col("x")).alias("orders_forecast"),
