@@ -142,3 +142,26 @@ def test_all_days_and_caps(spark):
     assert users == {(DAY, "08"): 1, (DAY, "09"): 1, ("2024-01-16", "07"): 1}
     od = _orders(spark, [("u", "1", f"{DAY} 05:00"), ("u", "100", f"{DAY} 06:00"), ("u", "2", f"{DAY} 05:30")])
     assert [r.amount for r in m.amount_by_hour(od, DAY, size=1).collect()] == [3.0]
+
+
+def test_weekly_users_from_daily_sketches(spark, sf_small):
+    from shoplens.plans import inputs, sketches
+    st = inputs.startups(spark, sf_small).filter(F.col("uid").isNotNull())
+    week = F.date_trunc("week", F.to_date("logDate")).cast("date").cast("string")
+    exact = {r.w: r.n for r in st.groupBy(week.alias("w")).agg(F.count_distinct("uid").alias("n")).collect()}
+    est = {r.week_start: r.users_estimate for r in sketches.approx_users_by_week(spark, sf_small).collect()}
+    assert set(est) == set(exact)
+    for w, n in exact.items():
+        assert abs(est[w] - n) <= 0.05 * n
+
+
+def test_reject_audit_accounts_for_every_input(spark, sf_small):
+    from shoplens.plans import audits, inputs
+    from shoplens.sources.tables import read_table
+    rejects = {}
+    for r in audits.reject_audit(spark, sf_small).collect():
+        rejects[r.source] = rejects.get(r.source, 0) + r.rejects
+    startups = read_table(spark, sf_small, "log_messages").filter(F.col("topic") == "app_startup").count()
+    assert inputs.startups(spark, sf_small).count() + rejects.get("startup_topic", 0) == startups
+    orders = read_table(spark, sf_small, "order_messages").count()
+    assert inputs.orders(spark, sf_small).count() + rejects.get("order_topic", 0) == orders
