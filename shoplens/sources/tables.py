@@ -50,11 +50,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     return spread_small_scan(df, TABLE_KEYS[name]) if spread else df
 
 
-def read_topic(spark: SparkSession, data_dir: str, table: str, topic: str | None = None) -> DataFrame:
-    """Messages of a topic table, optionally one topic; the filter reaches the scan."""
+def read_topic(spark: SparkSession, data_dir: str, table: str, topic: str | None = None,
+               spread: bool = True) -> DataFrame:
+    """Messages of a topic table, optionally one topic; the filter reaches the scan.
+
+    ``spread=False`` keeps the scan's own splits and row order (table order).
+    """
     df = spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
     df = df if topic is None else df.filter(F.col("topic") == topic)
-    return spread_small_scan(df, TABLE_KEYS[table])
+    return spread_small_scan(df, TABLE_KEYS[table]) if spread else df
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None,

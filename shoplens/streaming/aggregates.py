@@ -1,20 +1,24 @@
 """Streaming counts kept current per micro-batch.
 
 Each micro-batch is aggregated on its own and written as a partial keyed
-by the batch; the stored counts are the sum of the partials. Late rows
+by day and batch (one small file per day: partials are aggregates, a few
+rows per hour); the stored counts are the sum of the partials. Late rows
 simply land in a later partial, so nothing is dropped for lateness and past
 hours keep changing. A replayed batch overwrites its own partial, and the
-stored state never needs a read-modify-write.
+stored state never needs a read-modify-write. ``fold_closed_days`` sums
+the partials of closed days into one, so their number stays bounded.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.operators.logs import classify_startups
 from shoplens.operators.orders import classify_order_facts
 from shoplens.schemas import AMOUNT_TYPE
+from shoplens.sinks.compaction import compact_days, sum_partials
 from shoplens.sinks.files import write_batch
 from shoplens.streaming.dedup import dedup_daily_users
 
@@ -23,8 +27,9 @@ def startup_hour_partials(path: str, quarantine: str):
     def handle(batch: DataFrame, key: str) -> None:
         parsed = classify_startups(batch).persist()
         try:
-            (write_batch(parsed.filter(F.col("reject_reason").isNull())
-                         .groupBy("logDate", "logHour").agg(F.count(F.lit(1)).alias("startups")), path, [], key))
+            hours = parsed.filter(F.col("reject_reason").isNull()).groupBy("logDate", "logHour").agg(
+                F.count(F.lit(1)).alias("startups"))
+            write_batch(hours.repartition("logDate"), path, ["logDate"], key)
             write_batch(parsed.filter(F.col("reject_reason").isNotNull())
                         .select("kafka_partition", "kafka_offset", F.col("value").alias("raw"), "reject_reason"),
                         quarantine, [], key)
@@ -33,8 +38,17 @@ def startup_hour_partials(path: str, quarantine: str):
     return handle
 
 
+STARTUP_HOUR_PARTIALS = T.StructType([T.StructField("logHour", T.StringType()), T.StructField("startups", T.LongType()),
+                                     T.StructField("logDate", T.StringType()), T.StructField("batch", T.StringType())])
+ORDER_HOUR_PARTIALS = T.StructType([T.StructField("createHour", T.StringType()), T.StructField("orders", T.LongType()),
+                                   T.StructField("amount", AMOUNT_TYPE), T.StructField("createDate", T.StringType()),
+                                   T.StructField("batch", T.StringType())])
+DAILY_USER_PARTIALS = T.StructType([T.StructField("users", T.LongType()), T.StructField("logDate", T.StringType()),
+                                   T.StructField("batch", T.StringType())])
+
+
 def read_startup_hour_counts(spark: SparkSession, path: str) -> DataFrame:
-    parts = spark.read.schema("logDate string, logHour string, startups bigint, batch string").parquet(path)
+    parts = spark.read.schema(STARTUP_HOUR_PARTIALS).parquet(path)
     return parts.groupBy("logDate", "logHour").agg(F.sum("startups").alias("startups"))
 
 
@@ -42,11 +56,10 @@ def order_hour_partials(path: str, quarantine: str):
     def handle(batch: DataFrame, key: str) -> None:
         parsed = classify_order_facts(batch).persist()
         try:
-            write_batch(parsed.filter(F.col("reject_reason").isNull())
-                        .groupBy("createDate", "createHour")
-                        .agg(F.count(F.lit(1)).alias("orders"),
-                             F.coalesce(F.sum("totalAmount"), F.lit(0).cast(AMOUNT_TYPE)).alias("amount")),
-                        path, [], key)
+            hours = (parsed.filter(F.col("reject_reason").isNull()).groupBy("createDate", "createHour")
+                     .agg(F.count(F.lit(1)).alias("orders"),
+                          F.coalesce(F.sum("totalAmount"), F.lit(0).cast(AMOUNT_TYPE)).alias("amount")))
+            write_batch(hours.repartition("createDate"), path, ["createDate"], key)
             write_batch(parsed.filter(F.col("reject_reason").isNotNull())
                         .select("kafka_partition", "kafka_offset", F.col("value").alias("raw"), "reject_reason"),
                         quarantine, [], key)
@@ -56,8 +69,7 @@ def order_hour_partials(path: str, quarantine: str):
 
 
 def read_order_hour_totals(spark: SparkSession, path: str) -> DataFrame:
-    parts = spark.read.schema(f"createDate string, createHour string, orders bigint, "
-                              f"amount {AMOUNT_TYPE.simpleString()}, batch string").parquet(path)
+    parts = spark.read.schema(ORDER_HOUR_PARTIALS).parquet(path)
     return parts.groupBy("createDate", "createHour").agg(
         F.sum("orders").alias("orders"), F.sum("amount").cast("double").alias("amount"))
 
@@ -65,13 +77,30 @@ def read_order_hour_totals(spark: SparkSession, path: str) -> DataFrame:
 def daily_user_partials(path: str):
     """Per batch of deduplicated startups: new users per day."""
     def handle(batch: DataFrame, key: str) -> None:
-        write_batch(batch.groupBy("logDate").agg(F.count(F.lit(1)).alias("users")), path, [], key)
+        users = batch.groupBy("logDate").agg(F.count(F.lit(1)).alias("users"))
+        write_batch(users.repartition("logDate"), path, ["logDate"], key)
     return handle
 
 
 def read_daily_users(spark: SparkSession, path: str) -> DataFrame:
-    parts = spark.read.schema("logDate string, users bigint, batch string").parquet(path)
+    parts = spark.read.schema(DAILY_USER_PARTIALS).parquet(path)
     return parts.groupBy("logDate").agg(F.sum("users").alias("users"))
 
 
-__all__ = ["dedup_daily_users", "startup_hour_partials", "order_hour_partials", "daily_user_partials"]
+def fold_closed_days(spark: SparkSession, path: str, kind: str, cutoff: str) -> list[str]:
+    """Sum the partials of each day before ``cutoff`` into one partial per key.
+
+    ``kind`` is 'startup_hours', 'order_hours' or 'daily_users'. Run it from a
+    maintenance job once days are closed; the stored totals do not change.
+    """
+    layouts = {
+        "startup_hours": (STARTUP_HOUR_PARTIALS, "logDate", ["logDate", "logHour"], ["startups"]),
+        "order_hours": (ORDER_HOUR_PARTIALS, "createDate", ["createDate", "createHour"], ["orders", "amount"]),
+        "daily_users": (DAILY_USER_PARTIALS, "logDate", ["logDate"], ["users"]),
+    }
+    schema, day_col, keys, sums = layouts[kind]
+    return compact_days(spark, path, schema, day_col, cutoff, fold=sum_partials(keys, sums))
+
+
+__all__ = ["dedup_daily_users", "startup_hour_partials", "order_hour_partials", "daily_user_partials",
+           "fold_closed_days"]

@@ -141,3 +141,64 @@ def test_day_scan_prunes_partitions(spark, sf_small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "2026-03-15" in plan
     assert df.schema["logHour"].dataType.simpleString() == "string"
+
+
+def test_folding_partials_keeps_totals(spark, sf_small):
+    from shoplens.plans.streams import stream_order_totals_by_hour
+    from shoplens.session import work_dir
+    from shoplens.streaming import aggregates as agg
+    from shoplens.streaming.runner import start_batches
+    from shoplens.sources.streams import topic_stream
+    base = work_dir(spark, "fold-test")
+    source = topic_stream(spark, topic="shop_new_order", data_dir=sf_small, table="order_messages")
+    drain(start_batches(source, f"{base}/ckpt", agg.order_hour_partials(f"{base}/counts", f"{base}/q"),
+                        available_now=True))
+    before = sorted(tuple(r) for r in agg.read_order_hour_totals(spark, f"{base}/counts").collect())
+    days = agg.fold_closed_days(spark, f"{base}/counts", "order_hours", "2026-03-20")
+    assert days
+    after = sorted(tuple(r) for r in agg.read_order_hour_totals(spark, f"{base}/counts").collect())
+    assert after == before
+    assert before == sorted(tuple(r) for r in stream_order_totals_by_hour(spark, sf_small).collect())
+
+
+def test_compaction_puts_back_a_late_batch(spark, sf_small):
+    from shoplens.plans.storage import build_startup_facts, fact_day_stats
+    from shoplens.sinks import compaction
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/facts"
+    build_startup_facts(spark, sf_small, path, batch_size=50)
+    day = compaction.closed_days(spark, path, "logDate", "2026-03-29")[0]
+    real_rename = compaction.rename
+    state = {"done": False}
+
+    def rename_with_late_write(sp, src, dst):
+        # Made up for the test: a late micro-batch lands in the day right before the swap.
+        if not state["done"] and src.endswith(f"logDate={day}"):
+            late = fx.read_startup_facts(sp, path, day).drop("batch").limit(1)
+            fx.append_startup_facts(late, path, "late-batch")
+            state["done"] = True
+        real_rename(sp, src, dst)
+    before = {r.logDate: r.rows for r in fact_day_stats(spark, path).collect()}
+    compaction.rename = rename_with_late_write
+    try:
+        compact_days(spark, path, fx.STARTUP_FACT_STORED, "logDate", "2026-03-29")
+    finally:
+        compaction.rename = real_rename
+    after = {r.logDate: r.rows for r in fact_day_stats(spark, path).collect()}
+    assert after[day] == before[day] + 1
+    assert "batch=late-batch" in os.listdir(f"{path}/logDate={day}")
+
+
+def test_table_order_batches_are_consecutive(spark, sf_small):
+    from shoplens.plans.storage import table_order_batches
+    from shoplens.sources.tables import read_topic
+    msgs = read_topic(spark, sf_small, "log_messages", spread=False)
+    rows = table_order_batches(msgs.select("kafka_partition", "kafka_offset"), 100).collect()
+    sizes = {}
+    for r in rows:
+        sizes[r.batch] = sizes.get(r.batch, 0) + 1
+    assert sum(sizes.values()) == msgs.count()
+    ordered = [sizes[b] for b in sorted(sizes)]
+    assert all(n == 100 for n in ordered[:-1]) and 0 < ordered[-1] <= 100
+    again = {(r.kafka_partition, r.kafka_offset, r.batch) for r in
+             table_order_batches(msgs.select("kafka_partition", "kafka_offset"), 100).collect()}
+    assert again == {(r.kafka_partition, r.kafka_offset, r.batch) for r in rows}
