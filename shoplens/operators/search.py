@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.json import evaluate_once
 from shoplens.functions.text import tokens
 
 K1 = 1.2
@@ -41,15 +42,16 @@ def matching_docs(docs: DataFrame, queries: DataFrame) -> DataFrame:
 
 def bm25_top(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` best documents per query by BM25."""
-    tf = doc_terms(docs).groupBy("id", "token").agg(F.count(F.lit(1)).alias("tf"))
-    # Lengths, document frequencies and corpus statistics all derive from the
-    # term-frequency aggregate, so the names are tokenized once.
-    dl = tf.groupBy("id").agg(F.sum("tf").alias("dl"))
+    terms = doc_terms(docs)
+    tf = terms.groupBy("id", "token").agg(F.count(F.lit(1)).alias("tf"))
+    dl = terms.groupBy("id").agg(F.count(F.lit(1)).alias("dl"))
     df = tf.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    # Corpus size and mean length: one scalar subquery, bound once on the
+    # (small) query side so every score reads the same values.
     stats = dl.select(F.struct(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl"))).scalar()
-    n_docs, avgdl = stats.getField("n"), stats.getField("avgdl")
+    qt = evaluate_once(query_terms(queries).join(df, "token"), corpus=stats)
+    n_docs, avgdl = F.col("corpus.n"), F.col("corpus.avgdl")
 
-    qt = query_terms(queries).join(df, "token")
     idf = F.log(1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = K1 * (1 - B + B * F.col("dl") / avgdl)
     part = F.col("qtf") * idf * F.col("tf") * (K1 + 1) / (F.col("tf") + norm)

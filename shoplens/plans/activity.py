@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.timeparts import epoch_parts
 from shoplens.operators import activity as a
 from shoplens.operators import metrics as m
-from shoplens.operators.logs import classify_startups
+from shoplens.operators.logs import classify_startups, startup_rejects
 from shoplens.plans import inputs
 from shoplens.plans.sql_views import ORDER_ROWS_SQL, STARTUP_ROWS_SQL
 from shoplens.sources.tables import read_table, read_topic
@@ -22,7 +22,6 @@ def parse_startup_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def startup_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Startup-topic messages that are not startups, with the raw text and a reason."""
-    from shoplens.operators.logs import startup_rejects
     return startup_rejects(read_topic(spark, data_dir, "log_messages", inputs.STARTUP_TOPIC))
 
 
