@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.logs import parse_startups
@@ -202,3 +203,47 @@ def test_table_order_batches_are_consecutive(spark, sf_small):
     again = {(r.kafka_partition, r.kafka_offset, r.batch) for r in
              table_order_batches(msgs.select("kafka_partition", "kafka_offset"), 100).collect()}
     assert again == {(r.kafka_partition, r.kafka_offset, r.batch) for r in rows}
+
+
+def _land_split(spark, df, folder, key, parts):
+    """Write ``df`` as ``parts`` files in key order: f00, f01, ... (made for the test)."""
+    import math
+    n = df.count()
+    size = max(1, math.ceil(n / parts))
+    ordered = df.withColumn("_i", F.row_number().over(Window.orderBy(key)) - 1)
+    for p in range(parts):
+        (ordered.filter((F.col("_i") >= p * size) & (F.col("_i") < (p + 1) * size)).drop("_i")
+         .coalesce(1).write.parquet(f"{folder}/f{p:02d}"))
+
+
+def test_collector_routing_resumes_after_stop(spark, sf_small):
+    from shoplens.sinks.topics import read_topics
+    from shoplens.sources.tables import read_table
+    from shoplens.streaming.relays import RelayPaths, start_collector_routing
+    posts = read_table(spark, sf_small, "log_posts")
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land_split(spark, posts, f"{base}/all", "post_id", 3)
+
+    def stream(folder):
+        return (spark.readStream.schema(TABLES["log_posts"]).option("maxFilesPerTrigger", "1")
+                .option("recursiveFileLookup", "true").parquet(folder))
+
+    resumed = RelayPaths(topics=f"{base}/r/topics", quarantine=f"{base}/r/q", checkpoint=f"{base}/r/c",
+                         archive=f"{base}/r/archive")
+    os.makedirs(f"{base}/landing")
+    os.rename(f"{base}/all/f00", f"{base}/landing/f00")
+    drain(start_collector_routing(stream(f"{base}/landing"), resumed, available_now=True))
+    os.rename(f"{base}/all/f01", f"{base}/landing/f01")
+    os.rename(f"{base}/all/f02", f"{base}/landing/f02")
+    drain(start_collector_routing(stream(f"{base}/landing"), resumed, available_now=True))
+
+    once = RelayPaths(topics=f"{base}/o/topics", quarantine=f"{base}/o/q", checkpoint=f"{base}/o/c",
+                      archive=f"{base}/o/archive")
+    drain(start_collector_routing(stream(f"{base}/landing"), once, available_now=True))
+
+    def published(paths):
+        return sorted((r.key, r.topic, r.value) for r in read_topics(spark, paths.topics).collect())
+    assert published(resumed) == published(once)
+    assert len(published(once)) > 0
+    archived = fx.read_archive(spark, resumed.archive).count()
+    assert archived == len(published(once))
