@@ -66,9 +66,10 @@ def merge_active_users(spark: SparkSession, pairs: DataFrame, path: str, key: st
     The stored side leaves out this batch's own earlier output, so a replay
     computes the same additions and overwrites them in place. The additions
     are checkpointed before the write, so the table is never read and
-    overwritten by one plan.
+    overwritten by one plan. ``pairs`` is read twice (its days, then the
+    additions); callers pass a persisted batch.
     """
-    new = pairs.filter(F.col("uid").isNotNull()).select("logDate", "uid").distinct().checkpoint()
+    new = pairs.filter(F.col("uid").isNotNull()).select("logDate", "uid").distinct()
     # Only the days this batch touches are read from the stored set: their
     # list is small (one micro-batch spans a few days), and filtering on the
     # partition column prunes every other day's folder from the scan.
