@@ -49,14 +49,31 @@ def text_reject_reason(text: Column, record: Column) -> Column:
             .when(~is_object(record), F.lit("not a JSON object")))
 
 
-def epoch_millis(ts_text: Column) -> Column:
-    """BIGINT from a JSON integer or digit string; NULL otherwise.
+INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+# Epoch milliseconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999Z.
+MIN_EPOCH_MS = -62135596800000
+MAX_EPOCH_MS = 253402300799999
 
-    Values beyond year 9999 are treated as invalid so later date arithmetic
+
+def is_json_null(value: Column) -> Column:
+    """True for an absent field or a JSON null held in a VARIANT field."""
+    return value.isNull() | F.is_variant_null(value)
+
+
+def epoch_millis(ts: Column) -> Column:
+    """BIGINT from a VARIANT holding a JSON integer or a string of digits; NULL otherwise.
+
+    A JSON integer may carry a sign; a string must be digits only. Values
+    outside years 1-9999 are treated as invalid, so later date arithmetic
     can never overflow.
     """
-    value = F.when(ts_text.rlike(DIGITS), ts_text.try_cast("bigint"))
-    return F.when(value <= F.lit(253402300799999), value)
+    kind = F.schema_of_variant(ts)
+    text = F.try_variant_get(ts, "$", "string")
+    value = F.coalesce(
+        F.when(kind.isin(*INTEGER_KINDS), F.try_variant_get(ts, "$", "bigint")),
+        F.when((kind == "STRING") & text.rlike(DIGITS), text.try_cast("bigint")),
+    )
+    return F.when(value.between(F.lit(MIN_EPOCH_MS), F.lit(MAX_EPOCH_MS)), value)
 
 
 def amount_reject(amount_text: Column) -> Column:

@@ -153,7 +153,7 @@ event_rows AS (
          strftime(epoch_ms(CAST(j->>'$.ts' AS BIGINT)), '%Y-%m-%d') AS logDate
   FROM event_json
   WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.type') = 'VARCHAR' AND j->>'$.type' = 'event'
-    AND (json_type(j, '$.ts') = 'UBIGINT'
+    AND (json_type(j, '$.ts') IN ('UBIGINT', 'BIGINT')
          OR (json_type(j, '$.ts') = 'VARCHAR' AND regexp_full_match(j->>'$.ts', '[0-9]+'))))
 SELECT logDate, evid, count(*) AS events, count(DISTINCT uid) AS users FROM event_rows GROUP BY logDate, evid"""
 

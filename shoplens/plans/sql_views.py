@@ -24,7 +24,7 @@ startup_rows AS (
          strftime(epoch_ms(CAST(j->>'$.ts' AS BIGINT)), '%H:%M') AS logHourMinute
   FROM startup_json
   WHERE json_type(j) = 'OBJECT'
-    AND (json_type(j, '$.ts') = 'UBIGINT'
+    AND (json_type(j, '$.ts') IN ('UBIGINT', 'BIGINT')
          OR (json_type(j, '$.ts') = 'VARCHAR' AND regexp_full_match(j->>'$.ts', '[0-9]+')))
 )"""
 

@@ -49,13 +49,14 @@ TABLES: dict[str, T.StructType] = {
 
 # ---- JSON records -----------------------------------------------------------
 
-# Every field is read as text: a JSON number becomes its digits, so `uid` and
-# `ts` survive either encoding, and `ts` is validated separately.
+# Every field but ts is read as text: a JSON number becomes its digits, so
+# `uid` survives either encoding. `ts` is kept as a VARIANT so a JSON integer
+# (any sign) can be told apart from a string, which must be digits only.
 STARTUP_FIELDS = ["type", "mid", "uid", "os", "appid", "area", "ch", "vs", "ts"]
-STARTUP_RECORD = _struct([(f, S) for f in STARTUP_FIELDS] + [(CORRUPT, S)])
+STARTUP_RECORD = _struct([(f, T.VariantType() if f == "ts" else S) for f in STARTUP_FIELDS] + [(CORRUPT, S)])
 
 EVENT_FIELDS = ["type", "mid", "uid", "os", "appid", "area", "evid", "pgid", "npgid", "itemid", "ts"]
-EVENT_RECORD = _struct([(f, S) for f in EVENT_FIELDS] + [(CORRUPT, S)])
+EVENT_RECORD = _struct([(f, T.VariantType() if f == "ts" else S) for f in EVENT_FIELDS] + [(CORRUPT, S)])
 
 # The 18 order fields, in the order of the stored record.
 ORDER_FIELDS = ["area", "consignee", "orderComment", "consigneeTel", "operateTime", "orderStatus",
