@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import re
+import urllib.parse
 from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from shoplens.operators.collector import classify_posts, route
 from shoplens.operators.logs import classify_startups
 from shoplens.operators.orders import classify_orders
 
@@ -114,3 +117,60 @@ def test_order_amounts_agree_with_python(spark, texts):
             assert row.reject_reason is None and row.totalAmount is None, text
         else:
             assert row.reject_reason is None and row.totalAmount == expected, text
+
+
+FIELD_TEXT = st.text(alphabet=st.sampled_from(list("ab=&+%2FC3A9xyz{}\":,é ")), max_size=12)
+
+
+@st.composite
+def form_bodies(draw):
+    obj = {"type": draw(st.sampled_from(["startup", "event", "Startup", " startup"])), "n": draw(st.integers(0, 9)),
+           "s": draw(st.text(alphabet=st.sampled_from(list("aé +&%=")), max_size=5))}
+    raw = json.dumps(obj, ensure_ascii=False)
+    how = draw(st.integers(0, 4))
+    if how == 0:
+        value = urllib.parse.quote_plus(raw)
+    elif how == 1:
+        value = urllib.parse.quote(raw, safe="")
+    elif how == 2:
+        value = raw.replace(" ", "+")                      # unencoded JSON with '+' for spaces
+    elif how == 3:
+        value = draw(FIELD_TEXT)                           # odd text, often broken escapes
+    else:
+        value = "%C3%28" + raw                             # invalid UTF-8 made up for the test
+    fields = [f"{draw(st.sampled_from(['a', 'x', 'logs']))}=1" for _ in range(draw(st.integers(0, 2)))]
+    fields.insert(draw(st.integers(0, len(fields))), f"log={value}")
+    if draw(st.booleans()):
+        fields.append("log=%7B%7D")
+    return "&".join(fields)
+
+
+def _python_log(body):
+    for field in body.split("&"):
+        name, _, value = field.partition("=")
+        if name == "log":
+            if re.search(r"%(?![0-9A-Fa-f]{2})", value):
+                return None
+            try:
+                obj = json.loads(urllib.parse.unquote_plus(value, errors="strict"))
+            except (UnicodeDecodeError, ValueError):
+                return None
+            return obj if isinstance(obj, dict) else None
+    return None
+
+
+@settings(max_examples=50, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(form_bodies(), min_size=1, max_size=20))
+def test_form_bodies_agree_with_python(spark, bodies):
+    at = dt.datetime(2026, 3, 1, 12, 0, 0)
+    df = spark.createDataFrame([(i, at, "c", b) for i, b in enumerate(bodies)],
+                               "post_id bigint, received_at timestamp, collector string, body string")
+    got = {r.post_id: r for r in route(classify_posts(df)).collect()}
+    for i, body in enumerate(bodies):
+        expected = _python_log(body)
+        row = got[i]
+        if expected is None:
+            assert row.reject_reason is not None, body
+        else:
+            assert row.reject_reason is None and json.loads(row.log_json) == expected, body
+            assert row.topic == ("app_startup" if expected.get("type") == "startup" else "app_event")
