@@ -29,12 +29,13 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
 
     The optimizer pushes filters below projections by copying the projected
     expression into every reference, so a filter on three fields of a parsed
-    record would parse the text three more times. A one-element ``inline``
-    is a generator, and predicates on a generator's output stay above it:
-    the parse runs once and everything downstream reads its result.
+    record would parse the text three more times. Exploding a one-element
+    array is a generator, and predicates on a generator's output stay above
+    it: the parse runs once and everything downstream reads its result.
     """
     packed = F.struct(*[col.alias(name) for name, col in columns.items()])
-    return df.select("*", F.inline(F.array(packed)))
+    once = df.select("*", F.explode(F.array(packed)).alias("_once"))
+    return once.select(*[F.col(f"`{c}`") for c in df.columns], *[F.col(f"_once.`{n}`").alias(n) for n in columns])
 
 
 def is_object(record: Column) -> Column:
