@@ -62,6 +62,11 @@ def new_devices_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.new_devices(inputs.startups(spark, data_dir))
 
 
+def new_device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices new on each day, and how many of them launch again 1, 7 and 30 days later."""
+    return a.device_retention(inputs.startups(spark, data_dir))
+
+
 def event_actions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behaviour events and distinct users per (day, action) from the event topic."""
     return (inputs.events(spark, data_dir).groupBy("logDate", "evid")
@@ -106,6 +111,18 @@ def active_set_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- reference SQL ------------------------------------------------------------
 
+NEW_DEVICE_RETENTION_SQL = f"""WITH {STARTUP_ROWS_SQL},
+days AS (SELECT DISTINCT mid, CAST(logDate AS DATE) AS d FROM startup_rows WHERE mid IS NOT NULL),
+firsts AS (SELECT mid, min(d) AS first FROM days GROUP BY mid),
+j AS (SELECT f.first, date_diff('day', f.first, d.d) AS gap FROM days d JOIN firsts f USING (mid))
+SELECT CAST(first AS VARCHAR) AS logDate, count(*) FILTER (WHERE gap = 0) AS new_devices,
+       count(*) FILTER (WHERE gap = 1) AS day1, count(*) FILTER (WHERE gap = 7) AS day7,
+       count(*) FILTER (WHERE gap = 30) AS day30,
+       (count(*) FILTER (WHERE gap = 1))::DOUBLE / count(*) FILTER (WHERE gap = 0) AS day1_rate,
+       (count(*) FILTER (WHERE gap = 7))::DOUBLE / count(*) FILTER (WHERE gap = 0) AS day7_rate,
+       (count(*) FILTER (WHERE gap = 30))::DOUBLE / count(*) FILTER (WHERE gap = 0) AS day30_rate
+FROM j GROUP BY first"""
+
 PARSE_STARTUP_LOG_SQL = f"""WITH {STARTUP_ROWS_SQL}
 SELECT kafka_partition, kafka_offset, mid, uid, os, appid, area, ch, vs, logType, ts FROM startup_rows"""
 
