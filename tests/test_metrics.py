@@ -165,3 +165,17 @@ def test_reject_audit_accounts_for_every_input(spark, sf_small):
     assert inputs.startups(spark, sf_small).count() + rejects.get("startup_topic", 0) == startups
     orders = read_table(spark, sf_small, "order_messages").count()
     assert inputs.orders(spark, sf_small).count() + rejects.get("order_topic", 0) == orders
+
+
+def test_results_do_not_depend_on_shuffle_partitions(spark, sf_small):
+    from shoplens.plans import activity, dashboard
+    queries = [dashboard.dashboard_day_report, activity.startups_by_day_hour, activity.first_startup_per_user]
+    before = [sorted(tuple(r) for r in q(spark, sf_small).collect()) for q in queries]
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        after = [sorted(tuple(r) for r in q(spark, sf_small).collect()) for q in queries]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert after == before
