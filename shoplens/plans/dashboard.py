@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import metrics as m
 from shoplens.plans import inputs
 from shoplens.plans.sql_views import ORDER_ROWS_SQL, STARTUP_ROWS_SQL
+from shoplens.sinks.facts import read_order_facts, read_startup_facts
 
 DEFAULT_DAY = m.DEFAULT_DAY
 
@@ -76,6 +77,18 @@ def dashboard_day_report(spark: SparkSession, data_dir: str, day: str = DEFAULT_
     return m.day_report_rows(inputs.startups(spark, data_dir), inputs.orders(spark, data_dir), day)
 
 
+def day_report_from_facts(spark: SparkSession, startup_facts: str, order_facts: str,
+                          day: str = DEFAULT_DAY) -> DataFrame:
+    """The day report read from the stored fact tables instead of the topics.
+
+    This is the production read path: the day filter prunes both tables to
+    one day partition each, so the work depends on one day's rows and not
+    on the history kept.
+    """
+    return m.day_report_rows(read_startup_facts(spark, startup_facts, day),
+                             read_order_facts(spark, order_facts, day), day)
+
+
 def buckets_to_map(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """One hour -> value map per metric for ``day``; always four rows."""
     return m.hour_maps(dashboard_day_report(spark, data_dir, day))

@@ -247,3 +247,15 @@ def test_collector_routing_resumes_after_stop(spark, sf_small):
     assert len(published(once)) > 0
     archived = fx.read_archive(spark, resumed.archive).count()
     assert archived == len(published(once))
+
+
+def test_report_from_fact_tables_equals_report_from_topics(spark, sf_small):
+    from shoplens.plans import dashboard, inputs
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    fx.append_startup_facts(inputs.startups(spark, sf_small), f"{base}/startups", "b0")
+    fx.append_order_facts(inputs.orders(spark, sf_small), f"{base}/orders", "b0")
+    from_facts = dashboard.day_report_from_facts(spark, f"{base}/startups", f"{base}/orders")
+    plan = from_facts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PartitionFilters: [isnotnull(") >= 2
+    assert sorted(tuple(r) for r in from_facts.collect()) == \
+        sorted(tuple(r) for r in dashboard.dashboard_day_report(spark, sf_small).collect())
