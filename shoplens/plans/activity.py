@@ -11,6 +11,8 @@ from shoplens.operators import metrics as m
 from shoplens.operators.logs import classify_startups, startup_rejects
 from shoplens.plans import inputs
 from shoplens.plans.sql_views import ORDER_ROWS_SQL, STARTUP_ROWS_SQL
+from shoplens.session import work_dir
+from shoplens.sinks.facts import merge_active_users, read_active_users
 from shoplens.sources.tables import read_table, read_topic
 
 
@@ -104,9 +106,18 @@ def anti_join_seen_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_set_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored pairs merged with the startups' pairs; ``added`` marks the new ones."""
-    stored = a.stored_pairs(read_table(spark, data_dir, "active_user_sets"))
-    return a.merge_pairs(stored, a.active_pairs(inputs.startups(spark, data_dir)))
+    """Stored pairs merged with the startups' pairs; ``added`` marks the new ones.
+
+    The dumped sets are loaded into an active-users table, then the
+    startups' pairs are merged as one batch, and that batch is replayed:
+    only pairs not stored yet are appended, and the replay adds nothing.
+    """
+    path = work_dir(spark, "active-users")
+    merge_active_users(spark, a.stored_pairs(read_table(spark, data_dir, "active_user_sets")), path, "stored")
+    new = a.active_pairs(inputs.startups(spark, data_dir))
+    merge_active_users(spark, new, path, "batch-1")
+    merge_active_users(spark, new, path, "batch-1")
+    return read_active_users(spark, path).select("logDate", "uid", (F.col("batch") != "stored").alias("added"))
 
 
 # ---- reference SQL ------------------------------------------------------------

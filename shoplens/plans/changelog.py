@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shoplens.functions.json import DECIMAL_TEXT
+from shoplens.functions.json import DECIMAL_TEXT, evaluate_once
 from shoplens.functions.names import snake_to_lower_camel
 from shoplens.functions.timeparts import text_parts, text_time_ok
 from shoplens.operators import cdc
 from shoplens.operators.metrics import exact_sum
 from shoplens.schemas import AMOUNT_TYPE
-from shoplens.sources.tables import read_table
+from shoplens.session import work_dir
+from shoplens.sinks.files import write_batch
+from shoplens.sinks.topics import read_topics
+from shoplens.sources.tables import read_table, stream_table
+from shoplens.streaming.relays import NEW_ORDER_TOPIC, RelayPaths, start_order_relay
+from shoplens.streaming.runner import drain
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,11 +89,28 @@ def cdc_order_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_order_totals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relayed orders parsed and totalled per creation day: orders, exact amount, NULL amounts."""
-    msgs = relayed_orders(spark, data_dir).filter(F.col("reject_reason").isNull())
-    ct = F.col("fields")["createTime"]
-    amount = F.col("fields")["totalAmount"]
-    kept = msgs.filter(text_time_ok(ct) & ((amount == "") | amount.rlike(DECIMAL_TEXT)))
+    """Orders and exact amounts per creation day, end to end from the change log.
+
+    The change log streams through the order relay, which publishes one
+    message per inserted row and quarantines undecodable entries. The
+    published messages are then read back and kept when their creation time
+    has a 'date HH:mm' part and their amount is '' (no amount) or a
+    decimal; other orders are quarantined with a reason.
+    """
+    base = work_dir(spark, "cdc-totals")
+    paths = RelayPaths(topics=f"{base}/topics", quarantine=f"{base}/quarantine", checkpoint=f"{base}/checkpoint")
+    entries = cdc.subscribe(stream_table(spark, data_dir, "change_entries"), cdc.ORDER_SCHEMA, cdc.ORDER_TABLE)
+    drain(start_order_relay(entries, paths, available_now=True))
+    published = read_topics(spark, paths.topics).filter(F.col("topic") == NEW_ORDER_TOPIC)
+    orders = evaluate_once(published, fields=F.from_json("value", T.MapType(T.StringType(), T.StringType())))
+    ct, amount = F.col("fields")["createTime"], F.col("fields")["totalAmount"]
+    reason = (F.when(~text_time_ok(ct), F.lit("createTime has no 'date HH:mm' part"))
+              .when(amount.isNull() | ((amount != "") & ~amount.rlike(DECIMAL_TEXT)),
+                    F.lit("totalAmount is not '' or a decimal number")))
+    orders = orders.withColumn("reject_reason", reason)
+    write_batch(orders.filter(F.col("reject_reason").isNotNull()).select("key", "value", "reject_reason"),
+                paths.quarantine + "/orders", [], "totals")
+    kept = orders.filter(F.col("reject_reason").isNull())
     parts = kept.select(*text_parts(ct), F.when(amount != "", amount.try_cast(AMOUNT_TYPE)).alias("totalAmount"))
     return parts.groupBy("createDate").agg(
         F.count(F.lit(1)).alias("orders"), exact_sum(F.col("totalAmount")).alias("amount"),
@@ -95,8 +118,20 @@ def cdc_order_totals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state of every order from its inserts, updates and deletes."""
-    return cdc.latest_order_state(cdc.order_images(cdc.decoded_changes(_entries(spark, data_dir))))
+    """Current state of every order, upserted by id into a stored state table.
+
+    The change log is applied as one batch to an empty table, and the same
+    batch is applied again to the result: the second state equals the
+    first, since the change with the largest position decides and replays
+    are identical.
+    """
+    base = work_dir(spark, "order-state")
+    batch = cdc.latest_order_state(cdc.order_images(cdc.decoded_changes(_entries(spark, data_dir))))
+    first = cdc.merge_order_state(batch.limit(0), batch)
+    first.write.parquet(f"{base}/v1")
+    second = cdc.merge_order_state(spark.read.schema(first.schema).parquet(f"{base}/v1"), batch)
+    second.write.parquet(f"{base}/v2")
+    return spark.read.schema(second.schema).parquet(f"{base}/v2")
 
 
 def change_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
