@@ -4,7 +4,7 @@ All metrics are plain aggregates: a filter on the day column (which prunes
 partitions when the input is a day-partitioned fact table), a partial
 aggregate before the shuffle and a final aggregate after it. Totals are
 global aggregates, so a day with no rows still gives one row with zero.
-Hourly results return every non-empty hour; the original capped top-N view
+Hourly results return every non-empty hour; the legacy capped top-N view
 is ``top_buckets``.
 
 Distinct users per hour count each user once, at the hour of their first
@@ -40,7 +40,7 @@ def _keys(day_col: str, day: str | None) -> list[str]:
 def cap_hours(hourly: DataFrame, hour_col: str, by: str, size: int | None, day_col: str) -> DataFrame:
     """Keep the ``size`` hours with the largest ``by`` per day, ties by smaller hour text.
 
-    This is the original dashboard's bucket cap; ``None`` keeps every hour.
+    This is the legacy dashboard's bucket cap; ``None`` keeps every hour.
     The ranking runs over already aggregated hours: a few dozen per day.
     """
     if size is None:
@@ -141,7 +141,7 @@ def top_buckets(orders: DataFrame, day: str | None, size: int = 10) -> DataFrame
     """The ``size`` hours with the most orders (per day when ``day`` is None), with their rank.
 
     The amount of each kept hour rides along: hours are chosen by count, as
-    the original capped bucket query did. The ranking window runs over the
+    the legacy capped bucket query does. The ranking window runs over the
     already aggregated hours of a day, a few dozen rows at most.
     """
     keys = _keys("createDate", day)

@@ -1,14 +1,13 @@
 """The day dashboard: launches, distinct users, orders and revenue.
 
-These are the six questions the original dashboard answered (launches and
-orders in total and per hour, revenue in total and per hour), the daily
-active-user numbers it meant to answer (distinct users, and users by the
-hour of their first launch), the capped top-hours view it actually showed,
-and a one-call day report.
+The dashboard asks six questions (launches and orders in total and per
+hour, revenue in total and per hour), plus the daily active-user numbers
+(distinct users, and users by the hour of their first launch), the capped
+top-hours view of the legacy dashboard, and a one-call day report.
 
 With ``day=None`` every query answers for all days at once (the day becomes
 a key); hourly queries take ``size`` to keep only the busiest hours per
-day, as the original dashboard's 10-bucket cap did.
+day, as the legacy dashboard's 10-bucket cap does.
 """
 
 from __future__ import annotations
@@ -68,7 +67,7 @@ def order_amount_by_hour(spark: SparkSession, data_dir: str, day: str | None = D
 
 
 def top_hour_buckets(spark: SparkSession, data_dir: str, day: str | None = DEFAULT_DAY, size: int = 10) -> DataFrame:
-    """The original capped view: the ``size`` busiest hours by order count."""
+    """The legacy capped view: the ``size`` busiest hours by order count."""
     return m.top_buckets(inputs.orders(spark, data_dir), day, size)
 
 
