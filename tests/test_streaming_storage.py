@@ -259,3 +259,26 @@ def test_report_from_fact_tables_equals_report_from_topics(spark, sf_small):
     assert plan.count("PartitionFilters: [isnotnull(") >= 2
     assert sorted(tuple(r) for r in from_facts.collect()) == \
         sorted(tuple(r) for r in dashboard.dashboard_day_report(spark, sf_small).collect())
+
+
+def test_command_line_jobs(spark, sf_small):
+    from shoplens import jobs
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = os.path.join(sf_small)
+    jobs.run(["startup-ingest", "--root", root, "--source", f"{source}/log_messages.parquet", "--available-now"],
+             spark)
+    jobs.run(["order-ingest", "--root", root, "--source", f"{source}/order_messages.parquet", "--available-now"],
+             spark)
+    from shoplens.plans import dashboard, inputs
+    report = dashboard.day_report_from_facts(spark, f"{root}/startup_fact", f"{root}/order_fact")
+    assert sorted(tuple(r) for r in report.collect()) == \
+        sorted(tuple(r) for r in dashboard.dashboard_day_report(spark, sf_small).collect())
+    before = fx.read_startup_facts(spark, f"{root}/startup_fact").count()
+    jobs.run(["compact", "--root", root, "--cutoff", "2026-03-29"], spark)
+    assert fx.read_startup_facts(spark, f"{root}/startup_fact").count() == before == inputs.startups(spark, sf_small).count()
+    jobs.run(["order-counts", "--root", root, "--source", f"{source}/order_messages.parquet", "--available-now"],
+             spark)
+    from shoplens.streaming.aggregates import read_order_hour_totals
+    counts = sorted(tuple(r) for r in read_order_hour_totals(spark, f"{root}/counts/order_hours").collect())
+    jobs.run(["fold-counts", "--root", root, "--cutoff", "2026-03-29"], spark)
+    assert sorted(tuple(r) for r in read_order_hour_totals(spark, f"{root}/counts/order_hours").collect()) == counts
