@@ -38,6 +38,11 @@ from shoplens.streaming.relays import RelayPaths, start_collector_routing, start
 from shoplens.streaming.runner import start_batches
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _topic(spark: SparkSession, args, topic: str, table: str):
     if args.kafka:
         return topic_stream(spark, topic=topic, kafka_servers=args.kafka, max_per_trigger=args.max_per_trigger)
@@ -98,6 +103,10 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None):
                               order_hour_partials(f"{root}/counts/order_hours", f"{root}/rejects/order-counts"),
                               available_now=args.available_now)
     elif args.job == "daily-users":
+        # The dedup keeps one state row per (day, user) until the watermark passes; RocksDB keeps
+        # that state off the JVM heap. An explicit choice in the session wins.
+        if spark.conf.get(STATE_STORE_KEY, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+            spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
         deduped = dedup_daily_users(parse_startups(_topic(spark, args, "app_startup", "log_messages")))
         query = start_batches(deduped, f"{root}/checkpoints/daily-users",
                               daily_user_partials(f"{root}/counts/daily_users"), available_now=args.available_now)

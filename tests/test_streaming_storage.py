@@ -282,3 +282,23 @@ def test_command_line_jobs(spark, sf_small):
     counts = sorted(tuple(r) for r in read_order_hour_totals(spark, f"{root}/counts/order_hours").collect())
     jobs.run(["fold-counts", "--root", root, "--cutoff", "2026-03-29"], spark)
     assert sorted(tuple(r) for r in read_order_hour_totals(spark, f"{root}/counts/order_hours").collect()) == counts
+
+
+def test_daily_users_job_with_rocksdb_state(spark, sf_small):
+    from shoplens import jobs
+    from shoplens.plans import activity
+    from shoplens.streaming.aggregates import read_daily_users
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    before = spark.conf.get(jobs.STATE_STORE_KEY, None)
+    try:
+        jobs.run(["daily-users", "--root", root, "--source", f"{sf_small}/log_messages.parquet", "--available-now"],
+                 spark)
+        assert spark.conf.get(jobs.STATE_STORE_KEY) == jobs.ROCKSDB_STATE_STORE
+    finally:
+        if before is None:
+            spark.conf.unset(jobs.STATE_STORE_KEY)
+        else:
+            spark.conf.set(jobs.STATE_STORE_KEY, before)
+    got = {r.logDate: r.users for r in read_daily_users(spark, f"{root}/counts/daily_users").collect()}
+    exact = {r.logDate: r.dau for r in activity.dau_by_day(spark, sf_small).collect()}
+    assert got == exact
