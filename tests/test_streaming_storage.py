@@ -302,3 +302,26 @@ def test_daily_users_job_with_rocksdb_state(spark, sf_small):
     got = {r.logDate: r.users for r in read_daily_users(spark, f"{root}/counts/daily_users").collect()}
     exact = {r.logDate: r.dau for r in activity.dau_by_day(spark, sf_small).collect()}
     assert got == exact
+
+
+def test_stream_counts_do_not_depend_on_batch_boundaries(spark, sf_small):
+    from shoplens.operators.metrics import launch_grid
+    from shoplens.plans import inputs
+    from shoplens.sources.tables import read_topic
+    from shoplens.streaming import aggregates as agg
+    from shoplens.streaming.runner import start_batches
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land_split(spark, read_topic(spark, sf_small, "log_messages", "app_startup", spread=False),
+                f"{base}/landing", F.struct("kafka_partition", "kafka_offset"), 4)
+    stream = (spark.readStream.schema(TABLES["log_messages"]).option("maxFilesPerTrigger", "1")
+              .option("recursiveFileLookup", "true").parquet(f"{base}/landing"))
+    q = start_batches(stream, f"{base}/ckpt", agg.startup_hour_partials(f"{base}/counts", f"{base}/q"),
+                      available_now=True)
+    drain(q)
+    assert q.lastProgress is not None
+    batches = {r.batch for r in spark.read.parquet(f"{base}/counts").select("batch").distinct().collect()}
+    assert len(batches) == 4
+    streamed = sorted(tuple(r) for r in agg.read_startup_hour_counts(spark, f"{base}/counts").collect())
+    batch = sorted(tuple(r) for r in launch_grid(inputs.startups(spark, sf_small)).select(
+        "logDate", "logHour", "startups").collect())
+    assert streamed == batch
