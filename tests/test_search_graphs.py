@@ -119,3 +119,12 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for p in pages:
         assert abs(got[p] - r[idx[p]]) < 1e-9
+
+
+def test_pagerank_long_step_chains_stay_linear(spark):
+    edges = [(1, 2, 1.0), (2, 3, 2.0), (3, 1, 1.0), (3, 2, 1.0), (4, 3, 1.0), (2, 5, 1.0)]
+    df = spark.createDataFrame(edges, "src int, dst int, w double")
+    short = {r.page: r.rank for r in pagerank(df, check_every=2).collect()}
+    long = {r.page: r.rank for r in pagerank(df, check_every=25).collect()}
+    assert set(short) == set(long)
+    assert all(abs(short[p] - long[p]) < 1e-9 for p in short)
