@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -326,6 +327,39 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFram
                     F.coalesce("linked_set", "set_id").alias("keeper")))
 
 
+def one_of_each(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each class, the document with the smallest ``doc_id`` stays.
+
+    Texts without words have no copies and all stay. Of rows that repeat both
+    ``doc_id`` and text one stays.
+    """
+    classes = stored(near_duplicates(docs, how), "near-duplicates")
+    first = classes.filter("size = 0 OR (doc_id <=> component_id AND set_id = keeper)")
+    again = classes.groupBy("doc_id").agg((F.count(F.lit(1)) > 1).alias("again"))
+    keep = (first.select("doc_id", "set_id").distinct().join(again.select(F.col("doc_id").alias("id"), "again"),
+                                                              F.col("doc_id").eqNullSafe(F.col("id")))
+            .select(F.col("doc_id").alias("id"), "set_id", "again"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    same_id = F.col("doc_id").eqNullSafe(F.col("id"))
+    once = rows.join(keep.filter("NOT again"), same_id, "left_semi")
+    if classes.groupBy("doc_id").count().filter("count > 1").take(1):
+        repeated = (rows.join(keep.filter("again").select("id").distinct(), same_id, "left_semi")
+                    .withColumn("own", _set_of(how.words)("text")))
+        alike = repeated.join(keep.filter("again").withColumnRenamed("set_id", "own_set"),
+                              same_id & F.col("own").eqNullSafe(F.col("own_set")), "left_semi")
+        once = once.unionByName(alike.dropDuplicates(["doc_id", "own"]).drop("own"))
+    return once.select("row.*")
+
+
+def _set_of(words: int) -> Callable:
+    @F.pandas_udf("binary")
+    def set_id(texts: pd.Series) -> pd.Series:
+        shingles = [np.unique(shingle_hashes(word_hashes((t or "").encode()), words)) for t in texts]
+        return pd.Series([_set_id(s) if len(s) else None for s in shingles], dtype=object)
+
+    return set_id
+
+
 def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-copy class of every document: four-word shingles, 85 percent shared."""
     return (near_duplicates(documents(spark, data_dir), Similarity(words=4, percent=85))
