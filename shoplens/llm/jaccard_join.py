@@ -35,7 +35,7 @@ from shoplens.llm.words import documents, shingle_hashes, stored, texts_of, word
 from shoplens.operators.graphs import connected_components
 
 # Sets of one block; a task compares two blocks at a time.
-BLOCK = 512
+BLOCK = 1024
 
 # A shingle counts as common when this share of the documents that a task counts together
 # hold it. At most COMMON_KEPT of them are put last in the order of shingles; the order
@@ -144,8 +144,9 @@ def neighbourhoods(groups: DataFrame, how: Similarity) -> DataFrame:
             .withColumn("before", F.coalesce(fits(F.col("size"), F.lead("size").over(by_size)), F.lit(False)))
             .filter(F.col("after") | F.col("before")))
     first = F.when(~F.col("after"), F.col("group_id"))
-    return (runs.withColumn("hub", F.last(first, ignorenulls=True).over(by_size))
-            .select("hub", "group_id").distinct())
+    in_run = Window.partitionBy("key", "run")
+    return (runs.withColumn("run", F.last(first, ignorenulls=True).over(by_size))
+            .withColumn("hub", F.min("group_id").over(in_run)).select("hub", "group_id").distinct())
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
