@@ -37,6 +37,9 @@ from shoplens.operators.graphs import connected_components
 # Sets of one block; a task compares two blocks at a time.
 BLOCK = 1024
 
+# Up to so many sets to compare, some 100 bytes each, travel to the texts; more are joined by a shuffle.
+FEW = 300_000
+
 # A shingle counts as common when this share of the documents that a task counts together
 # hold it. At most COMMON_KEPT of them are put last in the order of shingles; the order
 # changes speed, never results.
@@ -149,6 +152,15 @@ def neighbourhoods(groups: DataFrame, how: Similarity) -> DataFrame:
             .withColumn("hub", F.min("group_id").over(in_run)).select("hub", "group_id").distinct())
 
 
+def _uncovered(members: DataFrame) -> DataFrame:
+    """Drop neighbourhoods whose groups all meet in another one: the first that each of them is in."""
+    first = members.groupBy("group_id").agg(F.min("hub").alias("first"))
+    needed = (members.join(first, "group_id").groupBy("hub")
+              .agg(F.min("first").alias("low"), F.max("first").alias("high"))
+              .filter("low != high OR low = hub").select("hub"))
+    return members.join(needed, "hub", "left_semi")
+
+
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """How many values each two of these sets share."""
     m = len(sets)
@@ -286,6 +298,9 @@ def links(docs: DataFrame, members: DataFrame, how: Similarity) -> DataFrame:
 
     at = (_paired(members, "set_id").groupBy("doc_id", "set_id")
           .agg(F.collect_list(F.struct("hub", "pair")).alias("at")))
+    at = stored(at, "sets-to-compare")
+    if at.count() <= FEW:
+        at = F.broadcast(at)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     sets = (texts.join(at, F.col("id").eqNullSafe(F.col("doc_id"))).select("set_id", "at", "text")
             .mapInArrow(full, "set_id binary, at array<struct<hub:long,pair:long>>, shingles array<long>"))
@@ -308,10 +323,11 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFram
     rows = stored(shingle_sets(docs, how, common_shingles(docs, how.words)), "shingle-sets")
     full = rows.filter("size > 0")
     sets = full.groupBy("set_id").agg(F.min("group_id").alias("group_id"), F.min("doc_id").alias("doc_id"))
-    groups = full.groupBy("group_id").agg(
+    groups = stored(full.groupBy("group_id").agg(
         F.first("size").alias("size"), F.first("prefix").alias("prefix"),
-        (F.min("set_id") != F.max("set_id")).alias("several"))
-    filtered = possible_members(neighbourhoods(groups, how), groups, how)
+        (F.min("set_id") != F.max("set_id")).alias("several")), "shingle-groups")
+    near = _uncovered(stored(neighbourhoods(groups, how), "neighbourhoods"))
+    filtered = _uncovered(stored(possible_members(near, groups, how), "possible-members"))
     same_prefix = groups.filter("several").select(F.col("group_id").alias("hub"), "group_id")
     members = stored(filtered.unionByName(same_prefix).distinct().join(sets, "group_id")
                      .select("hub", "doc_id", "set_id"), "similar-sets")

@@ -19,6 +19,7 @@ from __future__ import annotations
 import io
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -52,7 +53,9 @@ class Encoder:
     """Token ids of texts as little-endian bytes, ended by ``end_id``.
 
     With ``by_word``, each distinct word is encoded once and remembered. That
-    gives the same ids only for vocabularies that drop white space.
+    gives the same ids only for vocabularies that drop white space. Where the
+    vocabulary also ignores the case of A-Z, or parts a word from the comma or
+    full stop after it, words that differ in these only are encoded once.
     """
 
     def __init__(self, vocabulary: str, end_id: int, by_word: bool):
@@ -63,10 +66,26 @@ class Encoder:
         self.end = np.array([end_id], dtype=self.dtype).tobytes()
         self.by_word = by_word
         self.known: dict[bytes, bytes] = {}
+        upper, lower, marked, comma, stop = self._ids([b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz",
+                                                       b"word,", b",", b"."])
+        self.ignores_case = upper == lower
+        self.marks = {b",": comma, b".": stop} if marked == self._ids([b"word"])[0] + comma else {}
 
     def _ids(self, texts: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(x.ids, dtype=self.dtype).tobytes() for x in found]
+        code = "H" if self.width == 2 else "I"
+        return [array(code, x.ids).tobytes() for x in found]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of new words."""
+        stems, ends = [w.lower() for w in words] if self.ignores_case else words, [b""] * len(words)
+        for i, word in enumerate(stems):
+            # Letters of ASCII only: with other characters before it, a mark may belong to a longer run of marks.
+            if word[-1:] in self.marks and word[-2:-1].isalpha():
+                stems[i], ends[i] = word[:-1], self.marks[word[-1:]]
+        new = list(set(stems) - self.known.keys())
+        self.known.update(zip(new, self._ids(new)))
+        self.known.update((w, self.known[stem] + end) for w, stem, end in zip(words, stems, ends))
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         if not self.by_word:
@@ -74,8 +93,7 @@ class Encoder:
         words = [(t or b"").split() for t in texts]
         if len(self.known) > _REMEMBERED:
             self.known = {}
-        new = list(set().union(*words) - self.known.keys())
-        self.known.update(zip(new, self._ids(new)))
+        self._learn(list(set().union(*words) - self.known.keys()))
         return [b"".join(map(self.known.__getitem__, w)) + self.end for w in words]
 
 
