@@ -1,8 +1,9 @@
-"""JSON object checks on top of ``from_json``.
+"""Strict JSON object parsing on top of ``from_json``.
 
-One parse per message: the record schema carries a corrupt-record slot, so a
-text that is not a JSON object (malformed, truncated, an array, a scalar) is
-told apart from a valid object in the same pass that extracts the fields.
+One parse per message: the text is read as the only element of an array, so
+anything but exactly one JSON object (malformed or truncated text, single
+quotes, text after the object, a second object, an array, a scalar) gives NULL
+in the same pass that extracts the fields.
 """
 
 from __future__ import annotations
@@ -11,17 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.schemas import CORRUPT
+from shoplens.schemas import AMOUNT_TYPE
 
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-DIGITS = r"^[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DIGITS = r"^[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
-def parse_record(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON text with a record schema that includes ``_corrupt_record``."""
-    return F.from_json(text, schema, _OPTIONS)
+def parse_record(text: Column, schema: T.DataType) -> Column:
+    """Parse text that is one JSON object; NULL for any other text."""
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), _OPTIONS)
+    return F.get(F.get(F.filter(F.array(items), lambda x: F.size(x) == 1), 0), 0)
 
 
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -40,7 +42,7 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
 
 def is_object(record: Column) -> Column:
     """True when the parsed text was a JSON object."""
-    return record.isNotNull() & record[CORRUPT].isNull()
+    return record.isNotNull()
 
 
 def text_reject_reason(text: Column, record: Column) -> Column:
@@ -51,9 +53,9 @@ def text_reject_reason(text: Column, record: Column) -> Column:
 
 
 INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-# Epoch milliseconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999Z.
-MIN_EPOCH_MS = -62135596800000
-MAX_EPOCH_MS = 253402300799999
+NUMBER_KINDS = [*INTEGER_KINDS, "DECIMAL"]
+# The farthest epoch milliseconds that a timestamp can hold (microseconds in 64 bits).
+MAX_EPOCH_MS = 9223372036854775
 
 
 def is_json_null(value: Column) -> Column:
@@ -61,22 +63,45 @@ def is_json_null(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
+def variant_kind(value: Column) -> Column:
+    """The kind of a JSON value: STRING, BIGINT, DECIMAL, DOUBLE, VOID, OBJECT..., without its parameters."""
+    return F.substring_index(F.substring_index(F.schema_of_variant(value), "(", 1), "<", 1)
+
+
+def variant_text(value: Column) -> Column:
+    """A JSON value as text: strings as they are, numbers as their digits."""
+    return F.try_variant_get(value, "$", "string")
+
+
+def is_json_integer(value: Column) -> Column:
+    """True for a JSON integer of any sign, or a string of digits only."""
+    kind = variant_kind(value)
+    return kind.isin(*INTEGER_KINDS) | ((kind == "STRING") & variant_text(value).rlike(DIGITS))
+
+
 def epoch_millis(ts: Column) -> Column:
     """BIGINT from a VARIANT holding a JSON integer or a string of digits; NULL otherwise.
 
-    A JSON integer may carry a sign; a string must be digits only. Values
-    outside years 1-9999 are treated as invalid, so later date arithmetic
-    can never overflow.
+    Every time that a timestamp can hold is accepted, so a value in
+    microseconds becomes a date in the far future and is not lost.
     """
-    kind = F.schema_of_variant(ts)
-    text = F.try_variant_get(ts, "$", "string")
-    value = F.coalesce(
-        F.when(kind.isin(*INTEGER_KINDS), F.try_variant_get(ts, "$", "bigint")),
-        F.when((kind == "STRING") & text.rlike(DIGITS), text.try_cast("bigint")),
-    )
-    return F.when(value.between(F.lit(MIN_EPOCH_MS), F.lit(MAX_EPOCH_MS)), value)
-
-
-def amount_reject(amount_text: Column) -> Column:
-    """True when an amount is present but not a plain decimal number."""
-    return amount_text.isNotNull() & (amount_text != "") & ~amount_text.rlike(DECIMAL_TEXT)
+    value = F.when(is_json_integer(ts), variant_text(ts).try_cast("bigint"))
+    return F.when(value.between(F.lit(-MAX_EPOCH_MS), F.lit(MAX_EPOCH_MS)), value)
+
+
+def decimal_amount(value: Column) -> Column:
+    """The exact amount in a VARIANT: a decimal number, as a string or JSON number; NULL otherwise."""
+    text = F.when(variant_kind(value) == "STRING", variant_text(value))
+    number = F.when(variant_kind(value).isin(*NUMBER_KINDS),
+                    F.try_variant_get(value, "$", AMOUNT_TYPE.simpleString()))
+    return F.coalesce(number, F.when(text.rlike(DECIMAL_TEXT), text.try_cast(AMOUNT_TYPE)))
+
+
+def amount_reject_reason(value: Column) -> Column:
+    """Why a VARIANT that holds something holds no usable amount; NULL for none, '' and amounts."""
+    kind, text = variant_kind(value), variant_text(value)
+    nothing = is_json_null(value) | ((kind == "STRING") & (text == ""))
+    decimal = kind.isin(*NUMBER_KINDS) | ((kind == "STRING") & text.rlike(DECIMAL_TEXT))
+    return (F.when(nothing, F.lit(None).cast("string"))
+            .when(~decimal, F.lit("totalAmount is not a decimal number"))
+            .when(decimal_amount(value).isNull(), F.lit("totalAmount has too many digits")))

@@ -40,25 +40,30 @@ def utc_date(ts_millis: Column) -> Column:
     return F.date_format(local_wall_clock(ts_millis), "yyyy-MM-dd")
 
 
-def text_time_ok(create_time: Column) -> Column:
-    """True when the text has a second space-separated piece holding ':'."""
-    second = F.get(F.split(create_time, " "), 1)
-    return create_time.isNotNull() & second.isNotNull() & (F.instr(second, ":") > 0)
+def _cut(create_time: Column, pieces: bool) -> tuple[Column, Column]:
+    """The date and the clock text: at the first space, or the first two space-separated pieces."""
+    parts = F.split(create_time, " ", -1 if pieces else 2)
+    return F.get(parts, 0), F.get(parts, 1)
 
 
-def text_parts(create_time: Column, prefix: str = "create") -> list[Column]:
+def text_time_ok(create_time: Column, pieces: bool = False) -> Column:
+    """True when the text after the first space (or, with ``pieces``, the second piece) holds ':'."""
+    return F.coalesce(F.instr(_cut(create_time, pieces)[1], ":") > 0, F.lit(False))
+
+
+def text_parts(create_time: Column, prefix: str = "create", pieces: bool = False) -> list[Column]:
     """Cut ``yyyy-MM-dd HH:mm[:ss]`` text into date, hour and hour-minute text.
 
-    The first space-separated piece is the date; the second piece's text
-    before its first ':' is the hour, and the hour plus the text after that
-    ':' up to the next ':' is the hour-minute. No digit checks, no zones.
+    The text before the first space is the date; that between the space and
+    the first ':' after it is the hour, and the hour plus the text after that
+    ':' up to the next ':' is the hour-minute. With ``pieces`` the clock is
+    the second space-separated piece only. No digit checks, no zones.
     """
-    pieces = F.split(create_time, " ")
-    clock = F.get(pieces, 1)
+    date, clock = _cut(create_time, pieces)
     hour = F.substring_index(clock, ":", 1)
     minute = F.coalesce(F.get(F.split(clock, ":"), 1), F.lit(""))
     return [
-        F.get(pieces, 0).alias(f"{prefix}Date"),
+        date.alias(f"{prefix}Date"),
         hour.alias(f"{prefix}Hour"),
         F.concat(hour, F.lit(":"), minute).alias(f"{prefix}HourMinute"),
     ]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.forms import form_field, url_decode
-from shoplens.functions.json import evaluate_once
+from shoplens.functions.json import evaluate_once, parse_record, variant_text
 from shoplens.functions.timeparts import utc_date
 
 LOG_MAP = T.MapType(T.StringType(), T.VariantType())
@@ -21,16 +21,19 @@ STARTUP_TOPIC = "app_startup"
 EVENT_TOPIC = "app_event"
 
 
-def variant_text(value: Column) -> Column:
-    """A JSON value as text: strings as they are, numbers as their digits."""
-    return F.try_variant_get(value, "$", "string")
+def _last_of_each_key(log: Column) -> Column:
+    """The map without repeated keys, which JSON text may hold: the last entry counts."""
+    entries = F.map_entries(log)
+    later = lambda i: F.slice(entries, i + 2, F.size(entries))
+    return F.map_from_entries(F.filter(entries, lambda e, i: ~F.exists(later(i), lambda x: x["key"] == e["key"])))
 
 
 def classify_posts(posts: DataFrame) -> DataFrame:
     """Adds ``log_json`` (decoded text), ``log`` (parsed map) and ``reject_reason``."""
     once = evaluate_once(posts, _raw=form_field(F.col("body"), "log"))
     once = evaluate_once(once, _decoded=url_decode(F.col("_raw")))
-    once = evaluate_once(once, log=F.from_json(F.col("_decoded"), LOG_MAP))
+    once = evaluate_once(once, _log=parse_record(F.col("_decoded"), LOG_MAP))
+    once = evaluate_once(once, log=_last_of_each_key(F.col("_log")))
     raw, decoded, parsed = F.col("_raw"), F.col("_decoded"), F.col("log")
     reason = (F.when(F.col("body").isNull(), F.lit("null body"))
               .when(F.col("body") == "", F.lit("empty body"))

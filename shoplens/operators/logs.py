@@ -1,7 +1,7 @@
 """App log parsing: startup and behaviour-event messages.
 
 A message is accepted when its text is a JSON object whose ``ts`` is a JSON
-integer or a string of digits (epoch milliseconds, years 1 to 9999). Every field is read as
+integer or a string of digits (epoch milliseconds). Every field is read as
 text, so a numeric ``uid`` becomes its digits and text keeps its case and
 spaces. Rejected rows keep their raw text and a reason.
 """
@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.json import epoch_millis, evaluate_once, is_json_null, parse_record, text_reject_reason
+from shoplens.functions.json import (epoch_millis, evaluate_once, is_json_integer, is_json_null, parse_record,
+                                     text_reject_reason)
 from shoplens.functions.timeparts import epoch_parts
 from shoplens.schemas import EVENT_FIELDS, EVENT_RECORD, STARTUP_FIELDS, STARTUP_RECORD
 
@@ -22,7 +23,8 @@ def _log_reject(value: Column, rec: Column, ts: Column) -> Column:
     return F.coalesce(
         text_reject_reason(value, rec),
         F.when(is_json_null(rec["ts"]), F.lit("ts missing or null")),
-        F.when(ts.isNull(), F.lit("ts is not an integer")),
+        F.when(~is_json_integer(rec["ts"]), F.lit("ts is not an integer")),
+        F.when(ts.isNull(), F.lit("ts is beyond any date")),
     )
 
 

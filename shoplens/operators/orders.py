@@ -11,28 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.json import amount_reject, evaluate_once, parse_record, text_reject_reason
+from shoplens.functions.json import (amount_reject_reason, decimal_amount, evaluate_once, parse_record, text_reject_reason,
+                                     variant_kind, variant_text)
 from shoplens.functions.timeparts import text_parts, text_time_ok
-from shoplens.schemas import AMOUNT_TYPE, ORDER_FIELDS, ORDER_RECORD
+from shoplens.schemas import ORDER_FIELDS, ORDER_RECORD
 
 POSITION = ["kafka_partition", "kafka_offset", "broker_time"]
 
 
-def classify_orders(messages: DataFrame) -> DataFrame:
-    """All 18 fields as text, ``totalAmount`` as a decimal, and ``reject_reason``."""
+def _classified(messages: DataFrame) -> DataFrame:
+    """All 18 fields as text, ``totalAmount`` as a decimal, ``reject_reason`` and ``_time_kind``."""
     keep = [c for c in POSITION if c in messages.columns]
     parsed = evaluate_once(messages.select(*keep, "value"), _r=parse_record(F.col("value"), ORDER_RECORD))
-    amount_text = F.col("_r.totalAmount")
-    fields = [
-        (F.when(amount_text != "", amount_text.try_cast(AMOUNT_TYPE)) if f == "totalAmount"
-         else F.col(f"_r.{f}")).alias(f)
-        for f in ORDER_FIELDS
-    ]
+    own = {"totalAmount": decimal_amount, "createTime": variant_text}
+    fields = [own.get(f, lambda x: x)(F.col(f"_r.{f}")).alias(f) for f in ORDER_FIELDS]
     reason = F.coalesce(
         text_reject_reason(F.col("value"), F.col("_r")),
-        F.when(amount_reject(amount_text), F.lit("totalAmount is not a decimal number")),
+        amount_reject_reason(F.col("_r.totalAmount")),
     )
-    return parsed.select(*keep, "value", *fields, reason.alias("reject_reason"))
+    return parsed.select(*keep, "value", *fields, reason.alias("reject_reason"),
+                         variant_kind(F.col("_r.createTime")).alias("_time_kind"))
+
+
+def classify_orders(messages: DataFrame) -> DataFrame:
+    """All 18 fields as text, ``totalAmount`` as a decimal, and ``reject_reason``."""
+    return _classified(messages).drop("_time_kind")
 
 
 def parse_orders(messages: DataFrame) -> DataFrame:
@@ -43,12 +46,13 @@ def parse_orders(messages: DataFrame) -> DataFrame:
 
 def classify_order_facts(messages: DataFrame) -> DataFrame:
     """Orders plus the cut time parts; a ``createTime`` without 'date HH:mm' is rejected."""
-    df = classify_orders(messages)
+    df = _classified(messages)
+    is_text = F.coalesce(F.col("_time_kind") == "STRING", F.lit(False))
     reason = F.coalesce(
         F.col("reject_reason"),
-        F.when(~text_time_ok(F.col("createTime")), F.lit("createTime has no 'date HH:mm' part")),
+        F.when(~(is_text & text_time_ok(F.col("createTime"))), F.lit("createTime has no 'date HH:mm' part")),
     )
-    return df.select(*[c for c in df.columns if c != "reject_reason"], *text_parts(F.col("createTime")),
+    return df.select(*[c for c in df.columns if c not in ("reject_reason", "_time_kind")], *text_parts(F.col("createTime")),
                      reason.alias("reject_reason"))
 
 

@@ -57,8 +57,7 @@ def bm25_top(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     part = F.col("qtf") * idf * F.col("tf") * (K1 + 1) / (F.col("tf") + norm)
     scores = (qt.join(tf, "token").join(dl, "id")
               .groupBy("query_id", "id").agg(F.sum(part).alias("raw"))
-              .select("query_id", "id", F.round("raw", 6).alias("score"))
-              .filter(F.col("score") > 0))
+              .filter(F.col("raw") > 0).select("query_id", "id", F.round("raw", 6).alias("score")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("id")))
     return (scores.withColumn("rank", rank).filter(F.col("rank") <= k)
             .select("query_id", F.col("rank").cast("int"), "id", "score"))

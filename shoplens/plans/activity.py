@@ -125,14 +125,14 @@ def active_set_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 NEW_DEVICE_RETENTION_SQL = f"""WITH {STARTUP_ROWS_SQL},
 days AS (SELECT DISTINCT mid, CAST(logDate AS DATE) AS d FROM startup_rows WHERE mid IS NOT NULL),
 firsts AS (SELECT mid, min(d) AS first FROM days GROUP BY mid),
-j AS (SELECT f.first, date_diff('day', f.first, d.d) AS gap FROM days d JOIN firsts f USING (mid))
-SELECT CAST(first AS VARCHAR) AS logDate, count(*) FILTER (WHERE gap = 0) AS new_devices,
-       count(*) FILTER (WHERE gap = 1) AS day1, count(*) FILTER (WHERE gap = 7) AS day7,
-       count(*) FILTER (WHERE gap = 30) AS day30,
-       (count(*) FILTER (WHERE gap = 1))::DOUBLE / count(*) FILTER (WHERE gap = 0) AS day1_rate,
-       (count(*) FILTER (WHERE gap = 7))::DOUBLE / count(*) FILTER (WHERE gap = 0) AS day7_rate,
-       (count(*) FILTER (WHERE gap = 30))::DOUBLE / count(*) FILTER (WHERE gap = 0) AS day30_rate
-FROM j GROUP BY first"""
+j AS (SELECT f.first, date_diff('day', f.first, d.d) AS gap FROM days d JOIN firsts f USING (mid)),
+counts AS (SELECT first, count(*) FILTER (WHERE gap = 0) AS new_devices,
+  CASE WHEN first + 1 <= (SELECT max(d) FROM days) THEN count(*) FILTER (WHERE gap = 1) END AS day1,
+  CASE WHEN first + 7 <= (SELECT max(d) FROM days) THEN count(*) FILTER (WHERE gap = 7) END AS day7,
+  CASE WHEN first + 30 <= (SELECT max(d) FROM days) THEN count(*) FILTER (WHERE gap = 30) END AS day30
+  FROM j GROUP BY first)
+SELECT CAST(first AS VARCHAR) AS logDate, new_devices, day1, day7, day30, day1::DOUBLE / new_devices AS day1_rate,
+       day7::DOUBLE / new_devices AS day7_rate, day30::DOUBLE / new_devices AS day30_rate FROM counts"""
 
 PARSE_STARTUP_LOG_SQL = f"""WITH {STARTUP_ROWS_SQL}
 SELECT kafka_partition, kafka_offset, mid, uid, os, appid, area, ch, vs, logType, ts FROM startup_rows"""

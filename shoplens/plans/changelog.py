@@ -139,7 +139,7 @@ def change_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = cdc.classify_changes(_entries(spark, data_dir))
     event = F.when(F.col("reject_reason").isNull(), F.col("event_type")).otherwise(F.lit("REJECTED"))
     per_seq = (changes.select("schema_name", "table_name", event.alias("event_type"), "seq",
-                              F.greatest(F.size("rows"), F.lit(0)).alias("n"))
+                              F.when(F.col("reject_reason").isNull(), F.size("rows")).otherwise(0).alias("n"))
                .groupBy("schema_name", "table_name", "event_type", "seq")
                .agg(F.count(F.lit(1)).alias("occ"), F.max("n").alias("n")))
     return per_seq.groupBy("schema_name", "table_name", "event_type").agg(

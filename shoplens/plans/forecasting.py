@@ -15,22 +15,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shoplens.functions.json import evaluate_once
 from shoplens.operators.metrics import order_grid
 from shoplens.plans import inputs
 
+STRAY_DAYS = 31
+
 
 def hourly_order_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 7) -> DataFrame:
     """Orders and amount per hour for the ``horizon_days`` days after the last order day.
 
-    Days without orders in an hour count as zero for that hour's line. The
+    Orders dated more than ``STRAY_DAYS`` away from 98 percent of all orders
+    are mistakes and left out. Days without orders in an hour count as zero for that hour's line. The
     forecast is clipped at zero. Output: forecastDate, createHour,
     orders_forecast, amount_forecast, history_days.
     """
     od = inputs.orders(spark, data_dir).withColumn("d", F.try_to_date("createDate", "yyyy-MM-dd"))
     od = od.filter(F.col("d").isNotNull() & F.col("createHour").rlike("^[0-9]{2}$"))
     cells = order_grid(od, ["d", "createHour"]).withColumn("x", F.unix_date("d").cast("double"))
+    usual = od.select(F.percentile_approx(F.unix_date("d"), [0.01, 0.99], 10_000)).scalar()
+    cells = (evaluate_once(cells, usual=usual)
+             .filter(F.col("x").between(F.col("usual")[0] - STRAY_DAYS, F.col("usual")[1] + STRAY_DAYS)).drop("usual"))
     # The history span and its zero-filled sums of x and x^2 (closed forms) in one scalar subquery,
     # bound once per row so every expression below reads the same value.
     first, last = F.min("x"), F.max("x")
@@ -69,14 +76,15 @@ def launch_anomaly_flags(spark: SparkSession, data_dir: str, z: float = 3.0, min
     """
     cells = (inputs.startups(spark, data_dir).groupBy("logDate", "logHour", "area", "ch")
              .agg(F.count(F.lit(1)).cast("double").alias("startups")))
-    base = cells.groupBy("logHour", "area", "ch").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("startups").alias("s"), F.sum(F.col("startups") ** 2).alias("ss"))
-    j = cells.join(base, ["logHour", "area", "ch"], "left")
+    alike = Window.partitionBy("logHour", "area", "ch")  # NULLs form cells of their own
+    j = (cells.withColumn("n", F.count(F.lit(1)).over(alike)).withColumn("s", F.sum("startups").over(alike))
+         .withColumn("ss", F.sum(F.col("startups") ** 2).over(alike)))
     n = F.col("n") - 1
     mean = F.try_divide(F.col("s") - F.col("startups"), n)
     var = F.try_divide(F.col("ss") - F.col("startups") ** 2, n) - mean * mean
     sd = F.sqrt(F.greatest(var, F.lit(0.0)))
-    zscore = F.try_divide(F.col("startups") - mean, F.when(sd > 0, sd))
+    # A steady cell has no deviation of its own: counts vary by about the root of their mean.
+    zscore = (F.col("startups") - mean) / F.when(sd > 1e-6, sd).otherwise(F.greatest(F.sqrt(mean), F.lit(1.0)))
     judged = n >= min_days
     return j.select(
         "logDate", "logHour", "area", "ch", "startups",

@@ -8,28 +8,37 @@ from pyspark.sql import types as T
 
 from shoplens.functions.json import evaluate_once, is_object, parse_record
 from shoplens.operators.graphs import connected_components, pagerank
-from shoplens.schemas import CORRUPT
+from shoplens.session import checkpoint_root
 from shoplens.sources.tables import read_table, read_topic
 
-_IDS = T.StructType([T.StructField("mid", T.StringType()), T.StructField("uid", T.StringType()),
-                     T.StructField(CORRUPT, T.StringType())])
+_IDS = T.StructType([T.StructField("mid", T.StringType()), T.StructField("uid", T.StringType())])
 # Integer page fields: a page id given as text or a fraction fails the record.
 _PAGES = T.StructType([T.StructField("type", T.StringType()), T.StructField("pgid", T.IntegerType()),
-                       T.StructField("npgid", T.IntegerType()), T.StructField(CORRUPT, T.StringType())])
+                       T.StructField("npgid", T.IntegerType())])
 
 
-def device_user_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(src, dst) = ('m:' + mid, 'u:' + uid) for every log naming both, each pair once."""
+def device_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (src, dst) = ('m:' + mid, 'u:' + uid) of all logs; NULL where a log names only one."""
     df = evaluate_once(read_table(spark, data_dir, "log_messages").select("value"),
                        r=parse_record(F.col("value"), _IDS))
-    return (df.filter(is_object(F.col("r")) & F.col("r.mid").isNotNull() & F.col("r.uid").isNotNull())
+    return (df.filter(is_object(F.col("r")))
             .select(F.concat(F.lit("m:"), "r.mid").alias("src"), F.concat(F.lit("u:"), "r.uid").alias("dst"))
             .distinct())
 
 
 def device_user_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Identity groups: each device or user node with the smallest node of its group."""
-    return connected_components(device_user_edges(spark, data_dir))
+    """Identity groups: each device or user node with the smallest node of its group.
+
+    A device or user that never appears with a partner is a group of its own.
+    """
+    checkpoint_root(spark)
+    pairs = device_user_pairs(spark, data_dir).checkpoint()
+    nodes = pairs.select(F.explode(F.array("src", "dst")).alias("node")).filter("node IS NOT NULL").distinct()
+    # Computed anew, the columns carry no "is not null" constraint, which checkpoints of the joins below cannot map.
+    linked = pairs.filter("src IS NOT NULL AND dst IS NOT NULL").select(
+        *(F.coalesce(c, F.lit("")).alias(c) for c in ("src", "dst")))
+    groups = connected_components(linked)
+    return nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def page_transition_weights(spark: SparkSession, data_dir: str) -> DataFrame:

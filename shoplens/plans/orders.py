@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.json import evaluate_once, parse_record
+from shoplens.functions.json import evaluate_once, parse_record, variant_kind, variant_text
 from shoplens.functions.timeparts import text_parts, text_time_ok
 from shoplens.operators import metrics as m
 from shoplens.operators.orders import order_rejects, orders_to_json
@@ -31,9 +31,9 @@ def time_parts_from_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date, hour and hour-minute cut from each order's ``createTime`` text."""
     df = evaluate_once(read_table(spark, data_dir, "order_messages").select("kafka_partition", "kafka_offset", "value"),
                        r=parse_record(F.col("value"), ORDER_RECORD))
-    ct = F.col("r.createTime")
-    return (df.filter(F.col("r").isNotNull() & F.col("r._corrupt_record").isNull() & text_time_ok(ct))
-            .select("kafka_partition", "kafka_offset", ct.alias("createTime"), *text_parts(ct)))
+    ct = F.when(variant_kind(F.col("r.createTime")) == "STRING", variant_text(F.col("r.createTime")))
+    return (df.filter(F.col("r").isNotNull() & text_time_ok(ct, pieces=True))
+            .select("kafka_partition", "kafka_offset", ct.alias("createTime"), *text_parts(ct, pieces=True)))
 
 
 def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,8 @@ L = T.LongType()
 I = T.IntegerType()
 TS = T.TimestampType()
 
-# Corrupt-record slot added to every JSON record schema: set when the text is
-# not a JSON object (malformed, an array, a bare string or number).
-CORRUPT = "_corrupt_record"
-
 # Exact decimal used for money; sums stay exact and are returned as DOUBLE.
-AMOUNT_TYPE = T.DecimalType(38, 10)
+AMOUNT_TYPE = T.DecimalType(38, 18)
 
 
 def _struct(fields: list[tuple[str, T.DataType]]) -> T.StructType:
@@ -53,21 +49,21 @@ TABLES: dict[str, T.StructType] = {
 # `uid` survives either encoding. `ts` is kept as a VARIANT so a JSON integer
 # (any sign) can be told apart from a string, which must be digits only.
 STARTUP_FIELDS = ["type", "mid", "uid", "os", "appid", "area", "ch", "vs", "ts"]
-STARTUP_RECORD = _struct([(f, T.VariantType() if f == "ts" else S) for f in STARTUP_FIELDS] + [(CORRUPT, S)])
+STARTUP_RECORD = _struct([(f, T.VariantType() if f == "ts" else S) for f in STARTUP_FIELDS])
 
 EVENT_FIELDS = ["type", "mid", "uid", "os", "appid", "area", "evid", "pgid", "npgid", "itemid", "ts"]
-EVENT_RECORD = _struct([(f, T.VariantType() if f == "ts" else S) for f in EVENT_FIELDS] + [(CORRUPT, S)])
+EVENT_RECORD = _struct([(f, T.VariantType() if f == "ts" else S) for f in EVENT_FIELDS])
 
 # The 18 order fields, in the order of the stored record.
 ORDER_FIELDS = ["area", "consignee", "orderComment", "consigneeTel", "operateTime", "orderStatus",
                 "paymentWay", "userId", "imgUrl", "totalAmount", "expireTime", "deliveryAddress",
                 "createTime", "trackingNo", "parentOrderId", "outTradeNo", "id", "tradeBody"]
-ORDER_RECORD = _struct([(f, S) for f in ORDER_FIELDS] + [(CORRUPT, S)])
+# The amount may be a string or a number, and the time must be a string: both keep their JSON kind.
+ORDER_RECORD = _struct([(f, T.VariantType() if f in ("totalAmount", "createTime") else S) for f in ORDER_FIELDS])
 
-CHANGE_COLUMN = _struct([("name", S), ("value", S), ("isNull", T.BooleanType()), ("updated", T.BooleanType())])
+CHANGE_COLUMN = _struct([("name", S), ("value", S)])
 CHANGE_ROW = _struct([("beforeColumns", T.ArrayType(CHANGE_COLUMN)), ("afterColumns", T.ArrayType(CHANGE_COLUMN))])
-ROW_CHANGE_RECORD = _struct([("eventType", S), ("isDdl", T.BooleanType()),
-                             ("rowDatas", T.ArrayType(CHANGE_ROW)), (CORRUPT, S)])
+ROW_CHANGE_RECORD = _struct([("eventType", T.VariantType()), ("rowDatas", T.ArrayType(CHANGE_ROW))])
 
 # ---- stored tables ----------------------------------------------------------
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.schemas import ACTIVE_USERS, ORDER_FACT, STARTUP_FACT
-from shoplens.sinks.files import BATCH_COL, path_exists, write_batch
+from shoplens.sinks.files import BATCH_COL, path_exists, read_written, write_batch
 
 
 def _with_batch(schema: T.StructType) -> T.StructType:
@@ -34,12 +34,12 @@ def append_order_facts(orders: DataFrame, path: str, key: str) -> None:
 
 def read_startup_facts(spark: SparkSession, path: str, day: str | None = None) -> DataFrame:
     """The startup fact table with its declared schema; a day reads only that partition."""
-    df = spark.read.schema(STARTUP_FACT_STORED).parquet(path)
+    df = read_written(spark, path, STARTUP_FACT_STORED)
     return df if day is None else df.filter(F.col("logDate") == day)
 
 
 def read_order_facts(spark: SparkSession, path: str, day: str | None = None) -> DataFrame:
-    df = spark.read.schema(ORDER_FACT_STORED).parquet(path)
+    df = read_written(spark, path, ORDER_FACT_STORED)
     return df if day is None else df.filter(F.col("createDate") == day)
 
 
@@ -50,14 +50,14 @@ def archive_logs(logs: DataFrame, path: str, key: str) -> None:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("text").schema(ARCHIVE_STORED).load(path)
+    return read_written(spark, path, ARCHIVE_STORED, "text")
 
 
 def read_active_users(spark: SparkSession, path: str) -> DataFrame:
     """Stored (logDate, uid) pairs with the batch that added them."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], ACTIVE_USERS_STORED)
-    return spark.read.schema(ACTIVE_USERS_STORED).parquet(path)
+    return read_written(spark, path, ACTIVE_USERS_STORED)
 
 
 def merge_active_users(spark: SparkSession, pairs: DataFrame, path: str, key: str) -> DataFrame:

@@ -34,6 +34,13 @@ def path_exists(spark, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def read_written(spark, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Read a table that jobs write; without rows when nothing has been written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.format(fmt).schema(schema).load(path)
+
+
 def write_batches(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
     """Like ``write_batch`` for rows that already carry their ``batch`` column."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.sinks.files import BATCH_COL, write_batch
+from shoplens.sinks.files import BATCH_COL, read_written, write_batch
 
 TOPIC_FOLDER = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType()),
                              T.StructField("topic", T.StringType()), T.StructField(BATCH_COL, T.StringType())])
@@ -35,4 +35,4 @@ def publish(messages: DataFrame, root: str, batch: str, kafka_servers: str | Non
 
 def read_topics(spark: SparkSession, root: str) -> DataFrame:
     """All published messages of a topic folder root: key, value, topic, batch."""
-    return spark.read.schema(TOPIC_FOLDER).parquet(root)
+    return read_written(spark, root, TOPIC_FOLDER)

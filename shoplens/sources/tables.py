@@ -17,59 +17,36 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Row key of each input table: spreading a small scan hashes on it.
-TABLE_KEYS: dict[str, list[str]] = {
-    "log_messages": ["topic", "kafka_partition", "kafka_offset"],
-    "order_messages": ["topic", "kafka_partition", "kafka_offset"],
-    "log_posts": ["post_id"],
-    "change_entries": ["seq"],
-    "active_user_sets": ["set_key", "member"],
-    "movie_docs": ["id"],
-    "search_queries": ["query_id"],
-}
+def read_table(spark: SparkSession, data_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Read one input table with its declared schema.
 
-
-def spread_small_scan(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as one file with one row group is read by one task, and
-    everything fused into that stage (the JSON parse) would run on one core.
-    Such a scan is hash-partitioned on its key over all cores first. Large
-    inputs have many more splits than cores and are left alone, so no
-    shuffle is added where the data is big.
+    ``partitions`` deals the rows out anew, for a table stored as one small
+    file that a single task would otherwise parse.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one input table with its declared schema."""
     df = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-    return spread_small_scan(df, TABLE_KEYS[name]) if spread else df
+    return df.repartition(partitions) if partitions else df
 
 
 def read_topic(spark: SparkSession, data_dir: str, table: str, topic: str | None = None,
-               spread: bool = True) -> DataFrame:
-    """Messages of a topic table, optionally one topic; the filter reaches the scan.
-
-    ``spread=False`` keeps the scan's own splits and row order (table order).
-    """
+               partitions: int | None = None) -> DataFrame:
+    """Messages of a topic table, optionally one topic; the filter reaches the scan."""
     df = spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
     df = df if topic is None else df.filter(F.col("topic") == topic)
-    return spread_small_scan(df, TABLE_KEYS[table]) if spread else df
+    return df.repartition(partitions) if partitions else df
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None,
                  glob: str | None = None) -> DataFrame:
     """Read an input table as a stream of its files.
 
-    Points the file source at the folder and keeps only this table's files
-    with ``pathGlobFilter``, so a folder of many tables can feed one stream.
-    A landing folder that receives new files for the table keeps feeding it.
+    The table may be one file or a folder of files; a folder that receives
+    new files keeps feeding the stream. With ``glob``, all files of
+    ``data_dir`` itself that match it are read.
     """
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", glob or f"{name}.parquet")
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    if glob:
+        return reader.option("pathGlobFilter", glob).parquet(data_dir)
+    # As a pattern, the path may name a file; a plain path to a stream must be a folder.
+    return reader.parquet(f"{table_path(data_dir, name)[:-1]}[t]")

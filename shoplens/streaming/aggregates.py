@@ -19,7 +19,7 @@ from shoplens.operators.logs import classify_startups
 from shoplens.operators.orders import classify_order_facts
 from shoplens.schemas import AMOUNT_TYPE
 from shoplens.sinks.compaction import compact_days, sum_partials
-from shoplens.sinks.files import write_batch
+from shoplens.sinks.files import read_written, write_batch
 from shoplens.streaming.dedup import dedup_daily_users
 
 
@@ -48,7 +48,7 @@ DAILY_USER_PARTIALS = T.StructType([T.StructField("users", T.LongType()), T.Stru
 
 
 def read_startup_hour_counts(spark: SparkSession, path: str) -> DataFrame:
-    parts = spark.read.schema(STARTUP_HOUR_PARTIALS).parquet(path)
+    parts = read_written(spark, path, STARTUP_HOUR_PARTIALS)
     return parts.groupBy("logDate", "logHour").agg(F.sum("startups").alias("startups"))
 
 
@@ -69,7 +69,7 @@ def order_hour_partials(path: str, quarantine: str):
 
 
 def read_order_hour_totals(spark: SparkSession, path: str) -> DataFrame:
-    parts = spark.read.schema(ORDER_HOUR_PARTIALS).parquet(path)
+    parts = read_written(spark, path, ORDER_HOUR_PARTIALS)
     return parts.groupBy("createDate", "createHour").agg(
         F.sum("orders").alias("orders"), F.sum("amount").cast("double").alias("amount"))
 
@@ -83,7 +83,7 @@ def daily_user_partials(path: str):
 
 
 def read_daily_users(spark: SparkSession, path: str) -> DataFrame:
-    parts = spark.read.schema(DAILY_USER_PARTIALS).parquet(path)
+    parts = read_written(spark, path, DAILY_USER_PARTIALS)
     return parts.groupBy("logDate").agg(F.sum("users").alias("users"))
 
 

@@ -48,7 +48,7 @@ def test_anomaly_flags_match_leave_one_out(spark, sf_small):
             if len(others) >= 3:
                 assert abs(mine.expected - others.mean()) < 1e-9
                 assert abs(mine.stddev - others.std()) < 1e-6
-                z = (values[i] - others.mean()) / others.std() if others.std() > 0 else None
-                assert mine.flagged == (z is not None and abs(z) > 3.0)
+                spread = others.std() if others.std() > 1e-6 else max(1.0, others.mean() ** 0.5)
+                assert mine.flagged == (abs(values[i] - others.mean()) / spread > 3.0)
             else:
                 assert mine.expected is None and not mine.flagged

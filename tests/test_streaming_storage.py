@@ -192,7 +192,7 @@ def test_compaction_puts_back_a_late_batch(spark, sf_small):
 def test_table_order_batches_are_consecutive(spark, sf_small):
     from shoplens.plans.storage import table_order_batches
     from shoplens.sources.tables import read_topic
-    msgs = read_topic(spark, sf_small, "log_messages", spread=False)
+    msgs = read_topic(spark, sf_small, "log_messages")
     rows = table_order_batches(msgs.select("kafka_partition", "kafka_offset"), 100).collect()
     sizes = {}
     for r in rows:
@@ -311,7 +311,7 @@ def test_stream_counts_do_not_depend_on_batch_boundaries(spark, sf_small):
     from shoplens.streaming import aggregates as agg
     from shoplens.streaming.runner import start_batches
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    _land_split(spark, read_topic(spark, sf_small, "log_messages", "app_startup", spread=False),
+    _land_split(spark, read_topic(spark, sf_small, "log_messages", "app_startup"),
                 f"{base}/landing", F.struct("kafka_partition", "kafka_offset"), 4)
     stream = (spark.readStream.schema(TABLES["log_messages"]).option("maxFilesPerTrigger", "1")
               .option("recursiveFileLookup", "true").parquet(f"{base}/landing"))
