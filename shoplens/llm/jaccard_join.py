@@ -27,15 +27,16 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shoplens.llm.words import documents, shingle_hashes, stored, texts_of, word_hashes
 from shoplens.operators.graphs import connected_components
 
-# Sets of one block; a task compares two blocks at a time.
-BLOCK = 1024
+# Sets that are compared at a time, and shingles that are sent to a task for a neighbourhood at
+# most; larger ones are cut into blocks, and a task gets two of them.
+BLOCK, SHIPPED = 1024, 6_000_000
 
 # Up to so many sets to compare, some 100 bytes each, travel to the texts; more are joined by a shuffle.
 FEW = 300_000
@@ -184,9 +185,9 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
-def _paired(members: DataFrame, key: str) -> DataFrame:
+def _paired(members: DataFrame, key: str, blocks: Column) -> DataFrame:
     """Deal members of each hub to every pair of blocks, so that any two meet in one (hub, pair)."""
-    sizes = members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    sizes = members.groupBy("hub").agg(blocks.cast("long").alias("blocks"))
     own = F.pmod(F.xxhash64(key), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     return (members.join(sizes.filter("blocks > 1"), "hub", "left")
@@ -251,7 +252,7 @@ def possible_members(members: DataFrame, groups: DataFrame, how: Similarity) ->
         return table.select(["hub", "group_id"]).filter(pa.array(possible.any(axis=1)))
 
     short = F.transform("prefix", lambda x: F.shiftright(x, 32).cast("int"))
-    rows = _paired(members, "group_id").join(
+    rows = _paired(members, "group_id", F.ceil(F.count(F.lit(1)) / BLOCK)).join(
         groups.select("group_id", "size", short.alias("prefix")), "group_id")
     return _compare(rows.select("hub", "pair", "group_id", "size", "prefix"), judge,
                     "hub long, group_id long").distinct()
@@ -272,7 +273,7 @@ def _first_reached(linked: np.ndarray) -> np.ndarray:
 def links(docs: DataFrame, members: DataFrame, how: Similarity) -> DataFrame:
     """(src, dst): links between sets that join every two similar sets, directly or through others.
 
-    ``members`` has (hub, doc_id, set_id) with one document for each set.
+    ``members`` has (hub, doc_id, set_id, size) with one document for each set.
     """
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,16 +288,23 @@ def links(docs: DataFrame, members: DataFrame, how: Similarity) -> DataFrame:
 
     def judge(table: pa.Table) -> pa.Table:
         ids, sets = table.column("set_id").combine_chunks(), _lists(table.column("shingles"))
-        none = pa.table({"src": ids.slice(0, 0), "dst": ids.slice(0, 0)})
-        if len(sets) < 2:
-            return none
         sizes = np.array([len(s) for s in sets])
-        linked = _overlaps(sets) >= how.needed(sizes[:, None], sizes[None, :])
-        first = _first_reached(linked)
-        moved = np.flatnonzero(first != np.arange(len(first)))
-        return pa.table({"src": ids.take(pa.array(moved)), "dst": ids.take(pa.array(first[moved]))})
-
-    at = (_paired(members, "set_id").groupBy("doc_id", "set_id")
+        tiles = np.array_split(np.arange(len(sets)), -(-len(sets) // BLOCK))
+        src, dst = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for i, a in enumerate(tiles):
+            for b in tiles[min(i + 1, len(tiles) - 1):]:
+                own = np.union1d(a, b)
+                if len(own) < 2:
+                    continue
+                needed = how.needed(sizes[own][:, None], sizes[own][None, :])
+                first = _first_reached(_overlaps([sets[k] for k in own]) >= needed)
+                moved = np.flatnonzero(first != np.arange(len(first)))
+                src.append(own[moved])
+                dst.append(own[first[moved]])
+        return pa.table({"src": ids.take(pa.array(np.concatenate(src))), "dst": ids.take(pa.array(np.concatenate(dst)))})
+
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / (8 * BLOCK)), F.ceil(F.sum("size") / SHIPPED))
+    at = (_paired(members, "set_id", blocks).groupBy("doc_id", "set_id")
           .agg(F.collect_list(F.struct("hub", "pair")).alias("at")))
     at = stored(at, "sets-to-compare")
     if at.count() <= FEW:
@@ -322,7 +330,8 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFram
     """
     rows = stored(shingle_sets(docs, how, common_shingles(docs, how.words)), "shingle-sets")
     full = rows.filter("size > 0")
-    sets = full.groupBy("set_id").agg(F.min("group_id").alias("group_id"), F.min("doc_id").alias("doc_id"))
+    sets = full.groupBy("set_id").agg(F.min("group_id").alias("group_id"), F.min("doc_id").alias("doc_id"),
+                                      F.first("size").alias("size"))
     groups = stored(full.groupBy("group_id").agg(
         F.first("size").alias("size"), F.first("prefix").alias("prefix"),
         (F.min("set_id") != F.max("set_id")).alias("several")), "shingle-groups")
@@ -330,7 +339,7 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFram
     filtered = _uncovered(stored(possible_members(near, groups, how), "possible-members"))
     same_prefix = groups.filter("several").select(F.col("group_id").alias("hub"), "group_id")
     members = stored(filtered.unionByName(same_prefix).distinct().join(sets, "group_id")
-                     .select("hub", "doc_id", "set_id"), "similar-sets")
+                     .select("hub", "doc_id", "set_id", "size"), "similar-sets")
     classes = connected_components(links(docs, members, how)).withColumnRenamed("node", "set_id")
     named = sets.join(classes, "set_id").groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "set_id")).alias("least"))
