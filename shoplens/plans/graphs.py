@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from shoplens.functions.json import evaluate_once, is_object, parse_record
 from shoplens.operators.graphs import connected_components, pagerank
-from shoplens.session import checkpoint_root
 from shoplens.sources.tables import read_table, read_topic
 
 _IDS = T.StructType([T.StructField("mid", T.StringType()), T.StructField("uid", T.StringType())])
@@ -17,11 +16,16 @@ _PAGES = T.StructType([T.StructField("type", T.StringType()), T.StructField("pgi
                        T.StructField("npgid", T.IntegerType())])
 
 
-def device_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (src, dst) = ('m:' + mid, 'u:' + uid) of all logs; NULL where a log names only one."""
+def _log_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed ids ``r`` (mid, uid) of every log that is a JSON object."""
     df = evaluate_once(read_table(spark, data_dir, "log_messages").select("value"),
                        r=parse_record(F.col("value"), _IDS))
-    return (df.filter(is_object(F.col("r")))
+    return df.filter(is_object(F.col("r")))
+
+
+def device_user_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(src, dst) = ('m:' + mid, 'u:' + uid) for every log naming both, each pair once."""
+    return (_log_ids(spark, data_dir).filter(F.col("r.mid").isNotNull() & F.col("r.uid").isNotNull())
             .select(F.concat(F.lit("m:"), "r.mid").alias("src"), F.concat(F.lit("u:"), "r.uid").alias("dst"))
             .distinct())
 
@@ -31,14 +35,11 @@ def device_user_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A device or user that never appears with a partner is a group of its own.
     """
-    checkpoint_root(spark)
-    pairs = device_user_pairs(spark, data_dir).checkpoint()
-    nodes = pairs.select(F.explode(F.array("src", "dst")).alias("node")).filter("node IS NOT NULL").distinct()
-    # Computed anew, the columns carry no "is not null" constraint, which checkpoints of the joins below cannot map.
-    linked = pairs.filter("src IS NOT NULL AND dst IS NOT NULL").select(
-        *(F.coalesce(c, F.lit("")).alias(c) for c in ("src", "dst")))
-    groups = connected_components(linked)
-    return nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    groups = connected_components(device_user_edges(spark, data_dir))
+    ids = F.array(F.concat(F.lit("m:"), "r.mid"), F.concat(F.lit("u:"), "r.uid"))
+    nodes = (_log_ids(spark, data_dir).select(F.explode(ids).alias("id")).filter("id IS NOT NULL").distinct())
+    return nodes.join(groups, F.col("id") == F.col("node"), "left").select(
+        F.col("id").alias("node"), F.coalesce("component", "id").alias("component"))
 
 
 def page_transition_weights(spark: SparkSession, data_dir: str) -> DataFrame:
