@@ -10,7 +10,9 @@ The join is a grouped prefix join:
    neighbourhood is named after its smallest group, so groups that share many
    shingles meet once and not once per shingle.
 3. Group pairs whose prefixes alone rule out enough overlap are filtered out.
-4. The rest expands into its sets, whose overlap is counted exactly.
+4. The rest expands into its sets, whose overlap is counted exactly: first in
+   one neighbourhood for each set, then in those that still hold sets which
+   have neither met nor been linked.
 
 No step emits the pairs of a neighbourhood: large ones are cut into blocks,
 each pair of blocks is compared inside one task, and a task returns one link
@@ -27,6 +29,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -287,6 +290,7 @@ def links(docs: DataFrame, members: DataFrame, how: Similarity) -> DataFrame:
                 ["set_id", "at", "shingles"]).filter(pa.array(same))
 
     def judge(table: pa.Table) -> pa.Table:
+        table = table.take(pc.sort_indices(table.column("set_id")))  # links lead to the smallest set
         ids, sets = table.column("set_id").combine_chunks(), _lists(table.column("shingles"))
         sizes = np.array([len(s) for s in sets])
         tiles = np.array_split(np.arange(len(sets)), -(-len(sets) // BLOCK))
@@ -317,6 +321,35 @@ def links(docs: DataFrame, members: DataFrame, how: Similarity) -> DataFrame:
                     judge, "src binary, dst binary").distinct()
 
 
+def _unsettled(members: DataFrame, met: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of the hubs that hold sets which have neither met nor been linked to the same set.
+
+    ``met`` has (set_id, first), the hub that each set was compared in, and
+    ``found`` the links from there.
+    """
+    label = found.groupBy(F.col("src").alias("set_id")).agg(F.min("dst").alias("label"))
+    known = members.join(met, "set_id").join(label, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    open_hubs = (known.groupBy("hub")
+                 .agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("first", "label") for f in (F.min, F.max)))
+                 .filter("min_first != max_first AND min_label != max_label").select("hub"))
+    return members.join(open_hubs, "hub", "left_semi")
+
+
+def similar_links(docs: DataFrame, members: DataFrame, how: Similarity) -> DataFrame:
+    """Links over all hubs of ``members``.
+
+    A near copy is in many hubs, mostly with the same partners, and its
+    shingles are sent to each hub that compares it. So every set is compared
+    in its first hub only, and again where that left something open.
+    """
+    met = members.groupBy("set_id").agg(F.min("hub").alias("first"))
+    once = members.join(met.withColumnRenamed("first", "hub"), ["set_id", "hub"], "left_semi")
+    shared = once.groupBy("hub").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    found = stored(links(docs, once.join(shared, "hub", "left_semi"), how), "first-links")
+    rest = stored(_unsettled(members, met, found), "unsettled-sets")
+    return found.unionByName(links(docs, rest, how))
+
+
 def near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
     """(doc_id, set_id, size, component_id, keeper): the class of near copies of every row of ``docs``.
 
@@ -340,7 +373,7 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFram
     same_prefix = groups.filter("several").select(F.col("group_id").alias("hub"), "group_id")
     members = stored(filtered.unionByName(same_prefix).distinct().join(sets, "group_id")
                      .select("hub", "doc_id", "set_id", "size"), "similar-sets")
-    classes = connected_components(links(docs, members, how)).withColumnRenamed("node", "set_id")
+    classes = connected_components(similar_links(docs, members, how)).withColumnRenamed("node", "set_id")
     named = sets.join(classes, "set_id").groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "set_id")).alias("least"))
     joined = classes.join(named, "component").select("set_id", F.col("least.doc_id").alias("linked_id"),
