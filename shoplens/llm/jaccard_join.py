@@ -10,9 +10,9 @@ The join is a grouped prefix join:
    neighbourhood is named after its smallest group, so groups that share many
    shingles meet once and not once per shingle.
 3. Group pairs whose prefixes alone rule out enough overlap are filtered out.
-4. The rest expands into its sets, whose overlap is counted exactly: first in
-   one neighbourhood for each set, then in those that still hold sets which
-   have neither met nor been linked.
+4. The rest expands into its sets. A short parity bitmap of each set gives a
+   lower bound of how much two sets differ, which drops those without a possible
+   partner; the overlap of the others is counted exactly.
 
 No step emits the pairs of a neighbourhood: large ones are cut into blocks,
 each pair of blocks is compared inside one task, and a task returns one link
@@ -29,7 +29,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -117,28 +116,40 @@ def _set_id(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
+def _parities(shingles: np.ndarray) -> bytes:
+    """A bitmap of at least two bits a shingle: whether an odd number of shingles fall on each bit.
+
+    Two bitmaps differ in no more bits than their sets differ in shingles.
+    """
+    bits = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    hits = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((hits & 1).astype(np.uint8)).tobytes()
+
+
 def shingle_sets(docs: DataFrame, how: Similarity, common: np.ndarray) -> DataFrame:
-    """(doc_id, set_id, size, group_id, prefix): one row per document; ``set_id`` is NULL for empty sets."""
+    """(doc_id, set_id, size, group_id, prefix, parities): a row per document; ``set_id`` is NULL for empty sets."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys_of = _order(common)
         for batch in batches:
-            ids, sizes, groups, prefixes = [], [], [], []
+            ids, sizes, groups, prefixes, parities = [], [], [], [], []
             for text in texts_of(batch):
                 shingles = np.unique(shingle_hashes(word_hashes(text), how.words))
                 sizes.append(n := len(shingles))
                 keys = np.sort(keys_of(shingles))[:how.prefix(n)] if n else shingles
                 ids.append(_set_id(shingles) if n else None)
                 prefixes.append(_as_long(keys))
+                parities.append(_parities(shingles) if n else None)
                 digest = hashlib.blake2b(keys.tobytes() + n.to_bytes(8, "little"), digest_size=8).digest()
                 groups.append(int.from_bytes(digest, "little", signed=True))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(sizes, pa.int64()),
-                 pa.array(groups, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "set_id", "size", "group_id", "prefix"])
+                 pa.array(groups, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
+                 pa.array(parities, pa.binary())],
+                ["doc_id", "set_id", "size", "group_id", "prefix", "parities"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        sets, "doc_id long, set_id binary, size long, group_id long, prefix array<long>")
+        sets, "doc_id long, set_id binary, size long, group_id long, prefix array<long>, parities binary")
 
 
 def neighbourhoods(groups: DataFrame, how: Similarity) -> DataFrame:
@@ -261,6 +272,46 @@ def possible_members(members: DataFrame, groups: DataFrame, how: Similarity) ->
                     "hub long, group_id long").distinct()
 
 
+def _differing_bits(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """In how many bits each row of one packed matrix differs from each row of another."""
+    ones = lambda packed: np.bitwise_count(packed).sum(axis=1, dtype=np.int64)
+    both, width = np.zeros((len(own), len(others)), dtype=np.float32), 256
+    for start in range(0, own.shape[1], width):
+        a, b = (np.unpackbits(x[:, start:start + width], axis=1).astype(np.float32) for x in (own, others))
+        both += a @ b.T
+    return ones(own)[:, None] + ones(others)[None, :] - 2 * both.astype(np.int64)
+
+
+def possible_sets(members: DataFrame, how: Similarity) -> DataFrame:
+    """Drop sets whose parities differ too much from those of every other set of the hub.
+
+    ``members`` has (hub, doc_id, set_id, size, parities); the result leaves ``parities`` out.
+    """
+
+    def judge(table: pa.Table) -> pa.Table:
+        kept = table.select(["hub", "doc_id", "set_id", "size"])
+        sizes = table.column("size").to_numpy()
+        maps = [np.frombuffer(x, dtype=np.uint8) for x in table.column("parities").to_pylist()]
+        lengths = np.array([len(x) for x in maps])
+        possible = np.zeros(len(sizes), dtype=bool)
+        for length in np.unique(lengths) if len(sizes) > 1 else ():
+            # A longer bitmap folds into that of a shorter length.
+            own = np.flatnonzero(lengths == length)
+            others = np.flatnonzero((lengths >= length) & (100 * sizes[own].max() >= how.percent * sizes))
+            folded = np.stack([np.bitwise_xor.reduce(maps[i].reshape(-1, length), axis=0) for i in others])
+            mine = folded[np.searchsorted(others, own)]
+            a, b = sizes[own][:, None], sizes[others][None, :]
+            near = a + b - _differing_bits(mine, folded) >= 2 * how.needed(a, b)
+            near &= own[:, None] != others[None, :]
+            possible[own] |= near.any(axis=1)
+            possible[others] |= near.any(axis=0)
+        return kept.filter(pa.array(possible))
+
+    rows = _paired(members, "set_id", F.ceil(F.count(F.lit(1)) / BLOCK))
+    return _compare(rows.select("hub", "pair", "doc_id", "set_id", "size", "parities"), judge,
+                    "hub long, doc_id long, set_id binary, size long").distinct()
+
+
 def _first_reached(linked: np.ndarray) -> np.ndarray:
     """For each row of a link matrix, the smallest row that it reaches."""
     label = np.arange(len(linked))
@@ -290,7 +341,6 @@ def links(docs: DataFrame, members: DataFrame, how: Similarity) -> DataFrame:
                 ["set_id", "at", "shingles"]).filter(pa.array(same))
 
     def judge(table: pa.Table) -> pa.Table:
-        table = table.take(pc.sort_indices(table.column("set_id")))  # links lead to the smallest set
         ids, sets = table.column("set_id").combine_chunks(), _lists(table.column("shingles"))
         sizes = np.array([len(s) for s in sets])
         tiles = np.array_split(np.arange(len(sets)), -(-len(sets) // BLOCK))
@@ -321,35 +371,6 @@ def links(docs: DataFrame, members: DataFrame, how: Similarity) -> DataFrame:
                     judge, "src binary, dst binary").distinct()
 
 
-def _unsettled(members: DataFrame, met: DataFrame, found: DataFrame) -> DataFrame:
-    """Members of the hubs that hold sets which have neither met nor been linked to the same set.
-
-    ``met`` has (set_id, first), the hub that each set was compared in, and
-    ``found`` the links from there.
-    """
-    label = found.groupBy(F.col("src").alias("set_id")).agg(F.min("dst").alias("label"))
-    known = members.join(met, "set_id").join(label, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-    open_hubs = (known.groupBy("hub")
-                 .agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("first", "label") for f in (F.min, F.max)))
-                 .filter("min_first != max_first AND min_label != max_label").select("hub"))
-    return members.join(open_hubs, "hub", "left_semi")
-
-
-def similar_links(docs: DataFrame, members: DataFrame, how: Similarity) -> DataFrame:
-    """Links over all hubs of ``members``.
-
-    A near copy is in many hubs, mostly with the same partners, and its
-    shingles are sent to each hub that compares it. So every set is compared
-    in its first hub only, and again where that left something open.
-    """
-    met = members.groupBy("set_id").agg(F.min("hub").alias("first"))
-    once = members.join(met.withColumnRenamed("first", "hub"), ["set_id", "hub"], "left_semi")
-    shared = once.groupBy("hub").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    found = stored(links(docs, once.join(shared, "hub", "left_semi"), how), "first-links")
-    rest = stored(_unsettled(members, met, found), "unsettled-sets")
-    return found.unionByName(links(docs, rest, how))
-
-
 def near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
     """(doc_id, set_id, size, component_id, keeper): the class of near copies of every row of ``docs``.
 
@@ -364,22 +385,22 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFram
     rows = stored(shingle_sets(docs, how, common_shingles(docs, how.words)), "shingle-sets")
     full = rows.filter("size > 0")
     sets = full.groupBy("set_id").agg(F.min("group_id").alias("group_id"), F.min("doc_id").alias("doc_id"),
-                                      F.first("size").alias("size"))
+                                      F.first("size").alias("size"), F.first("parities").alias("parities"))
     groups = stored(full.groupBy("group_id").agg(
         F.first("size").alias("size"), F.first("prefix").alias("prefix"),
         (F.min("set_id") != F.max("set_id")).alias("several")), "shingle-groups")
     near = _uncovered(stored(neighbourhoods(groups, how), "neighbourhoods"))
     filtered = _uncovered(stored(possible_members(near, groups, how), "possible-members"))
     same_prefix = groups.filter("several").select(F.col("group_id").alias("hub"), "group_id")
-    members = stored(filtered.unionByName(same_prefix).distinct().join(sets, "group_id")
-                     .select("hub", "doc_id", "set_id", "size"), "similar-sets")
-    classes = connected_components(similar_links(docs, members, how)).withColumnRenamed("node", "set_id")
+    expanded = filtered.unionByName(same_prefix).distinct().join(sets, "group_id")
+    members = stored(possible_sets(expanded.select("hub", "doc_id", "set_id", "size", "parities"), how), "similar-sets")
+    classes = connected_components(links(docs, members, how)).withColumnRenamed("node", "set_id")
     named = sets.join(classes, "set_id").groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "set_id")).alias("least"))
     joined = classes.join(named, "component").select("set_id", F.col("least.doc_id").alias("linked_id"),
                                                      F.col("least.set_id").alias("linked_set"))
     own = sets.select("set_id", F.col("doc_id").alias("own_id"))
-    return (rows.drop("prefix", "group_id").join(own.join(joined, "set_id", "left"), "set_id", "left")
+    return (rows.drop("prefix", "group_id", "parities").join(own.join(joined, "set_id", "left"), "set_id", "left")
             .select("doc_id", "set_id", "size",
                     F.when(F.col("size") == 0, F.col("doc_id"))
                     .otherwise(F.coalesce("linked_id", "own_id")).alias("component_id"),
