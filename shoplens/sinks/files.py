@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch"
 
+# Hidden folder that names the batches which a compaction has merged: ``_merged/<batch>/<partition>``.
+MERGED = "_merged"
+
 
 def batch_key(checkpoint: str, epoch_id: int) -> str:
     """Stable key of one micro-batch: a hash of the checkpoint path plus the epoch.
@@ -20,7 +24,14 @@ def batch_key(checkpoint: str, epoch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, path: str, partition_cols: list[str], key: str, fmt: str = "parquet") -> None:
-    """Write ``df`` under ``partition_cols`` + batch, replacing only this batch's partitions."""
+    """Write ``df`` under ``partition_cols`` + batch, replacing only this batch's partitions.
+
+    Partitions in which a compaction has merged this batch hold its rows
+    already, so a replay leaves them out.
+    """
+    merged = merged_values(df.sparkSession, path, key)
+    if merged:
+        df = df.filter(~F.coalesce(F.col(partition_cols[0]).cast("string").isin(merged), F.lit(False)))
     (df.withColumn(BATCH_COL, F.lit(key))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols, BATCH_COL).format(fmt).save(path))
@@ -43,10 +54,35 @@ def read_written(spark, path: str, schema, fmt: str = "parquet") -> DataFrame:
 
 def write_batches(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
     """Like ``write_batch`` for rows that already carry their ``batch`` column."""
+    spark = df.sparkSession
+    merged = [(unquote(name), value) for name in list_dirs(spark, f"{path}/{MERGED}")
+              for value in merged_values(spark, path, unquote(name))]
+    if merged:
+        known = spark.createDataFrame(merged, "merged_batch string, merged_value string")
+        df = df.join(known, (F.col(BATCH_COL) == F.col("merged_batch"))
+                     & (F.col(partition_cols[0]).cast("string") == F.col("merged_value")), "left_anti")
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols, BATCH_COL).format(fmt).save(path))
 
 
+def mark_merged(spark, path: str, folder: str, batch_folder: str) -> None:
+    """Note that the rows of a batch folder live on in a compacted one."""
+    jvm = spark.sparkContext._jvm
+    batch = quote(folder_value(batch_folder), safe="")
+    mark = jvm.org.apache.hadoop.fs.Path(f"{path}/{MERGED}/{batch}/{quote(folder_value(folder), safe='')}")
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(mark)
+
+
+def merged_values(spark, path: str, key: str) -> list[str]:
+    """The partition values in which the batch ``key`` has been merged."""
+    return [unquote(name) for name in list_dirs(spark, f"{path}/{MERGED}/{quote(key, safe='')}")]
+
+
+def folder_value(folder: str) -> str:
+    """The value in a partition folder's name, where Spark writes some characters as ``%`` codes."""
+    return unquote(folder.split("=", 1)[1])
+
+
 def rename(spark, src: str, dst: str) -> None:
     """Move a folder with the Hadoop file system (one metadata operation on HDFS)."""
     jvm = spark.sparkContext._jvm

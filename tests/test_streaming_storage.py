@@ -15,6 +15,7 @@ from shoplens.operators.logs import parse_startups
 from shoplens.schemas import TABLES
 from shoplens.sinks import facts as fx
 from shoplens.sinks.compaction import compact_days
+from shoplens.sinks.files import write_batches
 from shoplens.sinks.topics import publish, read_topics
 from shoplens.streaming.dedup import dedup_daily_users
 from shoplens.streaming.ingest import IngestPaths, startup_batch
@@ -134,6 +135,36 @@ def test_compaction_keeps_rows_and_is_repeatable(spark, sf_small):
     assert all(not b.startswith("batch=compacted") for d in open_days for b in os.listdir(f"{path}/{d}"))
 
 
+def test_compaction_neither_loses_nor_doubles_rows(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/facts"
+    # Made up for the test: ten orders of two days, one of them written with slashes.
+    orders = spark.createDataFrame([(str(i), "2026/03/15" if i % 2 else "2026-03-15") for i in range(10)],
+                                   "id string, createDate string")
+    for name in fx.ORDER_FACT.fieldNames():
+        if name not in orders.columns:
+            orders = orders.withColumn(name, F.lit(None).cast(fx.ORDER_FACT[name].dataType))
+
+    def ids_by_day():
+        return sorted((r.createDate, r.id) for r in fx.read_order_facts(spark, path).collect())
+
+    fx.append_order_facts(orders.filter("id < 5"), path, "b0")
+    fx.append_order_facts(orders.filter("id >= 5"), path, "b1")
+    before = ids_by_day()
+    assert len(before) == 10
+    compact = lambda: compact_days(spark, path, fx.ORDER_FACT_STORED, "createDate", "2026~")
+    assert compact() == ["2026-03-15", "2026/03/15"]
+    assert ids_by_day() == before
+    fx.append_order_facts(orders.filter("id < 5"), path, "b0")
+    assert ids_by_day() == before
+    write_batches(orders.filter("id >= 5").withColumn("batch", F.lit("b1")), path, ["createDate"])
+    assert ids_by_day() == before
+    assert compact() == []
+    fx.append_order_facts(orders.filter("id = 3"), path, "b2")
+    assert len(ids_by_day()) == 11
+    assert compact() == ["2026/03/15"]
+    assert len(ids_by_day()) == 11
+
+
 def test_day_scan_prunes_partitions(spark, sf_small):
     from shoplens.plans.inputs import startups
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/facts"
