@@ -46,13 +46,20 @@ def _signs(shingles: np.ndarray) -> np.ndarray:
     return bits.astype(np.float32) * 2 - 1
 
 
+def _words(text: bytes | None) -> np.ndarray:
+    """Word hashes that ignore the case of all letters, so that a passage in capitals keeps its accented words."""
+    if text and not text.isascii():
+        text = text.decode("utf-8", "surrogateescape").casefold().encode("utf-8", "surrogateescape")
+    return word_hashes(text)
+
+
 class BenchmarkIndex:
     """Benchmark items, their fingerprints and the multi-index over the fingerprints' blocks."""
 
     def __init__(self, ids: list[int], texts: list[str]):
         known = []
         for i, text in zip(ids, texts):
-            words = word_hashes(text.encode())
+            words = _words(text.encode())
             if len(words) >= WORDS:
                 known.append((i, len(words), shingle_hashes(words, WORDS)))
         self.items = known
@@ -96,7 +103,7 @@ class BenchmarkIndex:
 
     def search(self, text: bytes | None) -> list[tuple[int, float, int, int]]:
         """(item id, similarity, first word, words) of the best window for every item found."""
-        words = word_hashes(text)
+        words = _words(text)
         if len(words) < WORDS or not self.items:
             return []
         shingles = shingle_hashes(words, WORDS)

@@ -74,6 +74,14 @@ def test_changed_passage_is_found_and_other_text_is_not(spark, make_documents):
     assert [(r.doc_id, r.item_id, r.first_word) for r in got] == [(0, 9, 100)]
 
 
+def test_passage_in_capitals_is_found_whatever_its_letters(spark, make_documents):
+    passage = "después él bebió café con azúcar où l'été français größer als die straße był żółty"  # made up
+    docs = make_documents([f"x y {passage.upper()} z", "other words that stand in no benchmark item"])
+    benchmark = spark.createDataFrame([(9, passage)], "item_id long, text string")
+    assert [(r.doc_id, r.similarity, r.first_word) for r in decontamination.find_leaks(docs, benchmark).collect()] == [(0, 1.0, 2)]
+    assert [r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()] == [1]
+
+
 def test_passes_meet_the_limit_and_the_entropy():
     tokens = {"big": 1000, "small": 10}
     assert mixing.passes(tokens, repeats=4) == pytest.approx({"big": 1, "small": 4})
