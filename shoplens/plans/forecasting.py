@@ -21,23 +21,25 @@ from shoplens.functions.json import evaluate_once
 from shoplens.operators.metrics import order_grid
 from shoplens.plans import inputs
 
-STRAY_DAYS = 31
+# Days that an order's date may lie after its message's arrival (time zones, clocks) and before it (late deliveries,
+# histories loaded at once); any other date is a mistake.
+AHEAD_DAYS, BEHIND_DAYS = 2, 3653
 
 
 def hourly_order_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 7) -> DataFrame:
     """Orders and amount per hour for the ``horizon_days`` days after the last order day.
 
-    Orders dated more than ``STRAY_DAYS`` away from 98 percent of all orders
-    are mistakes and left out. Days without orders in an hour count as zero for that hour's line. The
-    forecast is clipped at zero. Output: forecastDate, createHour,
+    Orders dated more than ``AHEAD_DAYS`` after or ``BEHIND_DAYS`` before their
+    own message arrived are mistakes and left out; without an arrival time an
+    order counts. Days without orders in an hour count as zero for that hour's
+    line. The forecast is clipped at zero. Output: forecastDate, createHour,
     orders_forecast, amount_forecast, history_days.
     """
     od = inputs.orders(spark, data_dir).withColumn("d", F.try_to_date("createDate", "yyyy-MM-dd"))
     od = od.filter(F.col("d").isNotNull() & F.col("createHour").rlike("^[0-9]{2}$"))
+    ahead = F.datediff("d", F.to_date("broker_time"))
+    od = od.filter(F.coalesce(ahead.between(-BEHIND_DAYS, AHEAD_DAYS), F.lit(True)))
     cells = order_grid(od, ["d", "createHour"]).withColumn("x", F.unix_date("d").cast("double"))
-    usual = od.select(F.percentile_approx(F.unix_date("d"), [0.01, 0.99], 10_000)).scalar()
-    cells = (evaluate_once(cells, usual=usual)
-             .filter(F.col("x").between(F.col("usual")[0] - STRAY_DAYS, F.col("usual")[1] + STRAY_DAYS)).drop("usual"))
     # The history span and its zero-filled sums of x and x^2 (closed forms) in one scalar subquery,
     # bound once per row so every expression below reads the same value.
     first, last = F.min("x"), F.max("x")

@@ -34,6 +34,18 @@ def test_forecast_matches_least_squares(spark, sf_small):
     assert len(got) == 7 * od.createHour.nunique()
 
 
+def test_long_uneven_history_counts_whole_and_impossible_dates_do_not(spark, monkeypatch):
+    # Made-up orders: a slow start, a busy end, and two dates that cannot belong to their messages.
+    first, day = dt.datetime(2020, 1, 1, 10), dt.timedelta(days=1)
+    dates = [(first + k * day, first + k * day) for k in [0, 100, *[900] * 500, 1000]]
+    dates += [(dt.datetime(1970, 1, 1), first), (dt.datetime(2062, 1, 1), first), (first + 5 * day, None)]
+    rows = [(created.date().isoformat(), "10", 1, arrived) for created, arrived in dates]
+    made = spark.createDataFrame(rows, "createDate string, createHour string, totalAmount int, broker_time timestamp")
+    monkeypatch.setattr(inputs, "orders", lambda *_: made)
+    got = forecasting.hourly_order_forecast(spark, "", horizon_days=1).collect()
+    assert [(r.forecastDate, r.history_days) for r in got] == [((first + 1001 * day).date().isoformat(), 1001)]
+
+
 def test_anomaly_flags_match_leave_one_out(spark, sf_small):
     st = inputs.startups(spark, sf_small).select("logDate", "logHour", "area", "ch").toPandas()
     cells = st.groupby(["logDate", "logHour", "area", "ch"], dropna=False).size().rename("n").reset_index()
