@@ -82,6 +82,13 @@ def test_passage_in_capitals_is_found_whatever_its_letters(spark, make_documents
     assert [r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()] == [1]
 
 
+def test_rare_pairs_count_in_a_large_corpus(make_documents):
+    docs = make_documents(["filler " * 1_500_000, *["amber falcon"] * 4])  # made up
+    got = language_model.score(docs, F.col("doc_id") == 4).filter("held_out").first()
+    # "amber" was seen 3 times at the start of a text, and "falcon" only after it.
+    assert got.n_known == 3 and got.score > got.base_score + 10
+
+
 def test_passes_meet_the_limit_and_the_entropy():
     tokens = {"big": 1000, "small": 10}
     assert mixing.passes(tokens, repeats=4) == pytest.approx({"big": 1, "small": 4})
