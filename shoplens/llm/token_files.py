@@ -55,7 +55,8 @@ class Encoder:
     With ``by_word``, each distinct word is encoded once and remembered. That
     gives the same ids only for vocabularies that drop white space. Where the
     vocabulary also ignores the case of A-Z, or parts a word from the comma or
-    full stop after it, words that differ in these only are encoded once.
+    full stop after it, words that differ in these only are encoded once. Added
+    tokens are matched with their case, so words that spell one keep theirs.
     """
 
     def __init__(self, vocabulary: str, end_id: int, by_word: bool):
@@ -69,6 +70,7 @@ class Encoder:
         upper, lower, marked, comma, stop = self._ids([b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz",
                                                        b"word,", b",", b"."])
         self.ignores_case = upper == lower
+        self.added = [x.content.encode().lower() for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.marks = {b",": comma, b".": stop} if marked == self._ids([b"word"])[0] + comma else {}
 
     def _ids(self, texts: list[bytes]) -> list[bytes]:
@@ -76,9 +78,13 @@ class Encoder:
         code = "H" if self.width == 2 else "I"
         return [array(code, x.ids).tobytes() for x in found]
 
+    def _stem(self, word: bytes) -> bytes:
+        lower = word.lower()
+        return word if any(x in lower for x in self.added) else lower
+
     def _learn(self, words: list[bytes]) -> None:
         """Remember the ids of new words."""
-        stems, ends = [w.lower() for w in words] if self.ignores_case else words, [b""] * len(words)
+        stems, ends = [self._stem(w) for w in words] if self.ignores_case else words, [b""] * len(words)
         for i, word in enumerate(stems):
             # Letters of ASCII only: with other characters before it, a mark may belong to a longer run of marks.
             if word[-1:] in self.marks and word[-2:-1].isalpha():

@@ -15,7 +15,7 @@ from shoplens.session import work_dir
 
 # Made-up texts: case, marks, runs of marks, other scripts, special tokens as text, control characters.
 TEXTS = [None, "", "  \n", "Hello, World. hello", "a.b,c., ,. x.. É, é. É", "it's IT'S we'll 3.5, 10,000.", "漢字, かな. a漢, “x”.,",
-         "<|endoftext|> a<|endoftext|>, b", "é, İ. K, K, ΑΣ, ΑΣ.", "x\x00y, \x1c. z\xa0w,", "long " * 5000]
+         "<|endoftext|> a<|endoftext|>, b", "<|ENDOFTEXT|> A<|EndOfText|>B, <|STARTOFTEXT|>.", "é, İ. K, K, ΑΣ, ΑΣ.", "x\x00y, \x1c. z\xa0w,", "long " * 5000]
 
 
 @pytest.fixture(scope="module")
