@@ -3,7 +3,8 @@
 One parse per message: the text is read as the only element of an array, so
 anything but exactly one JSON object (malformed or truncated text, single
 quotes, text after the object, a second object, an array, a scalar) gives NULL
-in the same pass that extracts the fields.
+in the same pass that extracts the fields. Only a text that holds a ``]``, which
+may close that array early, is parsed a second time with an element after it.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 def parse_record(text: Column, schema: T.DataType) -> Column:
     """Parse text that is one JSON object; NULL for any other text."""
     items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), _OPTIONS)
-    return F.get(F.get(F.filter(F.array(items), lambda x: F.size(x) == 1), 0), 0)
+    followed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<_: string>>", _OPTIONS)
+    return F.when(~F.contains(text, F.lit("]")) | (F.size(followed) == 2),
+                  F.get(F.get(F.filter(F.array(items), lambda x: F.size(x) == 1), 0), 0))
 
 
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -56,6 +59,8 @@ INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 NUMBER_KINDS = [*INTEGER_KINDS, "DECIMAL"]
 # The farthest epoch milliseconds that a timestamp can hold (microseconds in 64 bits).
 MAX_EPOCH_MS = 9223372036854775
+# An amount that a message gives as a JSON number without an exponent.
+PLAIN_AMOUNT = r'"totalAmount"\s*:\s*-?[0-9]+(\.[0-9]+)?\s*[,}]'
 
 
 def is_json_null(value: Column) -> Column:
@@ -90,18 +95,34 @@ def epoch_millis(ts: Column) -> Column:
 
 
 def decimal_amount(value: Column) -> Column:
-    """The exact amount in a VARIANT: a decimal number, as a string or JSON number; NULL otherwise."""
+    """The exact amount in a VARIANT: a decimal number, as a string or JSON number.
+
+    NULL for anything else, and for numbers with more digits than the type holds.
+    """
     text = F.when(variant_kind(value) == "STRING", variant_text(value))
     number = F.when(variant_kind(value).isin(*NUMBER_KINDS),
                     F.try_variant_get(value, "$", AMOUNT_TYPE.simpleString()))
     return F.coalesce(number, F.when(text.rlike(DECIMAL_TEXT), text.try_cast(AMOUNT_TYPE)))
 
 
-def amount_reject_reason(value: Column) -> Column:
-    """Why a VARIANT that holds something holds no usable amount; NULL for none, '' and amounts."""
+def is_decimal(value: Column, message: Column) -> Column:
+    """True for a VARIANT with a decimal number of any length, as a string or JSON number.
+
+    JSON numbers with an exponent are none. They are read as a DOUBLE, as are
+    those whose digits fit no decimal, so the message tells the two apart.
+    """
     kind, text = variant_kind(value), variant_text(value)
-    nothing = is_json_null(value) | ((kind == "STRING") & (text == ""))
-    decimal = kind.isin(*NUMBER_KINDS) | ((kind == "STRING") & text.rlike(DECIMAL_TEXT))
+    return (kind.isin(*NUMBER_KINDS) | ((kind == "STRING") & text.rlike(DECIMAL_TEXT))
+            | ((kind == "DOUBLE") & message.rlike(PLAIN_AMOUNT)))
+
+
+def large_amount(value: Column, message: Column) -> Column:
+    """An amount with more digits than the exact type holds, as the nearest DOUBLE; NULL for all others."""
+    return F.when(is_decimal(value, message) & decimal_amount(value).isNull(), variant_text(value).try_cast("double"))
+
+
+def amount_reject_reason(value: Column, message: Column) -> Column:
+    """Why a VARIANT that holds something holds no usable amount; NULL for none, '' and amounts."""
+    nothing = is_json_null(value) | ((variant_kind(value) == "STRING") & (variant_text(value) == ""))
     return (F.when(nothing, F.lit(None).cast("string"))
-            .when(~decimal, F.lit("totalAmount is not a decimal number"))
-            .when(decimal_amount(value).isNull(), F.lit("totalAmount has too many digits")))
+            .when(~is_decimal(value, message), F.lit("totalAmount is not a decimal number")))

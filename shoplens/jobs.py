@@ -29,6 +29,7 @@ from shoplens.sinks import facts as fx
 from shoplens.sinks.compaction import compact_days
 from shoplens.sinks.files import path_exists
 from shoplens.sources.streams import topic_stream
+from shoplens.sources.tables import FILES_PER_TRIGGER
 from shoplens.operators.logs import parse_startups
 from shoplens.streaming.aggregates import (daily_user_partials, fold_closed_days, order_hour_partials,
                                            startup_hour_partials)
@@ -46,15 +47,12 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 def _topic(spark: SparkSession, args, topic: str, table: str):
     if args.kafka:
         return topic_stream(spark, topic=topic, kafka_servers=args.kafka, max_per_trigger=args.max_per_trigger)
-    return (spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", "true")
-            .parquet(args.source).filter(f"topic = '{topic}'"))
+    return _files(spark, args, table).filter(f"topic = '{topic}'")
 
 
 def _files(spark: SparkSession, args, table: str):
-    reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", "true")
-    if args.max_files:
-        reader = reader.option("maxFilesPerTrigger", str(args.max_files))
-    return reader.parquet(args.source)
+    return (spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", args.max_files).parquet(args.source))
 
 
 def run(argv: list[str] | None = None, spark: SparkSession | None = None):
@@ -65,7 +63,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None):
     parser.add_argument("--kafka", help="Kafka bootstrap servers; topics are read from --source without it")
     parser.add_argument("--source", help="input folder of Parquet files (topics, posts or change log)")
     parser.add_argument("--max-per-trigger", type=int, default=None, help="Kafka offsets per micro-batch")
-    parser.add_argument("--max-files", type=int, default=None, help="files per micro-batch for file sources")
+    parser.add_argument("--max-files", type=int, default=FILES_PER_TRIGGER, help="files per micro-batch for file sources")
     parser.add_argument("--cutoff", help="compact or fold days strictly before this yyyy-MM-dd")
     parser.add_argument("--available-now", action="store_true", help="drain the input and stop")
     args = parser.parse_args(argv)
@@ -112,7 +110,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None):
                               daily_user_partials(f"{root}/counts/daily_users"), available_now=args.available_now)
     elif args.job == "compact":
         for table, schema, day_col in (("startup_fact", fx.STARTUP_FACT_STORED, "logDate"),
-                                       ("order_fact", fx.ORDER_FACT_STORED, "createDate")):
+                                       ("order_fact", fx.ORDER_FACT_STORED, fx.ORDER_DAY)):
             if path_exists(spark, f"{root}/{table}"):
                 compact_days(spark, f"{root}/{table}", schema, day_col, args.cutoff)
         return None

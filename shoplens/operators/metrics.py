@@ -27,9 +27,24 @@ def on_day(df: DataFrame, day_col: str, day: str | None) -> DataFrame:
     return df if day is None else df.filter(F.col(day_col) == F.lit(day))
 
 
-def exact_sum(amount: Column) -> Column:
-    """Exact decimal sum returned as DOUBLE; 0.0 when there is nothing to add."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast("double")
+def order_amount(orders: DataFrame) -> Column:
+    """The sum of the orders' amounts as DOUBLE: exact, but for amounts or sums beyond an exact decimal."""
+    amount = F.col("totalAmount")
+    exact = F.coalesce(F.try_sum(amount).cast("double"), F.sum(amount.cast("double")), F.lit(0.0))
+    return exact + F.coalesce(F.sum("largeAmount"), F.lit(0.0)) if "largeAmount" in orders.columns else exact
+
+
+def amount_parts() -> list[Column]:
+    """Both parts of the amount added up; a sum beyond the exact type goes to the DOUBLE part."""
+    exact = F.try_sum("totalAmount")
+    beyond = F.when(exact.isNull(), F.sum(F.col("totalAmount").cast("double")))
+    return [exact.alias("totalAmount"),
+            (F.coalesce(F.sum("largeAmount"), F.lit(0.0)) + F.coalesce(beyond, F.lit(0.0))).alias("largeAmount")]
+
+
+def amount_value() -> Column:
+    """An order's amount as DOUBLE, however many digits it has."""
+    return F.coalesce(F.col("totalAmount").cast("double"), F.col("largeAmount")).alias("totalAmount")
 
 
 def _keys(day_col: str, day: str | None) -> list[str]:
@@ -120,21 +135,21 @@ def orders_by_hour(orders: DataFrame, day: str | None, size: int | None = None)
 
 def amount_total(orders: DataFrame, day: str | None) -> DataFrame:
     keys = _keys("createDate", day)
-    return on_day(orders, "createDate", day).groupBy(*keys).agg(exact_sum(F.col("totalAmount")).alias("amount"))
+    return on_day(orders, "createDate", day).groupBy(*keys).agg(order_amount(orders).alias("amount"))
 
 
 def amount_by_hour(orders: DataFrame, day: str | None, size: int | None = None) -> DataFrame:
     """Exact amount per hour; with ``size`` the hours are chosen by order count, as the cap did."""
     keys = _keys("createDate", day)
     hourly = on_day(orders, "createDate", day).groupBy(*keys, "createHour").agg(
-        F.count(F.lit(1)).alias("orders"), exact_sum(F.col("totalAmount")).alias("amount"))
+        F.count(F.lit(1)).alias("orders"), order_amount(orders).alias("amount"))
     return cap_hours(hourly, "createHour", "orders", size, "createDate").select(*keys, "createHour", "amount")
 
 
 def order_grid(orders: DataFrame, keys: list[str]) -> DataFrame:
     """Order count and exact amount per group of ``keys``."""
     return orders.groupBy(*keys).agg(F.count(F.lit(1)).alias("orders"),
-                                     exact_sum(F.col("totalAmount")).alias("amount"))
+                                     order_amount(orders).alias("amount"))
 
 
 def top_buckets(orders: DataFrame, day: str | None, size: int = 10) -> DataFrame:
@@ -188,7 +203,7 @@ def day_report_rows(startups: DataFrame, orders: DataFrame, day: str) -> DataFra
     """
     launches = launch_hours(on_day(startups, "logDate", day), [])
     hours = on_day(orders, "createDate", day).groupBy("createHour").agg(
-        F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("totalAmount"), F.lit(0)).alias("amount"))
+        F.count(F.lit(1)).alias("orders"), order_amount(orders).alias("amount"))
     return (_long_rows(launches, "logHour", {"startups": F.col("startups"), "dau": F.col("dau")})
             .unionByName(_long_rows(hours, "createHour", {"orders": F.col("orders"), "amount": F.col("amount")})))
 
@@ -204,3 +219,38 @@ def hour_maps(report_rows: DataFrame) -> DataFrame:
     return (report_rows.groupBy("metric")
             .agg(F.array_sort(F.collect_list(entries)).alias("entries"))
             .select("metric", F.map_from_entries("entries").alias("buckets")))
+
+
+# ---- dashboard answers and subtotals --------------------------------------------
+
+def dashboard_answers(startups: DataFrame, orders: DataFrame) -> DataFrame:
+    """The six dashboard answers for the launches and orders of one day, as (query, hour, value).
+
+    Totals have the hour ``all`` and exist for an empty day too; each hour with facts has its own row.
+    """
+    def answers(rows: DataFrame, hour: str, values: dict[str, Column]) -> DataFrame:
+        total = rows.agg(*[v.alias(name) for name, v in values.items()]).withColumn("hour", F.lit("all"))
+        hours = rows.groupBy(F.col(hour).alias("hour")).agg(*[v.alias(name) for name, v in values.items()])
+        each = lambda ending: F.inline(F.array(*[
+            F.struct(F.lit(name + ending).alias("query"), F.col("hour"), F.col(name).cast("double").alias("value"))
+            for name in values]))
+        return total.select(each("_total")).unionByName(hours.select(each("_by_hour")))
+
+    count = F.count(F.lit(1))
+    return answers(startups, "logHour", {"startup_count": count}).unionByName(
+        answers(orders, "createHour", {"order_count": count, "order_amount": order_amount(orders)}))
+
+
+CUBE = ["createDate", "orderStatus", "area", "paymentWay"]
+
+
+def order_subtotals(orders: DataFrame, dimensions: list[str] = CUBE) -> DataFrame:
+    """Orders and amounts for every combination of ``dimensions``; ``grouped_by`` names those of a row.
+
+    The orders are first added up per combination of all dimensions, so only
+    these sums, and not the orders, are multiplied by the number of subsets.
+    """
+    cells = orders.groupBy(*dimensions).agg(F.count(F.lit(1)).alias("orders"), *amount_parts())
+    named = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dimensions])
+    return cells.cube(*dimensions).agg(named.alias("grouped_by"), F.sum("orders").alias("orders"),
+                                       order_amount(cells).alias("amount")).select("grouped_by", *dimensions, "orders", "amount")

@@ -3,7 +3,8 @@
 Orders travel with every field as a JSON string. ``totalAmount`` may also be
 a JSON number; NULL, absent or '' means no amount (the order still counts),
 a plain decimal is its exact value and anything else is rejected. The amount
-is kept as an exact decimal so sums do not depend on row order.
+is kept as an exact decimal so sums do not depend on row order; one with more
+digits than a decimal holds goes to ``largeAmount`` as a DOUBLE.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.json import (amount_reject_reason, decimal_amount, evaluate_once, parse_record, text_reject_reason,
-                                     variant_kind, variant_text)
+from shoplens.functions.json import (amount_reject_reason, decimal_amount, evaluate_once, large_amount, parse_record,
+                                     text_reject_reason, variant_kind, variant_text)
 from shoplens.functions.timeparts import text_parts, text_time_ok
 from shoplens.schemas import ORDER_FIELDS, ORDER_RECORD
 
@@ -27,9 +28,10 @@ def _classified(messages: DataFrame) -> DataFrame:
     fields = [own.get(f, lambda x: x)(F.col(f"_r.{f}")).alias(f) for f in ORDER_FIELDS]
     reason = F.coalesce(
         text_reject_reason(F.col("value"), F.col("_r")),
-        amount_reject_reason(F.col("_r.totalAmount")),
+        amount_reject_reason(F.col("_r.totalAmount"), F.col("value")),
     )
-    return parsed.select(*keep, "value", *fields, reason.alias("reject_reason"),
+    large = large_amount(F.col("_r.totalAmount"), F.col("value")).alias("largeAmount")
+    return parsed.select(*keep, "value", *fields, large, reason.alias("reject_reason"),
                          variant_kind(F.col("_r.createTime")).alias("_time_kind"))
 
 
@@ -75,5 +77,7 @@ def orders_to_json(orders: DataFrame) -> DataFrame:
     ``to_json`` omits NULL struct fields, writes text as JSON strings and the
     decimal amount as a JSON number.
     """
-    others = [c for c in orders.columns if c not in ORDER_FIELDS]
-    return orders.select(*others, F.to_json(F.struct(*ORDER_FIELDS)).alias("json"))
+    others = [c for c in orders.columns if c not in (*ORDER_FIELDS, "largeAmount")]
+    large = F.struct(*[F.col("largeAmount").alias(f) if f == "totalAmount" else F.col(f) for f in ORDER_FIELDS])
+    text = F.when(F.col("largeAmount").isNull(), F.to_json(F.struct(*ORDER_FIELDS))).otherwise(F.to_json(large))
+    return orders.select(*others, text.alias("json"))

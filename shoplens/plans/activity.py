@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.timeparts import epoch_parts
 from shoplens.operators import activity as a
 from shoplens.operators import metrics as m
+from shoplens.operators.engagement import engagement_by_channel
 from shoplens.operators.logs import classify_startups, startup_rejects
 from shoplens.plans import inputs
 from shoplens.plans.sql_views import ORDER_ROWS_SQL, STARTUP_ROWS_SQL
@@ -120,6 +121,11 @@ def active_set_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_active_users(spark, path).select("logDate", "uid", (F.col("batch") != "stored").alias("added"))
 
 
+def channel_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour events and devices per action and download channel of the launch that each event followed."""
+    return engagement_by_channel(inputs.startups(spark, data_dir), inputs.events(spark, data_dir))
+
+
 # ---- reference SQL ------------------------------------------------------------
 
 NEW_DEVICE_RETENTION_SQL = f"""WITH {STARTUP_ROWS_SQL},
@@ -211,3 +217,16 @@ SELECT logDate, uid, false AS added FROM stored
 UNION ALL
 SELECT logDate, uid, true FROM new n
 WHERE NOT EXISTS (SELECT 1 FROM stored t WHERE t.logDate = n.logDate AND t.uid = n.uid)"""
+
+
+CHANNEL_ENGAGEMENT_SQL = f"""WITH {STARTUP_ROWS_SQL},
+event_json AS (SELECT CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS j
+               FROM log_messages WHERE topic = 'app_event'),
+events AS (
+  SELECT j->>'$.mid' AS mid, j->>'$.evid' AS evid, CAST(j->>'$.ts' AS BIGINT) AS ts FROM event_json
+  WHERE json_type(j) = 'OBJECT' AND j->>'$.type' = 'event'
+    AND (json_type(j, '$.ts') IN ('UBIGINT', 'BIGINT')
+         OR (json_type(j, '$.ts') = 'VARCHAR' AND regexp_full_match(j->>'$.ts', '[0-9]+')))),
+launches AS (SELECT mid, ts, min(ch) AS ch FROM startup_rows WHERE mid IS NOT NULL GROUP BY mid, ts)
+SELECT l.ts IS NOT NULL AS credited, l.ch, e.evid, count(*) AS events, count(DISTINCT e.mid) AS devices
+FROM events e ASOF LEFT JOIN launches l ON e.mid = l.mid AND e.ts >= l.ts GROUP BY ALL"""

@@ -10,7 +10,7 @@ from shoplens.functions.json import DECIMAL_TEXT, evaluate_once
 from shoplens.functions.names import snake_to_lower_camel
 from shoplens.functions.timeparts import text_parts, text_time_ok
 from shoplens.operators import cdc
-from shoplens.operators.metrics import exact_sum
+from shoplens.operators.metrics import order_amount
 from shoplens.schemas import AMOUNT_TYPE
 from shoplens.session import work_dir
 from shoplens.sinks.files import write_batch
@@ -111,10 +111,11 @@ def cdc_order_totals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     write_batch(orders.filter(F.col("reject_reason").isNotNull()).select("key", "value", "reject_reason"),
                 paths.quarantine + "/orders", [], "totals")
     kept = orders.filter(F.col("reject_reason").isNull())
-    parts = kept.select(*text_parts(ct), F.when(amount != "", amount.try_cast(AMOUNT_TYPE)).alias("totalAmount"))
+    parts = kept.select(*text_parts(ct), F.when(amount != "", amount.try_cast(AMOUNT_TYPE)).alias("totalAmount"),
+                        F.when(amount.try_cast(AMOUNT_TYPE).isNull(), amount.try_cast("double")).alias("largeAmount"))
     return parts.groupBy("createDate").agg(
-        F.count(F.lit(1)).alias("orders"), exact_sum(F.col("totalAmount")).alias("amount"),
-        F.count_if(F.col("totalAmount").isNull()).alias("null_amounts"))
+        F.count(F.lit(1)).alias("orders"), order_amount(parts).alias("amount"),
+        F.count_if(F.coalesce(F.col("totalAmount").cast("double"), F.col("largeAmount")).isNull()).alias("null_amounts"))
 
 
 def order_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:

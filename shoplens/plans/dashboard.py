@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import metrics as m
 from shoplens.plans import inputs
 from shoplens.plans.sql_views import ORDER_ROWS_SQL, STARTUP_ROWS_SQL
-from shoplens.sinks.facts import read_order_facts, read_startup_facts
+from shoplens.session import work_dir
+from shoplens.sinks.facts import append_order_facts, append_startup_facts, read_order_facts, read_startup_facts
 
 DEFAULT_DAY = m.DEFAULT_DAY
 
@@ -88,6 +89,15 @@ def day_report_from_facts(spark: SparkSession, startup_facts: str, order_facts:
                              read_order_facts(spark, order_facts, day), day)
 
 
+def dashboard_from_facts(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Both topics stored as facts by day, and the six dashboard answers for ``day`` read from that day alone."""
+    base = work_dir(spark, "dashboard-facts")
+    append_startup_facts(inputs.startups(spark, data_dir), f"{base}/startups", "load")
+    append_order_facts(inputs.orders(spark, data_dir), f"{base}/orders", "load")
+    return m.dashboard_answers(read_startup_facts(spark, f"{base}/startups", day),
+                               read_order_facts(spark, f"{base}/orders", day))
+
+
 def buckets_to_map(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """One hour -> value map per metric for ``day``; always four rows."""
     return m.hour_maps(dashboard_day_report(spark, data_dir, day))
@@ -130,6 +140,17 @@ hours AS (SELECT createHour, count(*) AS orders, CAST(coalesce(sum(totalAmount),
 ranked AS (SELECT *, CAST(row_number() OVER (ORDER BY orders DESC, createHour) AS INTEGER) AS rank FROM hours)
 SELECT createHour, orders, amount, rank FROM ranked WHERE rank <= 10"""
 
+DASHBOARD_FROM_FACTS_SQL = f"""WITH {STARTUP_ROWS_SQL}, {ORDER_ROWS_SQL.lstrip()},
+s AS (SELECT * FROM startup_rows WHERE logDate = '{DEFAULT_DAY}'),
+o AS (SELECT * FROM order_fact_rows WHERE createDate = '{DEFAULT_DAY}')
+SELECT 'startup_count_total' AS query, 'all' AS hour, CAST(count(*) AS DOUBLE) AS value FROM s
+UNION ALL SELECT 'startup_count_by_hour', logHour, CAST(count(*) AS DOUBLE) FROM s GROUP BY logHour
+UNION ALL SELECT 'order_count_total', 'all', CAST(count(*) AS DOUBLE) FROM o
+UNION ALL SELECT 'order_count_by_hour', createHour, CAST(count(*) AS DOUBLE) FROM o GROUP BY createHour
+UNION ALL SELECT 'order_amount_total', 'all', CAST(coalesce(sum(totalAmount), 0) AS DOUBLE) FROM o
+UNION ALL SELECT 'order_amount_by_hour', createHour, CAST(coalesce(sum(totalAmount), 0) AS DOUBLE) FROM o
+GROUP BY createHour"""
+
 DASHBOARD_DAY_REPORT_SQL = f"""WITH {STARTUP_ROWS_SQL}, {ORDER_ROWS_SQL.lstrip()},
 day_startups AS (SELECT * FROM startup_rows WHERE logDate = '{DEFAULT_DAY}'),
 day_orders AS (SELECT * FROM order_fact_rows WHERE createDate = '{DEFAULT_DAY}'),

@@ -19,7 +19,7 @@ def parse_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed order rows: text fields as given, the amount as its exact value in DOUBLE."""
     return inputs.parsed_orders(spark, data_dir).select(
         "kafka_partition", "kafka_offset", "id", "userId", "orderStatus", "paymentWay", "consignee",
-        "consigneeTel", "deliveryAddress", "area", "createTime", F.col("totalAmount").cast("double"))
+        "consigneeTel", "deliveryAddress", "area", "createTime", m.amount_value())
 
 
 def order_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,11 @@ def orders_by_status_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.order_grid(inputs.orders(spark, data_dir), ["createDate", "orderStatus"])
 
 
+def order_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and amounts with every subtotal over creation day, status, area and payment way."""
+    return m.order_subtotals(inputs.orders(spark, data_dir))
+
+
 # ---- reference SQL ------------------------------------------------------------
 
 PARSE_ORDER_SQL = f"""WITH {ORDER_ROWS_SQL}
@@ -75,3 +80,11 @@ FROM order_fact_rows GROUP BY createDate, createHour"""
 ORDERS_BY_STATUS_DAY_SQL = f"""WITH {ORDER_ROWS_SQL}
 SELECT createDate, orderStatus, count(*) AS orders, CAST(coalesce(sum(totalAmount), 0) AS DOUBLE) AS amount
 FROM order_fact_rows GROUP BY createDate, orderStatus"""
+
+ORDER_CUBE_SQL = f"""WITH {ORDER_ROWS_SQL}
+SELECT concat_ws(',', CASE WHEN grouping(createDate) = 0 THEN 'createDate' END,
+                 CASE WHEN grouping(orderStatus) = 0 THEN 'orderStatus' END, CASE WHEN grouping(area) = 0 THEN 'area' END,
+                 CASE WHEN grouping(paymentWay) = 0 THEN 'paymentWay' END) AS grouped_by,
+       createDate, orderStatus, area, paymentWay, count(*) AS orders,
+       CAST(coalesce(sum(totalAmount), 0) AS DOUBLE) AS amount
+FROM order_fact_rows GROUP BY CUBE (createDate, orderStatus, area, paymentWay)"""

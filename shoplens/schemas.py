@@ -14,7 +14,8 @@ L = T.LongType()
 I = T.IntegerType()
 TS = T.TimestampType()
 
-# Exact decimal used for money; sums stay exact and are returned as DOUBLE.
+# Exact decimal used for money; sums stay exact and are returned as DOUBLE. An amount with more
+# digits than this is kept beside it, in ``largeAmount``, as the nearest DOUBLE.
 AMOUNT_TYPE = T.DecimalType(38, 18)
 
 
@@ -77,7 +78,8 @@ STARTUP_FACT = _struct([("mid", S), ("uid", S), ("appid", S), ("area", S), ("os"
                         ("logHourMinute", S), ("ts", L)] + SOURCE_POSITION)
 
 ORDER_FACT = _struct([(f, AMOUNT_TYPE if f == "totalAmount" else S) for f in ORDER_FIELDS]
-                     + [("createDate", S), ("createHour", S), ("createHourMinute", S)] + SOURCE_POSITION)
+                     + [("largeAmount", T.DoubleType()), ("createDate", S), ("createHour", S), ("createHourMinute", S)]
+                     + SOURCE_POSITION)
 
 ACTIVE_USERS = _struct([("logDate", S), ("uid", S)])
 

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.schemas import ACTIVE_USERS, ORDER_FACT, STARTUP_FACT
 from shoplens.sinks.files import BATCH_COL, path_exists, read_written, write_batch
+from shoplens.sinks.versions import read_live
+
+# Orders are filed under the day of their creation time. That is free text: whatever isn't a date shares
+# one folder, and the text itself stays a column.
+ORDER_DAY = "orderDay"
+NO_DATE = "other"
 
 
 def _with_batch(schema: T.StructType) -> T.StructType:
@@ -15,32 +21,41 @@ def _with_batch(schema: T.StructType) -> T.StructType:
 
 
 STARTUP_FACT_STORED = _with_batch(STARTUP_FACT)
-ORDER_FACT_STORED = _with_batch(ORDER_FACT)
+ORDER_FACT_STORED = _with_batch(T.StructType(ORDER_FACT.fields + [T.StructField(ORDER_DAY, T.StringType())]))
 ACTIVE_USERS_STORED = _with_batch(ACTIVE_USERS)
 ARCHIVE_STORED = T.StructType([T.StructField("value", T.StringType()),
                                T.StructField("archive_date", T.StringType()),
                                T.StructField(BATCH_COL, T.StringType())])
 
 
+def order_day(create_date: Column) -> Column:
+    """The partition of an order fact: its creation date, or ``other`` for any text that is no date."""
+    is_date = create_date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    return F.when(is_date, create_date).otherwise(F.lit(NO_DATE)).alias(ORDER_DAY)
+
+
 def append_startup_facts(startups: DataFrame, path: str, key: str) -> None:
     """Append startup facts under logDate/batch; repeated records are kept."""
     write_batch(startups.select(*STARTUP_FACT.fieldNames()), path, ["logDate"], key)
 
 
 def append_order_facts(orders: DataFrame, path: str, key: str) -> None:
-    """Append order facts under createDate/batch."""
-    write_batch(orders.select(*ORDER_FACT.fieldNames()), path, ["createDate"], key)
+    """Append order facts under orderDay/batch."""
+    write_batch(orders.select(*ORDER_FACT.fieldNames(), order_day(F.col("createDate"))), path, [ORDER_DAY], key)
 
 
 def read_startup_facts(spark: SparkSession, path: str, day: str | None = None) -> DataFrame:
     """The startup fact table with its declared schema; a day reads only that partition."""
-    df = read_written(spark, path, STARTUP_FACT_STORED)
+    df = read_live(spark, path, STARTUP_FACT_STORED, "logDate")
     return df if day is None else df.filter(F.col("logDate") == day)
 
 
 def read_order_facts(spark: SparkSession, path: str, day: str | None = None) -> DataFrame:
-    df = read_written(spark, path, ORDER_FACT_STORED)
-    return df if day is None else df.filter(F.col("createDate") == day)
+    """The order fact table; a day reads only the partition that files it."""
+    df = read_live(spark, path, ORDER_FACT_STORED, ORDER_DAY)
+    if day is not None:
+        df = df.filter((F.col(ORDER_DAY) == order_day(F.lit(day))) & (F.col("createDate") == day))
+    return df.drop(ORDER_DAY)
 
 
 def archive_logs(logs: DataFrame, path: str, key: str) -> None:

@@ -32,6 +32,8 @@ def write_batch(df: DataFrame, path: str, partition_cols: list[str], key: str, f
     merged = merged_values(df.sparkSession, path, key)
     if merged:
         df = df.filter(~F.coalesce(F.col(partition_cols[0]).cast("string").isin(merged), F.lit(False)))
+    if partition_cols:
+        df = df.hint("rebalance", *partition_cols)  # few files per partition, not one per task
     (df.withColumn(BATCH_COL, F.lit(key))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols, BATCH_COL).format(fmt).save(path))
@@ -61,7 +63,8 @@ def write_batches(df: DataFrame, path: str, partition_cols: list[str], fmt: str
         known = spark.createDataFrame(merged, "merged_batch string, merged_value string")
         df = df.join(known, (F.col(BATCH_COL) == F.col("merged_batch"))
                      & (F.col(partition_cols[0]).cast("string") == F.col("merged_value")), "left_anti")
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_cols, BATCH_COL)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols, BATCH_COL).format(fmt).save(path))
 
 
@@ -102,3 +105,11 @@ def list_dirs(spark, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
+def matching_dirs(spark, pattern: str) -> list[str]:
+    """Names of the parents of the folders that match a path pattern."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().getParent().getName() for st in fs.globStatus(hpath) or []]

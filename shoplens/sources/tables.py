@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from shoplens.schemas import TABLES
 
 
+# Files that one micro-batch of a stream reads, so a backlog is worked off in parts.
+FILES_PER_TRIGGER = 16
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -43,9 +47,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     new files keeps feeding the stream. With ``glob``, all files of
     ``data_dir`` itself that match it are read.
     """
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_TRIGGER)
     if glob:
         return reader.option("pathGlobFilter", glob).parquet(data_dir)
     # As a pattern, the path may name a file; a plain path to a stream must be a folder.

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.operators.logs import classify_startups
+from shoplens.operators.metrics import amount_parts, order_amount
 from shoplens.operators.orders import classify_order_facts
 from shoplens.schemas import AMOUNT_TYPE
 from shoplens.sinks.compaction import compact_days, sum_partials
-from shoplens.sinks.files import read_written, write_batch
+from shoplens.sinks.facts import ORDER_DAY, order_day
+from shoplens.sinks.files import write_batch
+from shoplens.sinks.versions import read_live
 from shoplens.streaming.dedup import dedup_daily_users
 
 
@@ -41,25 +44,30 @@ def startup_hour_partials(path: str, quarantine: str):
 STARTUP_HOUR_PARTIALS = T.StructType([T.StructField("logHour", T.StringType()), T.StructField("startups", T.LongType()),
                                      T.StructField("logDate", T.StringType()), T.StructField("batch", T.StringType())])
 ORDER_HOUR_PARTIALS = T.StructType([T.StructField("createHour", T.StringType()), T.StructField("orders", T.LongType()),
-                                   T.StructField("amount", AMOUNT_TYPE), T.StructField("createDate", T.StringType()),
+                                   T.StructField("totalAmount", AMOUNT_TYPE), T.StructField("largeAmount", T.DoubleType()),
+                                   T.StructField("createDate", T.StringType()), T.StructField(ORDER_DAY, T.StringType()),
                                    T.StructField("batch", T.StringType())])
 DAILY_USER_PARTIALS = T.StructType([T.StructField("users", T.LongType()), T.StructField("logDate", T.StringType()),
                                    T.StructField("batch", T.StringType())])
 
 
 def read_startup_hour_counts(spark: SparkSession, path: str) -> DataFrame:
-    parts = read_written(spark, path, STARTUP_HOUR_PARTIALS)
+    parts = read_live(spark, path, STARTUP_HOUR_PARTIALS, "logDate")
     return parts.groupBy("logDate", "logHour").agg(F.sum("startups").alias("startups"))
 
 
+def _fold_order_hours(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(ORDER_DAY, "createDate", "createHour").agg(F.sum("orders").alias("orders"), *amount_parts())
+
+
 def order_hour_partials(path: str, quarantine: str):
     def handle(batch: DataFrame, key: str) -> None:
         parsed = classify_order_facts(batch).persist()
         try:
             hours = (parsed.filter(F.col("reject_reason").isNull()).groupBy("createDate", "createHour")
-                     .agg(F.count(F.lit(1)).alias("orders"),
-                          F.coalesce(F.sum("totalAmount"), F.lit(0).cast(AMOUNT_TYPE)).alias("amount")))
-            write_batch(hours.repartition("createDate"), path, ["createDate"], key)
+                     .agg(F.count(F.lit(1)).alias("orders"), *amount_parts())
+                     .withColumn(ORDER_DAY, order_day(F.col("createDate"))))
+            write_batch(hours.repartition(ORDER_DAY), path, [ORDER_DAY], key)
             write_batch(parsed.filter(F.col("reject_reason").isNotNull())
                         .select("kafka_partition", "kafka_offset", F.col("value").alias("raw"), "reject_reason"),
                         quarantine, [], key)
@@ -69,9 +77,9 @@ def order_hour_partials(path: str, quarantine: str):
 
 
 def read_order_hour_totals(spark: SparkSession, path: str) -> DataFrame:
-    parts = read_written(spark, path, ORDER_HOUR_PARTIALS)
+    parts = read_live(spark, path, ORDER_HOUR_PARTIALS, ORDER_DAY)
     return parts.groupBy("createDate", "createHour").agg(
-        F.sum("orders").alias("orders"), F.sum("amount").cast("double").alias("amount"))
+        F.sum("orders").alias("orders"), order_amount(parts).alias("amount"))
 
 
 def daily_user_partials(path: str):
@@ -83,7 +91,7 @@ def daily_user_partials(path: str):
 
 
 def read_daily_users(spark: SparkSession, path: str) -> DataFrame:
-    parts = read_written(spark, path, DAILY_USER_PARTIALS)
+    parts = read_live(spark, path, DAILY_USER_PARTIALS, "logDate")
     return parts.groupBy("logDate").agg(F.sum("users").alias("users"))
 
 
@@ -94,12 +102,12 @@ def fold_closed_days(spark: SparkSession, path: str, kind: str, cutoff: str) ->
     maintenance job once days are closed; the stored totals do not change.
     """
     layouts = {
-        "startup_hours": (STARTUP_HOUR_PARTIALS, "logDate", ["logDate", "logHour"], ["startups"]),
-        "order_hours": (ORDER_HOUR_PARTIALS, "createDate", ["createDate", "createHour"], ["orders", "amount"]),
-        "daily_users": (DAILY_USER_PARTIALS, "logDate", ["logDate"], ["users"]),
+        "startup_hours": (STARTUP_HOUR_PARTIALS, "logDate", sum_partials(["logDate", "logHour"], ["startups"])),
+        "order_hours": (ORDER_HOUR_PARTIALS, ORDER_DAY, _fold_order_hours),
+        "daily_users": (DAILY_USER_PARTIALS, "logDate", sum_partials(["logDate"], ["users"])),
     }
-    schema, day_col, keys, sums = layouts[kind]
-    return compact_days(spark, path, schema, day_col, cutoff, fold=sum_partials(keys, sums))
+    schema, day_col, fold = layouts[kind]
+    return compact_days(spark, path, schema, day_col, cutoff, fold=fold)
 
 
 __all__ = ["dedup_daily_users", "startup_hour_partials", "order_hour_partials", "daily_user_partials",

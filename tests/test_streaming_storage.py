@@ -17,6 +17,7 @@ from shoplens.sinks import facts as fx
 from shoplens.sinks.compaction import compact_days
 from shoplens.sinks.files import write_batches
 from shoplens.sinks.topics import publish, read_topics
+from shoplens.sinks.versions import latest_version, live_batches
 from shoplens.streaming.dedup import dedup_daily_users
 from shoplens.streaming.ingest import IngestPaths, startup_batch
 from shoplens.streaming.runner import drain
@@ -129,10 +130,10 @@ def test_compaction_keeps_rows_and_is_repeatable(spark, sf_small):
     assert after == before
     compact_days(spark, path, fx.STARTUP_FACT_STORED, "logDate", "2026-03-29")
     assert sorted(tuple(r) for r in fact_day_stats(spark, path).collect()) == before
-    for d in days:
-        assert len(os.listdir(f"{path}/logDate={d}")) == 1
+    version = latest_version(spark, path)
+    assert all(len(live_batches(spark, path, version, f"logDate={d}")) == 1 for d in days)
     open_days = [d for d in os.listdir(path) if d.startswith("logDate=") and d[8:] >= "2026-03-29"]
-    assert all(not b.startswith("batch=compacted") for d in open_days for b in os.listdir(f"{path}/{d}"))
+    assert all(not b.startswith("batch=rewrite") for d in open_days for b in os.listdir(f"{path}/{d}"))
 
 
 def test_compaction_neither_loses_nor_doubles_rows(spark):
@@ -151,17 +152,18 @@ def test_compaction_neither_loses_nor_doubles_rows(spark):
     fx.append_order_facts(orders.filter("id >= 5"), path, "b1")
     before = ids_by_day()
     assert len(before) == 10
-    compact = lambda: compact_days(spark, path, fx.ORDER_FACT_STORED, "createDate", "2026~")
-    assert compact() == ["2026-03-15", "2026/03/15"]
+    compact = lambda: compact_days(spark, path, fx.ORDER_FACT_STORED, fx.ORDER_DAY, "~")
+    assert compact() == ["2026-03-15", "other"]
     assert ids_by_day() == before
     fx.append_order_facts(orders.filter("id < 5"), path, "b0")
     assert ids_by_day() == before
-    write_batches(orders.filter("id >= 5").withColumn("batch", F.lit("b1")), path, ["createDate"])
+    filed = orders.filter("id >= 5").select("*", fx.order_day(F.col("createDate")), F.lit("b1").alias("batch"))
+    write_batches(filed, path, [fx.ORDER_DAY])
     assert ids_by_day() == before
     assert compact() == []
     fx.append_order_facts(orders.filter("id = 3"), path, "b2")
     assert len(ids_by_day()) == 11
-    assert compact() == ["2026/03/15"]
+    assert compact() == ["other"]
     assert len(ids_by_day()) == 11
 
 
@@ -193,31 +195,39 @@ def test_folding_partials_keeps_totals(spark, sf_small):
     assert before == sorted(tuple(r) for r in stream_order_totals_by_hour(spark, sf_small).collect())
 
 
-def test_compaction_puts_back_a_late_batch(spark, sf_small):
-    from shoplens.plans.storage import build_startup_facts, fact_day_stats
-    from shoplens.sinks import compaction
+class Stopped(Exception):
+    """Raised by the tests to stop a job halfway."""
+
+
+@pytest.mark.parametrize("step", ["mark_merged", "publish", "rename"])
+def test_compaction_that_stops_or_meets_a_late_batch_keeps_every_row_once(spark, sf_small, monkeypatch, step):
+    from shoplens.plans.inputs import startups
+    from shoplens.sinks import versions
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/facts"
-    build_startup_facts(spark, sf_small, path, batch_size=50)
-    day = compaction.closed_days(spark, path, "logDate", "2026-03-29")[0]
-    real_rename = compaction.rename
-    state = {"done": False}
-
-    def rename_with_late_write(sp, src, dst):
-        # Made up for the test: a late micro-batch lands in the day right before the swap.
-        if not state["done"] and src.endswith(f"logDate={day}"):
-            late = fx.read_startup_facts(sp, path, day).drop("batch").limit(1)
-            fx.append_startup_facts(late, path, "late-batch")
-            state["done"] = True
-        real_rename(sp, src, dst)
-    before = {r.logDate: r.rows for r in fact_day_stats(spark, path).collect()}
-    compaction.rename = rename_with_late_write
-    try:
+    rows = startups(spark, sf_small).filter("logDate < '2026-03-04'").persist()
+    halves = [rows.filter("kafka_offset % 2 = 0"), rows.filter("kafka_offset % 2 = 1")]
+    for i, half in enumerate(halves):
+        fx.append_startup_facts(half, path, f"b{i}")
+    stored = lambda: sorted((r.logDate, r.kafka_partition, r.kafka_offset) for r in fx.read_startup_facts(spark, path).collect())
+    before = stored()
+    late = rows.filter("logDate = '2026-03-02'").limit(1)
+
+    def stop(*args):
+        fx.append_startup_facts(late, path, "late")
+        raise Stopped
+
+    monkeypatch.setattr(versions, step, stop)
+    with pytest.raises(Stopped):
         compact_days(spark, path, fx.STARTUP_FACT_STORED, "logDate", "2026-03-29")
-    finally:
-        compaction.rename = real_rename
-    after = {r.logDate: r.rows for r in fact_day_stats(spark, path).collect()}
-    assert after[day] == before[day] + 1
-    assert "batch=late-batch" in os.listdir(f"{path}/logDate={day}")
+    monkeypatch.undo()
+    expected = sorted(before + [(r.logDate, r.kafka_partition, r.kafka_offset) for r in late.collect()])
+    assert stored() == expected
+    fx.append_startup_facts(halves[0], path, "b0")  # replayed
+    assert stored() == expected
+    compact_days(spark, path, fx.STARTUP_FACT_STORED, "logDate", "2026-03-29")
+    fx.append_startup_facts(halves[1], path, "b1")
+    assert stored() == expected
+    assert compact_days(spark, path, fx.STARTUP_FACT_STORED, "logDate", "2026-03-29") == []
 
 
 def test_table_order_batches_are_consecutive(spark, sf_small):

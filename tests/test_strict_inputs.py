@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 
 from shoplens.operators.activity import stored_pairs
 from shoplens.operators.cdc import classify_changes
 from shoplens.operators.collector import routed_logs
-from shoplens.operators.logs import classify_startups
-from shoplens.operators.orders import classify_order_facts
+from shoplens.operators.logs import classify_startups, parse_events
+from shoplens.operators.metrics import amount_total
+from shoplens.operators.orders import classify_order_facts, order_facts, orders_to_json
 from shoplens.plans.graphs import device_user_components
 from shoplens.schemas import TABLES
+from shoplens.sinks.facts import append_order_facts, read_order_facts
 from shoplens.sources.tables import stream_table
 
 NOT_ONE_OBJECT = ["{'ts':1}", '{"ts":1} x', '{"ts":1}{"b":2}', '{"ts":1},{"ts":2}', "[]", '[{"ts":1}]', "1", '{"ts":NaN}']
@@ -31,7 +34,7 @@ def test_only_one_json_object_is_a_startup(spark):
 
 @pytest.mark.parametrize("amount,exact", [
     ("12345678.9", "12345678.9"), ("0.0001", "0.0001"), ('"0.12345678901234"', "0.12345678901234"), ("7", "7"),
-    ("1e3", None), ('"12\\n"', None), ('"' + "9" * 30 + '"', None), ("true", None)])
+    ("1e3", None), ("1e40", None), ('"12\\n"', None), ("true", None)])
 def test_amounts_are_exact_or_rejected(spark, amount, exact):
     text = f'{{"totalAmount":{amount},"createTime":"2026-03-15  09:05"}}'
     row = classify_order_facts(spark.createDataFrame([(text,)], "value string")).first()
@@ -41,6 +44,38 @@ def test_amounts_are_exact_or_rejected(spark, amount, exact):
         assert (row.createDate, row.createHour) == ("2026-03-15", " 09")
 
 
+@pytest.mark.parametrize("amount", ['"' + "9" * 30 + '"', "9" * 30, "9" * 45, "9" * 21 + ".5", "9" * 25 + "." + "5" * 30])
+def test_amounts_with_many_digits_count_as_doubles(spark, amount):
+    text = f'{{"id":"1","totalAmount":{amount},"createTime":"2026-03-15 09:05"}}'
+    orders = order_facts(spark.createDataFrame([(text,), (text,)], "value string"))
+    total = amount_total(orders, "2026-03-15").first().amount
+    assert total == pytest.approx(2 * float(amount.strip('"')))
+    message = json.loads(orders_to_json(orders).first().json)
+    assert message["totalAmount"] == pytest.approx(float(amount.strip('"')))
+
+
+@pytest.mark.parametrize("text", ['{"ts":1}] x', '{"ts":1},{}] x', '{"ts":1}]', '{"ts":1},{"ts":2}'])
+def test_no_parser_accepts_text_after_an_object(spark, text):
+    value = spark.createDataFrame([(text,)], "value string")
+    assert classify_startups(value).first().reject_reason == "not a JSON object"
+    assert classify_order_facts(value).first().reject_reason == "not a JSON object"
+    assert parse_events(value).count() == 0
+    posts = spark.createDataFrame([(1, dt.datetime(2026, 3, 1), "c", f"log={text}")], TABLES["log_posts"])
+    assert routed_logs(posts).count() == 0
+    change = text.replace('"ts":1', '"eventType":"INSERT","rowDatas":[]')
+    entries = spark.createDataFrame([(1, "ROWDATA", "shopdb", "order_info", None, change)], TABLES["change_entries"])
+    assert classify_changes(entries).first().reject_reason == "store_value is not a JSON object"
+
+
+def test_order_without_a_date_keeps_its_empty_day(spark, tmp_path):
+    text = ['{"id":"1","createTime":" 09:05"}', '{"id":"2","createTime":"' + "x" * 300 + ' 09:05"}']
+    append_order_facts(order_facts(spark.createDataFrame([(t, 0, i, None) for i, t in enumerate(text)],
+                                                         "value string, kafka_partition int, kafka_offset bigint, "
+                                                         "broker_time timestamp")), str(tmp_path), "b")
+    assert {r.createDate for r in read_order_facts(spark, str(tmp_path)).collect()} == {"", "x" * 300}
+    assert [r.id for r in read_order_facts(spark, str(tmp_path), "").collect()] == ["1"]
+
+
 def test_create_time_must_be_a_string(spark):
     row = classify_order_facts(spark.createDataFrame([('{"createTime":{"a b:c":1}}',)], "value string")).first()
     assert row.reject_reason.startswith("createTime")
