@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,10 +30,12 @@ ARCHIVE_STORED = T.StructType([T.StructField("value", T.StringType()),
                                T.StructField(BATCH_COL, T.StringType())])
 
 
+_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+
 def order_day(create_date: Column) -> Column:
     """The partition of an order fact: its creation date, or ``other`` for any text that is no date."""
-    is_date = create_date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
-    return F.when(is_date, create_date).otherwise(F.lit(NO_DATE)).alias(ORDER_DAY)
+    return F.when(create_date.rlike(rf"^{_DATE}\z"), create_date).otherwise(F.lit(NO_DATE)).alias(ORDER_DAY)
 
 
 def append_startup_facts(startups: DataFrame, path: str, key: str) -> None:
@@ -46,16 +50,15 @@ def append_order_facts(orders: DataFrame, path: str, key: str) -> None:
 
 def read_startup_facts(spark: SparkSession, path: str, day: str | None = None) -> DataFrame:
     """The startup fact table with its declared schema; a day reads only that partition."""
-    df = read_live(spark, path, STARTUP_FACT_STORED, "logDate")
-    return df if day is None else df.filter(F.col("logDate") == day)
+    return read_live(spark, path, STARTUP_FACT_STORED, "logDate", day)
 
 
 def read_order_facts(spark: SparkSession, path: str, day: str | None = None) -> DataFrame:
     """The order fact table; a day reads only the partition that files it."""
-    df = read_live(spark, path, ORDER_FACT_STORED, ORDER_DAY)
-    if day is not None:
-        df = df.filter((F.col(ORDER_DAY) == order_day(F.lit(day))) & (F.col("createDate") == day))
-    return df.drop(ORDER_DAY)
+    if day is None:
+        return read_live(spark, path, ORDER_FACT_STORED, ORDER_DAY).drop(ORDER_DAY)
+    filed = day if re.fullmatch(_DATE, day) else NO_DATE
+    return read_live(spark, path, ORDER_FACT_STORED, ORDER_DAY, filed).filter(F.col("createDate") == day).drop(ORDER_DAY)
 
 
 def archive_logs(logs: DataFrame, path: str, key: str) -> None:

@@ -54,6 +54,8 @@ class Version:
     def keep(self, df: DataFrame, part: str) -> DataFrame:
         """The rows that count; a filter on the partition columns alone, so other folders are not opened."""
         rewritten = F.col(BATCH_COL).startswith(REWRITTEN)
+        if not self.number:
+            return df.filter(~rewritten)
         return df.filter(F.when(rewritten, _among(self.live, part)).otherwise(~_among(self.replaced, part)))
 
 
@@ -85,10 +87,11 @@ def publish(spark: SparkSession, path: str, version: Version) -> None:
     rename(spark, draft, target)
 
 
-def read_live(spark: SparkSession, path: str, schema: T.StructType, part: str) -> DataFrame:
-    """A stored table partitioned by ``part`` and batch, as its newest manifest says."""
+def read_live(spark: SparkSession, path: str, schema: T.StructType, part: str, value: str | None = None) -> DataFrame:
+    """A stored table partitioned by ``part`` and batch, as its newest manifest says; with ``value``, that partition."""
     version = latest_version(spark, path)  # before the files are listed: what it names is then still in place
-    return version.keep(read_written(spark, path, schema), part)
+    rows = read_written(spark, path, schema)
+    return version.keep(rows if value is None else rows.filter(F.col(part) == value), part)
 
 
 def live_batches(spark: SparkSession, path: str, version: Version, folder: str) -> list[str]:
