@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import uuid
 from array import array
 from collections.abc import Iterator
@@ -26,6 +27,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +35,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from shoplens.llm.words import documents, mix, stored, texts_of
+from shoplens.llm.words import byte_codes, documents, mix, stored, texts_of, word_spans
 from shoplens.session import work_dir
 
-# Texts and characters that are encoded at a time, and words that a task remembers.
-_TEXTS, _REMEMBERED = 256, 2_000_000
+# Bytes of text that are encoded at a time (more for a longer text), and words that a task remembers.
+_BYTES, _REMEMBERED = 1 << 21, 2_000_000
 
 _PLACES = "doc_id long, copy int, shard int, first long, n_tokens long"
 
@@ -49,14 +51,86 @@ def _write(path: str, data: bytes) -> None:
     store.move(part, name)
 
 
+_CASED = byte_codes(ignore_case=False)
+# Latin letters, and letters followed by marks: a word and what ends it.
+_LETTERS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+"
+_LATIN, _MARKED = re.compile(_LETTERS), re.compile(rf"({_LETTERS})([!-/:-@\[-`{{-~]+)")
+
+
+class _KnownWords:
+    """Token ids of words, found by the words' 64-bit hashes: for many words at once, without a Python object for each.
+
+    A word's slot is given by the first bits of its hash, or is the next free one after that.
+    """
+
+    def __init__(self, dtype: np.dtype):
+        self.pool = np.zeros(1, dtype=dtype)
+        self.hashes, self.first, self.n = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self._resize(16)
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def _resize(self, bits: int) -> None:
+        self.shift, self.slots = np.uint64(64 - bits), np.full((1 << bits) + 1, -1, np.int32)
+        self._place(np.arange(len(self.hashes)))
+
+    def _slot(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> self.shift).astype(np.int64)
+
+    def _place(self, words: np.ndarray) -> None:
+        at = self._slot(self.hashes[words])
+        while len(words):
+            free = self.slots[at] < 0
+            self.slots[at[free]] = words[free]
+            left = self.slots[at] != words  # taken, or lost to another word just now
+            words, at = words[left], (at[left] + 1) % len(self.slots)
+
+    def add(self, hashes: np.ndarray, ids: list[bytes]) -> None:
+        new = np.frombuffer(b"".join(ids), dtype=self.pool.dtype)
+        n = np.fromiter(map(len, ids), np.int64, len(ids)) // self.pool.itemsize
+        words = np.arange(len(self), len(self) + len(hashes))
+        self.first = np.concatenate([self.first, len(self.pool) + np.cumsum(n) - n])
+        self.pool, self.n = np.concatenate([self.pool, new]), np.concatenate([self.n, n])
+        self.hashes = np.concatenate([self.hashes, hashes])
+        if 4 * len(self) > len(self.slots):
+            self._resize((8 * len(self)).bit_length())
+        else:
+            self._place(words)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word, or -1."""
+        at = self._slot(hashes)
+        out = self.slots[at]
+        if not len(self):
+            return out
+        left = np.flatnonzero((out >= 0) & (self.hashes[out] != hashes))
+        at = at[left]
+        while len(left):
+            at = (at + 1) % len(self.slots)
+            out[left] = found = self.slots[at]
+            other = (found >= 0) & (self.hashes[found] != hashes[left])
+            left, at = left[other], at[other]
+        return out
+
+
+def _byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in byte-level vocabularies: itself where it can be printed, else one from 256 on."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255)]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
 class Encoder:
-    """Token ids of texts as little-endian bytes, ended by ``end_id``.
+    """Token ids of texts, ended by ``end_id``.
 
     With ``by_word``, each distinct word is encoded once and remembered. That
     gives the same ids only for vocabularies that drop white space. Where the
-    vocabulary also ignores the case of A-Z, or parts a word from the comma or
-    full stop after it, words that differ in these only are encoded once. Added
-    tokens are matched with their case, so words that spell one keep theirs.
+    vocabulary also ignores the case of A-Z, or parts a word from the marks
+    after it, words that differ in these only are encoded once. Added tokens
+    are matched with their case, so texts that spell one keep theirs.
     """
 
     def __init__(self, vocabulary: str, end_id: int, by_word: bool):
@@ -64,43 +138,72 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.width = 2 if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         self.dtype = np.dtype(f"<u{self.width}")
-        self.end = np.array([end_id], dtype=self.dtype).tobytes()
+        self.end_id = end_id
         self.by_word = by_word
-        self.known: dict[bytes, bytes] = {}
-        upper, lower, marked, comma, stop = self._ids([b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz",
-                                                       b"word,", b",", b"."])
-        self.ignores_case = upper == lower
+        self.known, self.stems = _KnownWords(self.dtype), {}
         self.added = [x.content.encode().lower() for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self.marks = {b",": comma, b".": stop} if marked == self._ids([b"word"])[0] + comma else {}
-
-    def _ids(self, texts: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        code = "H" if self.width == 2 else "I"
-        return [array(code, x.ids).tobytes() for x in found]
-
-    def _stem(self, word: bytes) -> bytes:
-        lower = word.lower()
-        return word if any(x in lower for x in self.added) else lower
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Remember the ids of new words."""
-        stems, ends = [self._stem(w) for w in words] if self.ignores_case else words, [b""] * len(words)
-        for i, word in enumerate(stems):
-            # Letters of ASCII only: with other characters before it, a mark may belong to a longer run of marks.
-            if word[-1:] in self.marks and word[-2:-1].isalpha():
-                stems[i], ends[i] = word[:-1], self.marks[word[-1:]]
-        new = list(set(stems) - self.known.keys())
-        self.known.update(zip(new, self._ids(new)))
-        self.known.update((w, self.known[stem] + end) for w, stem, end in zip(words, stems, ends))
-
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        lower, upper = self._each([letters]), self._each([letters.upper()])
+        self.ignores_case = lower == upper
+        marks = [",", ".", "$$$", "?!", "'", ".)"]
+        self.parts_marks = self._each(["word" + m for m in marks]) == [self._each(["word"])[0] + m for m in self._each(marks)]
+        # Where the model gets whole words in byte letters, those of Latin letters are sent there directly.
+        tried = [letters, "\u00e0\u00e9\u00ee\u00f6\u00fc\u00df\u00f1", "\u00c9tude"]
+        self.latin = self.ignores_case and list(map(self._model_ids, tried)) == self._each(tried)
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return array("H" if self.width == 2 else "I", ids).tobytes()
+
+    def _model_ids(self, word: str) -> bytes:
+        word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return self._packed([t.id for t in self.tokenizer.model.tokenize(word)])
+
+    def _each(self, texts: list[str]) -> list[bytes]:
+        return [self._packed(x.ids) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words."""
+        parts = [p.groups() if self.parts_marks and (p := _MARKED.fullmatch(w)) else (w, "") for w in words]
+        new = {x for part in parts for x in part} - self.stems.keys()
+        latin = [w for w in new if self.latin and _LATIN.fullmatch(w)]
+        self.stems.update(zip(latin, map(self._model_ids, latin)))
+        others = list(new.difference(latin))
+        self.stems.update(zip(others, self._each(others)))
+        return [self.stems[stem] + self.stems[marks] for stem, marks in parts]
+
+    def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, and the number of ids of each."""
+        if not texts:
+            return np.empty(0, self.dtype), np.empty(0, np.int64)
         if not self.by_word:
-            return [ids + self.end for ids in self._ids([t or b"" for t in texts])]
-        words = [(t or b"").split() for t in texts]
+            ids = [np.frombuffer(x + self._packed([self.end_id]), self.dtype) for x in self._each([(t or b"").decode() for t in texts])]
+            return np.concatenate(ids), np.array([len(x) for x in ids], np.int64)
         if len(self.known) > _REMEMBERED:
-            self.known = {}
-        self._learn(list(set().union(*words) - self.known.keys()))
-        return [b"".join(map(self.known.__getitem__, w)) + self.end for w in words]
+            self.known, self.stems = _KnownWords(self.dtype), {}
+        text = b"\n".join([t or b"" for t in texts])
+        lower = text.lower()
+        if self.ignores_case and not any(x in lower for x in self.added):
+            text = lower
+        starts, ends, hashes = word_spans(text, _CASED)
+        words = self.known.find(hashes)
+        unknown = np.flatnonzero(words < 0)
+        if len(unknown):
+            new, at = np.unique(hashes[unknown], return_index=True)
+            at = unknown[at]
+            spans = zip(starts[at].tolist(), ends[at].tolist())
+            self.known.add(new, self._word_ids([text[s:e].decode() for s, e in spans]))
+            words[unknown] = self.known.find(hashes[unknown])
+        first, n = self.known.first[words], self.known.n[words]
+        # A place for each text's end, after its words.
+        words_before = np.searchsorted(starts, np.cumsum([len(t or b"") + 1 for t in texts]))
+        first, n = np.insert(first, words_before, 0), np.insert(n, words_before, 1)
+        after = np.cumsum(n)
+        ids = self.known.pool[np.arange(after[-1]) + np.repeat(first - after + n, n)]
+        end_at = after[words_before + np.arange(len(texts))] - 1
+        ids[end_at] = self.end_id
+        return ids, np.diff(end_at, prepend=-1)
 
 
 class MinimalPerfectHash:
@@ -222,6 +325,15 @@ class TokenStore:
                 .select("doc_id", "copy", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids"))
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``_BYTES`` of text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BYTES, prepend=0))
+    for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int, by_word: bool = False) -> TokenStore:
     """Encode every text of ``docs`` (``doc_id``, ``text``) into a new store at ``path``.
 
@@ -239,25 +351,24 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
         store.create_dir(name)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = _encoder(shared.value, end_id, by_word), TaskContext.get().partitionId()
+        encoder, shard = shared_encoder(shared.value, end_id, by_word), TaskContext.get().partitionId()
         store, name = fs.FileSystem.from_uri(f"{path}/ids/{shard:06d}.bin")
-        first, last, copy = 0, None, 0
+        first, last, started, copy = 0, None, False, 0
         with store.open_output_stream(part := f"{name}.{uuid.uuid4().hex}") as out:
             for batch in batches:
-                for start in range(0, len(batch), _TEXTS):
-                    some = batch.slice(start, _TEXTS)
-                    rows = []
-                    for doc_id, ids in zip(some.column("doc_id").to_pylist(), encoder.encode(texts_of(some))):
-                        copy = copy + 1 if first and doc_id == last else 0
-                        last = doc_id
-                        out.write(ids)
-                        rows.append((copy, first, n := len(ids) // encoder.width))
-                        first += n
-                    copies, firsts, counts = zip(*rows)
+                for some in slices(batch):
+                    ids, counts = encoder.encode(texts_of(some))
+                    out.write(ids.tobytes())
+                    copies = []
+                    for doc_id in some.column("doc_id").to_pylist():
+                        copy = copy + 1 if started and doc_id == last else 0
+                        last, started = doc_id, True
+                        copies.append(copy)
                     yield pa.RecordBatch.from_arrays(
                         [some.column("doc_id"), pa.array(copies, pa.int32()), pa.array([shard] * len(some), pa.int32()),
-                         pa.array(firsts, pa.int64()), pa.array(counts, pa.int64())],
+                         pa.array(first + np.cumsum(counts) - counts), pa.array(counts)],
                         ["doc_id", "copy", "shard", "first", "n_tokens"])
+                    first += len(ids)
         store.move(part, name)
 
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -274,7 +385,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
 _ENCODERS: dict[tuple, Encoder] = {}
 
 
-def _encoder(vocabulary: str, end_id: int, by_word: bool) -> Encoder:
+def shared_encoder(vocabulary: str, end_id: int, by_word: bool) -> Encoder:
     """This process's encoder, which keeps the words it knows from task to task."""
     key = (hash(vocabulary), end_id, by_word)
     if key not in _ENCODERS:

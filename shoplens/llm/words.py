@@ -24,6 +24,8 @@ WHITE = r"[\x20\x09-\x0D]+"
 _BASE = 0x9E3779B97F4A7C15
 _STRETCH = 1 << 20
 _GAP = re.compile(rb"[\x20\x09-\x0D]")
+LINE_ENDS = b"\n\x0b\x0c\r"
+SPACES = b" \t" + LINE_ENDS
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -46,14 +48,16 @@ class _Tables:
             cls.up, cls.down = _powers(_BASE, cls.size), _powers(pow(_BASE, -1, 1 << 64), cls.size)
 
 
-def _codes() -> np.ndarray:
+def byte_codes(gaps: bytes = SPACES, ignore_case: bool = True) -> np.ndarray:
+    """What each byte adds to a word's hash; 0 for the bytes between words, which must include the white space."""
     codes = np.arange(1, 257, dtype=np.uint64)
-    codes[65:91] += np.uint64(32)
-    codes[[32, 9, 10, 11, 12, 13]] = 0
+    if ignore_case:
+        codes[65:91] += np.uint64(32)
+    codes[list(gaps)] = 0
     return codes
 
 
-_CODES = _codes()
+_CODES = byte_codes()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -63,34 +67,36 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _stretches(text: bytes) -> Iterator[bytes]:
-    """The text in pieces of about ``_STRETCH`` bytes, cut at white space."""
+def _stretches(text: bytes) -> Iterator[tuple[int, bytes]]:
+    """The text in pieces of about ``_STRETCH`` bytes, cut at white space, with the place of each."""
     start = 0
     while len(text) - start > _STRETCH and (gap := _GAP.search(text, start + _STRETCH)):
-        yield text[start:gap.start()]
+        yield start, text[start:gap.start()]
         start = gap.end()
-    yield text[start:] if start else text
+    yield start, text[start:] if start else text
 
 
-def _hash_stretch(text: bytes) -> np.ndarray:
-    codes = _CODES[np.frombuffer(text, dtype=np.uint8)]
+def _hash_stretch(text: bytes, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    codes = codes[np.frombuffer(text, dtype=np.uint8)]
     inside = np.zeros(len(codes) + 2, dtype=np.int8)
     inside[1:-1] = codes != 0
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
-    _Tables.grow(len(codes))
+    _Tables.grow(len(codes) + 1)
     sums = np.zeros(len(codes) + 1, dtype=np.uint64)
     np.cumsum(codes * _Tables.up[:len(codes)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _Tables.down[starts])
+    return starts, ends, mix((sums[ends] - sums[starts]) * _Tables.down[starts])
+
+
+def word_spans(text: bytes, codes: np.ndarray = _CODES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and 64-bit hash of every word in text order; equal words have equal hashes."""
+    found = [(at + s, at + e, h) for at, x in _stretches(text) for s, e, h in [_hash_stretch(x, codes)]]
+    return found[0] if len(found) == 1 else tuple(np.concatenate(x) for x in zip(*found))
 
 
 def word_hashes(text: bytes | None) -> np.ndarray:
     """One 64-bit hash per word, in text order; equal words have equal hashes."""
-    if not text:
-        return np.empty(0, dtype=np.uint64)
-    if len(text) <= _STRETCH:
-        return _hash_stretch(text)
-    return np.concatenate([_hash_stretch(x) for x in _stretches(text) if x])
+    return word_spans(text)[2] if text else np.empty(0, dtype=np.uint64)
 
 
 def shingle_hashes(words: np.ndarray, k: int) -> np.ndarray:

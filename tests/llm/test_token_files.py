@@ -31,8 +31,12 @@ def whole_text_ids(vocabulary, text):
 def test_word_by_word_gives_the_ids_of_whole_texts(vocabulary):
     encoder = Encoder(vocabulary, 2, by_word=True)
     for text in TEXTS:
-        ids = np.frombuffer(encoder.encode([text.encode() if text else text])[0], dtype=encoder.dtype)
-        assert ids.tolist() == whole_text_ids(vocabulary, text), text
+        ids, counts = encoder.encode([text.encode() if text else text])
+        assert ids.tolist() == whole_text_ids(vocabulary, text) and counts.tolist() == [len(ids)], text
+    for by_word in (True, False):
+        encoder = Encoder(vocabulary, 2, by_word)
+        ids, counts = encoder.encode([t.encode() if t else t for t in TEXTS * 2])
+        assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [whole_text_ids(vocabulary, t) for t in TEXTS * 2]
 
 
 def test_round_trip_with_repeated_and_null_ids(spark, vocabulary):
