@@ -11,7 +11,7 @@ wrong there, and another pass counts the phrases that it makes possible, until
 no such phrase is left.
 
 Phrases are handled as 64-bit keys. What is proposed travels to the tasks as a
-bitmap of fixed size; a key that is in it by chance is counted needlessly, and
+bitmap of bounded size; a key that is in it by chance is counted needlessly, and
 that is all.
 """
 
@@ -32,8 +32,8 @@ from shoplens.llm.words import LINE_ENDS, SPACES, byte_codes, documents, mix, st
 MIN_COUNT, LONGEST, TOP = 30, 4, 2000
 # One document in SAMPLE proposes phrases.
 SAMPLE = 8
-# Bytes of text that are counted at a time, and the bits of a bitmap, as a power of two.
-_BYTES, _BITS = 1 << 23, 27
+# Bytes of text that are counted at a time, and the most bits of a bitmap, as a power of two.
+_BYTES, _MOST_BITS = 1 << 23, 27
 
 _MARKS = b".,;:!?" + LINE_ENDS
 _CODES = byte_codes(SPACES + _MARKS)
@@ -97,20 +97,26 @@ def _count(docs: DataFrame, keys_of: Callable[[_Run], list[np.ndarray]]) -> Data
     return docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """A bitmap of ``2 ** _BITS`` bits in which each key sets two; at most as many rows as words reach the driver."""
-    places = F.array(F.shiftrightunsigned("key", 64 - _BITS), F.col("key").bitwiseAND(F.lit((1 << _BITS) - 1)))
+def _bits(keys: int) -> int:
+    """The size of a bitmap for so many keys, as a power of two: 64 bits for each, within bounds."""
+    return min(_MOST_BITS, max(16, (64 * keys).bit_length()))
+
+
+def _bitmap(keys: DataFrame, bits: int) -> np.ndarray:
+    """A bitmap of ``2 ** bits`` bits in which each key sets two; no more rows than it has words reach the driver."""
+    places = F.array(F.shiftrightunsigned("key", 64 - bits), F.col("key").bitwiseAND(F.lit((1 << bits) - 1)))
     words = (keys.select(F.explode(places).alias("at"))
              .groupBy(F.shiftright("at", 6).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, CAST(at & 63 AS INT))")).alias("bits")).toPandas())
-    out = np.zeros(1 << (_BITS - 6), np.int64)
+    out = np.zeros(1 << (bits - 6), np.int64)
     out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
     return out.view(np.uint64)
 
 
 def _held(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bits = 64 * len(bitmap)
     found = np.ones(len(keys), bool)
-    for at in (keys >> np.uint64(64 - _BITS), keys & np.uint64((1 << _BITS) - 1)):
+    for at in (keys >> np.uint64(65 - bits.bit_length()), keys & np.uint64(bits - 1)):
         found &= (bitmap[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
     return found
 
@@ -120,7 +126,8 @@ def count_phrases(docs: DataFrame, min_count: int) -> DataFrame:
     broadcast = docs.sparkSession.sparkContext.broadcast
     words = lambda run: [np.concatenate([run.keys[0], run.lang_keys[run.lang]])]
     frequent = stored(_count(docs, words).filter(F.col("n") >= min_count), "frequent-words")
-    known = _bitmap(frequent)
+    bits = _bits(4 * frequent.count())
+    known = _bitmap(frequent, bits)
     shared = broadcast(known)
 
     def sampled(run: _Run) -> list[np.ndarray]:
@@ -133,7 +140,7 @@ def count_phrases(docs: DataFrame, min_count: int) -> DataFrame:
     # Two in a sample of an eighth stand for fewer than the least count, so that few frequent phrases are overlooked.
     in_sample = max(2, min_count // (2 * SAMPLE))
     sample = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(SAMPLE)) == 0)
-    proposed = known | _bitmap(_count(sample, sampled).filter(F.col("n") >= in_sample))
+    proposed = known | _bitmap(_count(sample, sampled).filter(F.col("n") >= in_sample), bits)
     before = None
     while True:
         shared, earlier = broadcast(proposed), broadcast(before)
@@ -149,7 +156,7 @@ def count_phrases(docs: DataFrame, min_count: int) -> DataFrame:
 
         counted = stored(_count(docs, possible).filter(F.col("n") >= min_count), "frequent-phrases")
         frequent = frequent.unionByName(counted)
-        before, proposed = proposed, proposed | _bitmap(counted)
+        before, proposed = proposed, proposed | _bitmap(counted, bits)
         if not _misses(counted, before):
             return frequent
 
@@ -174,7 +181,7 @@ def describe_phrases(docs: DataFrame, phrases: DataFrame) -> DataFrame:
 
     ``lefts`` and ``rights`` are the two parts of a phrase that is cut after its first, second or third word.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(phrases))
+    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(phrases, _bits(phrases.count())))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.empty(0, np.uint64)
