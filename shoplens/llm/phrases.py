@@ -98,8 +98,8 @@ def _count(docs: DataFrame, keys_of: Callable[[_Run], list[np.ndarray]]) -> Data
 
 
 def _bits(keys: int) -> int:
-    """The size of a bitmap for so many keys, as a power of two: 64 bits for each, within bounds."""
-    return min(_MOST_BITS, max(16, (64 * keys).bit_length()))
+    """The size of a bitmap for so many keys, as a power of two: at least 32 bits for each, within bounds."""
+    return min(_MOST_BITS, max(16, (32 * keys).bit_length()))
 
 
 def _bitmap(keys: DataFrame, bits: int) -> np.ndarray:
@@ -107,9 +107,9 @@ def _bitmap(keys: DataFrame, bits: int) -> np.ndarray:
     places = F.array(F.shiftrightunsigned("key", 64 - bits), F.col("key").bitwiseAND(F.lit((1 << bits) - 1)))
     words = (keys.select(F.explode(places).alias("at"))
              .groupBy(F.shiftright("at", 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(at & 63 AS INT))")).alias("bits")).toPandas())
+             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(at & 63 AS INT))")).alias("bits")).toArrow())
     out = np.zeros(1 << (bits - 6), np.int64)
-    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    out[words.column("word").to_numpy()] = words.column("bits").to_numpy()
     return out.view(np.uint64)
 
 
