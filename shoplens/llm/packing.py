@@ -25,8 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.token_files import Encoder, shared_encoder, slices
-from shoplens.llm.words import documents, texts_of
+from shoplens.llm.token_files import Encoder, shared_encoder
+from shoplens.llm.words import documents, slices, texts_of
 
 CAPACITY = 4096
 # Sequences per block, and the part of a sequence that is left for cut items.

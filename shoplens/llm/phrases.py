@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shoplens.llm.words import LINE_ENDS, SPACES, byte_codes, documents, mix, stored, texts_of, word_spans
+from shoplens.llm.words import LINE_ENDS, SPACES, byte_codes, documents, mix, slices, stored, texts_of, word_spans
 
 MIN_COUNT, LONGEST, TOP = 30, 4, 2000
 # One document in SAMPLE proposes phrases.
 SAMPLE = 8
 # Bytes of text that are counted at a time, and the most bits of a bitmap, as a power of two.
-_BYTES, _MOST_BITS = 1 << 23, 27
+_BYTES, _MOST_BITS = 1 << 22, 27
 
 _MARKS = b".,;:!?" + LINE_ENDS
 _CODES = byte_codes(SPACES + _MARKS)
@@ -69,8 +69,8 @@ class _Run:
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
     parts, size = [], 0
-    for batch in batches:
-        for lang, text in zip(batch.column("lang").to_pylist(), texts_of(batch)):
+    for some in (x for batch in batches for x in slices(batch)):
+        for lang, text in zip(some.column("lang").to_pylist(), texts_of(some)):
             text = text or b""
             while text:
                 # A long text is cut where no phrase goes on.

@@ -27,7 +27,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +34,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from shoplens.llm.words import byte_codes, documents, mix, stored, texts_of, word_spans
+from shoplens.llm.words import byte_codes, documents, mix, slices, stored, texts_of, word_spans
 from shoplens.session import work_dir
 
-# Bytes of text that are encoded at a time (more for a longer text), and words that a task remembers.
-_BYTES, _REMEMBERED = 1 << 21, 2_000_000
+# Words that a task remembers.
+_REMEMBERED = 2_000_000
 
 _PLACES = "doc_id long, copy int, shard int, first long, n_tokens long"
 
@@ -325,15 +324,6 @@ class TokenStore:
                 .select("doc_id", "copy", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids"))
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of about ``_BYTES`` of text."""
-    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BYTES, prepend=0))
-    for start, end in zip([0, *cuts], [*cuts, len(batch)]):
-        if end > start:
-            yield batch.slice(start, end - start)
-
-
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int, by_word: bool = False) -> TokenStore:
     """Encode every text of ``docs`` (``doc_id``, ``text``) into a new store at ``path``.
 

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ WHITE = r"[\x20\x09-\x0D]+"
 # Odd multiplier of the polynomial hash, and the longest stretch of text hashed at once.
 _BASE = 0x9E3779B97F4A7C15
 _STRETCH = 1 << 20
+# Bytes of text that are taken out of a batch at a time.
+_SLICE = 1 << 21
 _GAP = re.compile(rb"[\x20\x09-\x0D]")
 LINE_ENDS = b"\n\x0b\x0c\r"
 SPACES = b" \t" + LINE_ENDS
@@ -116,6 +119,15 @@ def texts_of(batch: pa.RecordBatch, name: str = "text") -> list[bytes | None]:
     return batch.column(name).cast(pa.large_binary()).to_pylist()
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``_SLICE`` bytes of text; a longer text is a part of its own."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _SLICE, prepend=0))
+    for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
