@@ -5,6 +5,7 @@ The join is a grouped prefix join:
 1. Every document becomes the set of its distinct word shingles, sorted in one
    order for the whole corpus: very common shingles last. Two sets that are
    similar enough must share a shingle in their prefixes.
+   Prefix shingles that no other set has are left out from here on.
 2. Sets with the same prefix and size collapse into one group, and groups that
    share a prefix shingle and have compatible sizes form a neighbourhood. Each
    neighbourhood is named after its smallest group, so groups that share many
@@ -33,12 +34,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shoplens.llm.bitmaps import bitmap, bits_for, held
 from shoplens.llm.words import documents, shingle_hashes, stored, texts_of, word_hashes
 from shoplens.operators.graphs import connected_components
 
 # Sets that are compared at a time, and shingles that are sent to a task for a neighbourhood at
 # most; larger ones are cut into blocks, and a task gets two of them.
-BLOCK, SHIPPED = 1024, 6_000_000
+BLOCK, SHIPPED = 1024, 2_000_000
 
 # Up to so many sets to compare, some 100 bytes each, travel to the texts; more are joined by a shuffle.
 FEW = 300_000
@@ -46,7 +48,11 @@ FEW = 300_000
 # A shingle counts as common when this share of the documents that a task counts together
 # hold it. At most COMMON_KEPT of them are put last in the order of shingles; the order
 # changes speed, never results.
-COMMON_SHARE, COMMON_KEPT, COUNTED_AT_ONCE = 0.002, 100_000, 4_000_000
+COMMON_SHARE, COMMON_KEPT, COUNTED_AT_ONCE = 0.002, 100_000, 1_000_000
+
+
+# A shingle's key without so many of its last bits is its short key.
+SHORT = 32
 
 
 @dataclass(frozen=True)
@@ -127,29 +133,56 @@ def _parities(shingles: np.ndarray) -> bytes:
 
 
 def shingle_sets(docs: DataFrame, how: Similarity, common: np.ndarray) -> DataFrame:
-    """(doc_id, set_id, size, group_id, prefix, parities): a row per document; ``set_id`` is NULL for empty sets."""
+    """(doc_id, set_id, size, group_id, prefix, rest, last, parities): a row per document; ``set_id`` is NULL for empty sets.
+
+    ``rest`` counts the shingles beyond the prefix, with those of equal short keys in it, and ``last`` is its last short key.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys_of = _order(common)
         for batch in batches:
-            ids, sizes, groups, prefixes, parities = [], [], [], [], []
+            ids, sizes, groups, prefixes, rests, lasts, parities = [], [], [], [], [], [], []
             for text in texts_of(batch):
                 shingles = np.unique(shingle_hashes(word_hashes(text), how.words))
                 sizes.append(n := len(shingles))
                 keys = np.sort(keys_of(shingles))[:how.prefix(n)] if n else shingles
                 ids.append(_set_id(shingles) if n else None)
                 prefixes.append(_as_long(keys))
+                short = np.unique(keys >> np.uint64(SHORT))
+                rests.append(n - len(short))
+                lasts.append(int(short[-1]) if n else 0)
                 parities.append(_parities(shingles) if n else None)
                 digest = hashlib.blake2b(keys.tobytes() + n.to_bytes(8, "little"), digest_size=8).digest()
                 groups.append(int.from_bytes(digest, "little", signed=True))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(sizes, pa.int64()),
                  pa.array(groups, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
-                 pa.array(parities, pa.binary())],
-                ["doc_id", "set_id", "size", "group_id", "prefix", "parities"])
+                 pa.array(rests, pa.int64()), pa.array(lasts, pa.int32()), pa.array(parities, pa.binary())],
+                ["doc_id", "set_id", "size", "group_id", "prefix", "rest", "last", "parities"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        sets, "doc_id long, set_id binary, size long, group_id long, prefix array<long>, parities binary")
+        sets, "doc_id long, set_id binary, size long, group_id long, prefix array<long>, rest long, last int, parities binary")
+
+
+def with_shared_prefixes(sets: DataFrame) -> DataFrame:
+    """Leave out the prefix shingles that only one of ``sets`` has, by a bitmap of those that occur twice.
+
+    Shingles are counted by their short keys, so a few that occur once may stay.
+    """
+    often = stored(sets.select(F.explode("prefix").alias("key")).groupBy(F.shiftright("key", SHORT).cast("int").alias("key"))
+                   .agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key"), "shared-shingles")
+    shared = sets.sparkSession.sparkContext.broadcast(bitmap(often, bits_for(often.count()), width=64 - SHORT - 1))
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix = batch.column("prefix")
+            keys = prefix.flatten().to_numpy()
+            kept = held(shared.value, keys.view(np.uint64) >> np.uint64(SHORT), width=64 - SHORT - 1)
+            ends = np.concatenate([[0], np.cumsum(kept)])[np.concatenate([[0], np.cumsum(prefix.value_lengths().to_numpy())])]
+            at = batch.schema.get_field_index("prefix")
+            yield batch.set_column(at, "prefix", pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[kept])))
+
+    return sets.mapInArrow(prune, sets.schema)
 
 
 def neighbourhoods(groups: DataFrame, how: Similarity) -> DataFrame:
@@ -252,23 +285,21 @@ def possible_members(members: DataFrame, groups: DataFrame, how: Similarity) ->
     """Drop members whose prefix rules out enough overlap with every other member of the hub."""
 
     def judge(table: pa.Table) -> pa.Table:
-        sizes = table.column("size").to_numpy()
+        sizes, rest, ends = (table.column(c).to_numpy() for c in ("size", "rest", "last"))
         if len(sizes) < 2:
             return table.select(["hub", "group_id"]).slice(0, 0)
         prefixes = [np.unique(x) for x in _lists(table.column("prefix"))]
-        # What the set may share beyond the shorter prefix, and where short keys coincide.
-        rest = sizes - np.array([len(p) for p in prefixes])
-        ends = np.array([p[-1] for p in prefixes])
+        # What the set may share beyond the shorter prefix, and where short keys coincide, is in ``rest``.
         first = ends[:, None] <= ends[None, :]
         most = _overlaps(prefixes) + np.where(first, rest[:, None], rest[None, :])
         possible = most >= how.needed(sizes[:, None], sizes[None, :])
         np.fill_diagonal(possible, False)
         return table.select(["hub", "group_id"]).filter(pa.array(possible.any(axis=1)))
 
-    short = F.transform("prefix", lambda x: F.shiftright(x, 32).cast("int"))
+    short = F.transform("prefix", lambda x: F.shiftright(x, SHORT).cast("int"))
     rows = _paired(members, "group_id", F.ceil(F.count(F.lit(1)) / BLOCK)).join(
-        groups.select("group_id", "size", short.alias("prefix")), "group_id")
-    return _compare(rows.select("hub", "pair", "group_id", "size", "prefix"), judge,
+        groups.select("group_id", "size", "rest", "last", short.alias("prefix")), "group_id")
+    return _compare(rows.select("hub", "pair", "group_id", "size", "rest", "last", "prefix"), judge,
                     "hub long, group_id long").distinct()
 
 
@@ -386,8 +417,9 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFram
     full = rows.filter("size > 0")
     sets = full.groupBy("set_id").agg(F.min("group_id").alias("group_id"), F.min("doc_id").alias("doc_id"),
                                       F.first("size").alias("size"), F.first("parities").alias("parities"))
-    groups = stored(full.groupBy("group_id").agg(
-        F.first("size").alias("size"), F.first("prefix").alias("prefix"),
+    prefixes = with_shared_prefixes(full.select("group_id", "set_id", "size", "prefix", "rest", "last"))
+    groups = stored(prefixes.groupBy("group_id").agg(
+        *[F.first(c).alias(c) for c in ("size", "prefix", "rest", "last")],
         (F.min("set_id") != F.max("set_id")).alias("several")), "shingle-groups")
     near = _uncovered(stored(neighbourhoods(groups, how), "neighbourhoods"))
     filtered = _uncovered(stored(possible_members(near, groups, how), "possible-members"))
@@ -400,7 +432,7 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFram
     joined = classes.join(named, "component").select("set_id", F.col("least.doc_id").alias("linked_id"),
                                                      F.col("least.set_id").alias("linked_set"))
     own = sets.select("set_id", F.col("doc_id").alias("own_id"))
-    return (rows.drop("prefix", "group_id", "parities").join(own.join(joined, "set_id", "left"), "set_id", "left")
+    return (rows.select("doc_id", "set_id", "size").join(own.join(joined, "set_id", "left"), "set_id", "left")
             .select("doc_id", "set_id", "size",
                     F.when(F.col("size") == 0, F.col("doc_id"))
                     .otherwise(F.coalesce("linked_id", "own_id")).alias("component_id"),

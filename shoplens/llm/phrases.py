@@ -27,13 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shoplens.llm.bitmaps import bitmap, bits_for, held
 from shoplens.llm.words import LINE_ENDS, SPACES, byte_codes, documents, mix, slices, stored, texts_of, word_spans
 
 MIN_COUNT, LONGEST, TOP = 30, 4, 2000
 # One document in SAMPLE proposes phrases.
 SAMPLE = 8
-# Bytes of text that are counted at a time, and the most bits of a bitmap, as a power of two.
-_BYTES, _MOST_BITS = 1 << 22, 27
+# Bytes of text that are counted at a time.
+_BYTES = 1 << 22
 
 _MARKS = b".,;:!?" + LINE_ENDS
 _CODES = byte_codes(SPACES + _MARKS)
@@ -62,7 +63,7 @@ class _Run:
         """Where phrases of ``length`` words start, within one piece, whose two parts are proposed."""
         found = self.piece[length - 1:] == self.piece[:len(self.piece) - length + 1]
         if proposed is not None:
-            part = _held(proposed, self.keys[length - 2])
+            part = held(proposed, self.keys[length - 2])
             found = found & part[:-1] & part[1:]
         return np.flatnonzero(found)
 
@@ -97,68 +98,47 @@ def _count(docs: DataFrame, keys_of: Callable[[_Run], list[np.ndarray]]) -> Data
     return docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _bits(keys: int) -> int:
-    """The size of a bitmap for so many keys, as a power of two: at least 32 bits for each, within bounds."""
-    return min(_MOST_BITS, max(16, (32 * keys).bit_length()))
+def count_phrases(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
+    """(key, n) of everything with ``min_count`` occurrences.
 
-
-def _bitmap(keys: DataFrame, bits: int) -> np.ndarray:
-    """A bitmap of ``2 ** bits`` bits in which each key sets two; no more rows than it has words reach the driver."""
-    places = F.array(F.shiftrightunsigned("key", 64 - bits), F.col("key").bitwiseAND(F.lit((1 << bits) - 1)))
-    words = (keys.select(F.explode(places).alias("at"))
-             .groupBy(F.shiftright("at", 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(at & 63 AS INT))")).alias("bits")).toArrow())
-    out = np.zeros(1 << (bits - 6), np.int64)
-    out[words.column("word").to_numpy()] = words.column("bits").to_numpy()
-    return out.view(np.uint64)
-
-
-def _held(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bits = 64 * len(bitmap)
-    found = np.ones(len(keys), bool)
-    for at in (keys >> np.uint64(65 - bits.bit_length()), keys & np.uint64(bits - 1)):
-        found &= (bitmap[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
-    return found
-
-
-def count_phrases(docs: DataFrame, min_count: int) -> DataFrame:
-    """(key, n) of every phrase of one to ``LONGEST`` words with ``min_count`` occurrences, and of each language's words."""
+    First words, and the sums of each language's words; then phrases of two to ``LONGEST`` words.
+    """
     broadcast = docs.sparkSession.sparkContext.broadcast
     words = lambda run: [np.concatenate([run.keys[0], run.lang_keys[run.lang]])]
     frequent = stored(_count(docs, words).filter(F.col("n") >= min_count), "frequent-words")
-    bits = _bits(4 * frequent.count())
-    known = _bitmap(frequent, bits)
+    bits = bits_for(4 * frequent.count())
+    known = bitmap(frequent, bits)
     shared = broadcast(known)
 
     def sampled(run: _Run) -> list[np.ndarray]:
-        held = _held(shared.value, run.keys[0])
+        word = held(shared.value, run.keys[0])
         pairs = run.phrases(2, shared.value)
         triples = run.phrases(3, None)
-        triples = triples[held[triples] & held[triples + 1] & held[triples + 2]]
+        triples = triples[word[triples] & word[triples + 1] & word[triples + 2]]
         return [np.concatenate([run.keys[1][pairs], run.keys[2][triples]])]
 
     # Two in a sample of an eighth stand for fewer than the least count, so that few frequent phrases are overlooked.
     in_sample = max(2, min_count // (2 * SAMPLE))
     sample = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(SAMPLE)) == 0)
-    proposed = known | _bitmap(_count(sample, sampled).filter(F.col("n") >= in_sample), bits)
-    before = None
+    proposed = known | bitmap(_count(sample, sampled).filter(F.col("n") >= in_sample), bits)
+    before, found = None, None
     while True:
         shared, earlier = broadcast(proposed), broadcast(before)
 
         def possible(run: _Run) -> list[np.ndarray]:
-            found = []
+            keys = []
             for length in range(2, LONGEST + 1):
                 at = run.phrases(length, shared.value)
                 if earlier.value is not None:
                     at = np.setdiff1d(at, run.phrases(length, earlier.value), assume_unique=True)
-                found.append(run.keys[length - 1][at])
-            return [np.concatenate(found)]
+                keys.append(run.keys[length - 1][at])
+            return [np.concatenate(keys)]
 
         counted = stored(_count(docs, possible).filter(F.col("n") >= min_count), "frequent-phrases")
-        frequent = frequent.unionByName(counted)
-        before, proposed = proposed, proposed | _bitmap(counted, bits)
+        found = counted if found is None else found.unionByName(counted)
+        before, proposed = proposed, proposed | bitmap(counted, bits)
         if not _misses(counted, before):
-            return frequent
+            return frequent, found
 
 
 def _misses(keys: DataFrame, proposed: np.ndarray) -> bool:
@@ -167,8 +147,7 @@ def _misses(keys: DataFrame, proposed: np.ndarray) -> bool:
 
     def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = _held(shared.value, batch.column("key").to_numpy().view(np.uint64))
-            yield batch.filter(pa.array(~held))
+            yield batch.filter(pa.array(~held(shared.value, batch.column("key").to_numpy().view(np.uint64))))
 
     return bool(keys.select("key").mapInArrow(missing, "key long").take(1))
 
@@ -177,18 +156,28 @@ _DESCRIBED = "key long, lang string, lang_key long, phrase string, lefts array<l
 
 
 def describe_phrases(docs: DataFrame, phrases: DataFrame) -> DataFrame:
-    """The words, the language and the keys of the parts of each phrase in ``phrases`` (key), and of a few others.
+    """The words, the language and the keys of the parts of each phrase in ``phrases`` (key, a).
 
-    ``lefts`` and ``rights`` are the two parts of a phrase that is cut after its first, second or third word.
+    ``lefts`` and ``rights`` are the two parts of a phrase that is cut after
+    its first, second or third word. Most phrases are met in a small part of
+    the documents; only the rest are looked for in all of them.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(phrases, _bits(phrases.count())))
+    some = docs.filter(F.pmod(F.xxhash64("text", "doc_id"), F.lit(2 * SAMPLE)) == 0)
+    met = stored(_described(some, phrases).join(phrases, "key"), "described-phrases")
+    rest = stored(phrases.join(met, "key", "left_anti"), "phrases-to-describe")
+    return met.unionByName(stored(_described(docs, rest).join(rest, "key"), "described-phrases"))
+
+
+def _described(docs: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The phrases of ``docs`` that are in ``phrases``, and a few others."""
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap(phrases, bits_for(phrases.count())))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.empty(0, np.uint64)
         for run in _runs(batches):
             for length in range(2, LONGEST + 1):
                 at = run.phrases(length, None)
-                at = at[_held(shared.value, run.keys[length - 1][at])]
+                at = at[held(shared.value, run.keys[length - 1][at])]
                 keys, first = np.unique(run.keys[length - 1][at], return_index=True)
                 new = ~np.isin(keys, seen, assume_unique=True)
                 keys, at = keys[new], at[first[new]]
@@ -217,9 +206,9 @@ def find_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     the language. NULL texts are empty, and a NULL ``lang`` is ``und``.
     """
     docs = docs.select("doc_id", F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    counts = count_phrases(docs, min_count)
-    described = describe_phrases(docs, counts.select("key")).join(counts.withColumnRenamed("n", "a"), "key")
-    described = stored(described, "described-phrases")
+    words, phrases = count_phrases(docs, min_count)
+    described = describe_phrases(docs, phrases.withColumnRenamed("n", "a"))
+    counts = words.unionByName(phrases)
 
     sides = F.posexplode(F.arrays_zip("lefts", "rights")).alias("cut", "sides")
     of = lambda side: counts.select(F.col("key").alias(side), F.col("n").alias(side[0]))
@@ -240,7 +229,7 @@ def find_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     share = F.pmod(F.xxhash64("phrase"), F.lit(64))
     ranked = (kept.withColumn("share", share).withColumn("rank", among("lang", "share")).filter(F.col("rank") <= top)
               .withColumn("rank", among("lang")).filter(F.col("rank") <= top))
-    return (ranked.join(counts.select(F.col("key").alias("lang_key"), "n"), "lang_key")
+    return (ranked.join(words.select(F.col("key").alias("lang_key"), "n"), "lang_key")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
 
 

@@ -37,8 +37,8 @@ from tokenizers import Tokenizer
 from shoplens.llm.words import byte_codes, documents, mix, slices, stored, texts_of, word_spans
 from shoplens.session import work_dir
 
-# Words that a task remembers.
-_REMEMBERED = 2_000_000
+# Words that a task remembers by their hashes, and as texts.
+_REMEMBERED, _STEMS = 2_000_000, 200_000
 
 _PLACES = "doc_id long, copy int, shard int, first long, n_tokens long"
 
@@ -164,6 +164,8 @@ class Encoder:
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
         """The ids of distinct words."""
+        if len(self.stems) > _STEMS:
+            self.stems = {}
         parts = [p.groups() if self.parts_marks and (p := _MARKED.fullmatch(w)) else (w, "") for w in words]
         new = {x for part in parts for x in part} - self.stems.keys()
         latin = [w for w in new if self.latin and _LATIN.fullmatch(w)]
