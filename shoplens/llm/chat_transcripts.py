@@ -21,9 +21,11 @@ def _numbered_turns(turns: DataFrame) -> DataFrame:
     ``a`` and ``b`` are two independent hashes of the turns up to this one.
     """
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "h1", "h2")
+    # Hashes pass over NULLs, so which of the two is NULL is hashed too.
+    said = ["role", "text", F.isnull("role"), F.isnull("text")]
     hashed = turns.filter("conv_id IS NOT NULL").select(
-        "conv_id", "turn", "role", "text", F.xxhash64("role", "text").alias("h1"),
-        F.xxhash64(F.lit("b"), "text", "role").alias("h2"))
+        "conv_id", "turn", "role", "text", F.xxhash64(*said).alias("h1"),
+        F.xxhash64(F.lit("b"), *said[::-1]).alias("h2"))
     same = [F.lag(c).over(in_order).eqNullSafe(F.col(c)) for c in ("turn", "h1", "h2")]
     fresh = hashed.withColumn("again", (F.row_number().over(in_order) > 1) & same[0] & same[1] & same[2])
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)

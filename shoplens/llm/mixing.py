@@ -1,8 +1,8 @@
 """Mix sources to target weights by temperature.
 
-A source's share of the mix is its share of all tokens raised to a power
-between 0 and 1: 1 keeps the sources as they are, 0 makes them equal. The
-power is found by bisection: the lowest one whose mix repeats no document more
+A source's share of the mix is its share of all tokens raised to a power:
+1 keeps the sources as they are, 0 makes them equal, and more than 1 favours
+large ones. The power is found by bisection: the lowest one whose mix repeats no document more
 often than a limit, or the one whose mix has a given entropy. The mix is then
 realised as whole passes over each source, and a part of one more. The largest
 source gets one whole pass, so every document stays in the mix.
@@ -29,10 +29,14 @@ def word_count(text: str = "text") -> Column:
 
 
 def _bisect(reached: Callable[[float], bool]) -> float:
-    """The lowest power from 0 to 1 at which a condition holds that holds from some power on."""
+    """The lowest power from 0 on at which a condition holds that holds from some power on."""
     low, high = 0.0, 1.0
     if reached(low):
         return low
+    while not reached(high):
+        low, high = high, 2 * high
+        if high > 64:
+            raise ValueError("no mix of these sources is as uneven as that")
     for _ in range(60):
         middle = (low + high) / 2
         low, high = (low, middle) if reached(middle) else (middle, high)
@@ -75,18 +79,21 @@ def mix(docs: DataFrame, repeats: float | None = REPEATS, entropy: float | None
     three new ones are replaced.
     """
     size = word_count() if size is None else size
-    docs = docs.drop("mix_pass", "mix_block", "mix_order", "mix_rate", "mix_at", "mix_tokens", "mix_source")
+    docs = docs.drop("mix_pass", "mix_block", "mix_order")
+    own = "mix_"
+    while any(c.startswith(own) for c in docs.columns):
+        own += "_"
     tokens = docs.groupBy(source).agg(F.sum(size).alias("n")).collect()
     rates = passes({r[0]: r[1] for r in tokens}, repeats, entropy)
     table = docs.sparkSession.createDataFrame(
         [(r[0], r[1], float(rates[r[0]])) for r in tokens],
-        f"mix_source {docs.schema[source].dataType.simpleString()}, mix_tokens long, mix_rate double")
+        f"{own}source {docs.schema[source].dataType.simpleString()}, {own}tokens long, {own}rate double")
     place = F.xxhash64(F.lit(seed), *(F.col(c) for c in docs.columns))
-    ordered = running_totals(docs, F.col(source), place, size, "mix_at")
-    share = F.col("mix_at") / F.col("mix_tokens")
-    copies = F.greatest(F.ceil(F.round(F.col("mix_rate") - share, 9)), F.lit(1)).cast("int")
-    when = (F.col("mix_pass") + share) / F.col("mix_rate")
-    return (ordered.join(table, F.col(source).eqNullSafe(F.col("mix_source")))
+    ordered = running_totals(docs, F.col(source), place, size, own + "at")
+    share = F.col(own + "at") / F.col(own + "tokens")
+    copies = F.greatest(F.ceil(F.round(F.col(own + "rate") - share, 9)), F.lit(1)).cast("int")
+    when = (F.col("mix_pass") + share) / F.col(own + "rate")
+    return (ordered.join(table, F.col(source).eqNullSafe(F.col(own + "source")))
             .withColumn("mix_pass", F.explode(F.sequence(F.lit(0), copies - 1)))
             .withColumn("mix_block", F.least(F.floor(when * blocks), F.lit(blocks - 1)).cast("int"))
             .withColumn("mix_order", F.xxhash64(F.lit(seed), "mix_pass", *(F.col(c) for c in docs.columns)))

@@ -34,7 +34,7 @@ MIN_COUNT, LONGEST, TOP = 30, 4, 2000
 # One document in SAMPLE proposes phrases.
 SAMPLE = 8
 # Bytes of text that are counted at a time.
-_BYTES = 1 << 22
+_BYTES = 1 << 21
 
 _MARKS = b".,;:!?" + LINE_ENDS
 _CODES = byte_codes(SPACES + _MARKS)

@@ -1,7 +1,8 @@
 """Shards of near-equal bytes that are compact in the documents' metadata: a k-d tree.
 
 Each node is split at the weighted median of the dimension in which it is
-widest, until its leaves reach the target size. Medians are found by counting:
+widest, until there is a leaf for every shard. A node that becomes an odd number
+of shards is split at the smaller half's share instead. Medians are found by counting:
 each round sums the bytes of every node over 4,096 equal steps of its key range
 and goes on within the step that holds the middle. The driver sees one row for
 each node only.
@@ -57,19 +58,25 @@ def _medians(rows: DataFrame, cuts: dict[int, tuple[int, int]]) -> dict[int, int
     return low
 
 
-def kd_leaves(rows: DataFrame, target: float) -> DataFrame:
-    """Add ``shard`` to rows with ``keys`` (array of dimension keys) and ``size``; leaves hold about ``target``."""
+def kd_leaves(rows: DataFrame, shards: int) -> DataFrame:
+    """Add ``shard`` to rows with ``keys`` (array of dimension keys) and ``size``; ``shards`` leaves of near-equal size."""
     dims = range(len(rows.first()["keys"])) if rows.take(1) else range(0)
     rows = rows.withColumn("node", F.lit(1).cast("long"))
     coordinate = lambda d: F.shiftright(F.col("keys")[d], _HASH)
+    becomes = {1: shards}
     while True:
         spread = [(F.max(coordinate(d)) - F.min(coordinate(d))).alias(f"d{d}") for d in dims]
         nodes = rows.groupBy("node").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"), *spread).collect()
-        wide = [r for r in nodes if r["size"] > 1.5 * target and r["n"] > 1]
+        # A split that moved no row leaves equal keys, which can't be parted.
+        stuck = {r["node"] for r in nodes if r["node"] > 1 and r["node"] ^ 1 not in {x["node"] for x in nodes}}
+        wide = [r for r in nodes if becomes[r["node"]] > 1 and r["n"] > 1 and r["node"] not in stuck]
         if not wide:
             break
-        cuts = {r["node"]: (1 + max(dims, key=lambda d: r[f"d{d}"]), r["size"] // 2) for r in wide}
+        cuts = {r["node"]: (1 + max(dims, key=lambda d: r[f"d{d}"]),
+                            r["size"] * (becomes[r["node"]] // 2) // becomes[r["node"]]) for r in wide}
         at = _medians(rows, cuts)
+        for node in cuts:
+            becomes[2 * node], becomes[2 * node + 1] = becomes[node] // 2, becomes[node] - becomes[node] // 2
         table = rows.sparkSession.createDataFrame([(n, d, at[n]) for n, (d, _) in cuts.items()],
                                                   "node long, dimension int, first_right long")
         right = F.element_at("keys", F.col("dimension")) >= F.col("first_right")
@@ -78,9 +85,7 @@ def kd_leaves(rows: DataFrame, target: float) -> DataFrame:
                              .otherwise(2 * F.col("node") + right.cast("long")))
                  .drop("dimension", "first_right"))
         rows = stored(split, "kd-nodes")
-        if rows.select("node").distinct().count() == len(nodes):
-            break  # equal keys only: nothing can be parted further
-    leaves = sorted((r["node"] for r in rows.select("node").distinct().collect()), key=lambda n: bin(n)[3:])
+    leaves = sorted((r["node"] for r in nodes), key=lambda n: bin(n)[3:])
     table = rows.sparkSession.createDataFrame(list(zip(leaves, range(len(leaves)))), "node long, shard int")
     return rows.join(F.broadcast(table), "node").drop("node")
 
@@ -105,7 +110,7 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
             label_key(F.col("source")), label_key(F.col("lang"))]
     rows = meta.select("doc_id", "size", "text_crc32",
                        F.array(*(F.shiftleft(k.cast("long"), _HASH) + own for k in keys)).alias("keys"))
-    leaves = kd_leaves(stored(rows, "kd-keys"), low[3] / shards)
+    leaves = kd_leaves(stored(rows, "kd-keys"), shards)
     return running_totals(leaves.drop("keys"), F.col("shard"), F.xxhash64("doc_id", "text_crc32"),
                           F.lit(1).cast("long"), "slot")
 
