@@ -8,6 +8,8 @@ Run with ``spark-submit -m``-style launchers or ``python -m shoplens.jobs``:
     python -m shoplens.jobs order-relay --source hdfs:///landing/changelog --root hdfs:///shop
     python -m shoplens.jobs startup-counts --kafka broker:9092 --root hdfs:///shop
     python -m shoplens.jobs daily-users --kafka broker:9092 --root hdfs:///shop
+    python -m shoplens.jobs sale-details --source hdfs:///landing/changelog --root hdfs:///shop
+    python -m shoplens.jobs erase-contacts --root hdfs:///shop --users 4711,4712
     python -m shoplens.jobs compact --root hdfs:///shop --cutoff 2026-03-29
     python -m shoplens.jobs fold-counts --root hdfs:///shop --cutoff 2026-03-29
 
@@ -28,6 +30,7 @@ from shoplens.schemas import TABLES
 from shoplens.sinks import facts as fx
 from shoplens.sinks.compaction import compact_days
 from shoplens.sinks.files import path_exists
+from shoplens.sinks.repairs import erase_contacts
 from shoplens.sources.streams import topic_stream
 from shoplens.sources.tables import FILES_PER_TRIGGER
 from shoplens.operators.logs import parse_startups
@@ -37,6 +40,7 @@ from shoplens.streaming.dedup import dedup_daily_users
 from shoplens.streaming.ingest import IngestPaths, start_order_ingest, start_startup_ingest
 from shoplens.streaming.relays import RelayPaths, start_collector_routing, start_order_relay
 from shoplens.streaming.runner import start_batches
+from shoplens.streaming.sale_details import SalePaths, start_sale_details
 
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -58,13 +62,15 @@ def _files(spark: SparkSession, args, table: str):
 def run(argv: list[str] | None = None, spark: SparkSession | None = None):
     parser = argparse.ArgumentParser(prog="shoplens.jobs", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=["startup-ingest", "order-ingest", "collector-routing", "order-relay",
-                                        "startup-counts", "order-counts", "daily-users", "compact", "fold-counts"])
+                                        "startup-counts", "order-counts", "daily-users", "sale-details", "compact", "fold-counts",
+                                        "erase-contacts"])
     parser.add_argument("--root", required=True, help="folder holding the tables, topics and checkpoints")
     parser.add_argument("--kafka", help="Kafka bootstrap servers; topics are read from --source without it")
     parser.add_argument("--source", help="input folder of Parquet files (topics, posts or change log)")
     parser.add_argument("--max-per-trigger", type=int, default=None, help="Kafka offsets per micro-batch")
     parser.add_argument("--max-files", type=int, default=FILES_PER_TRIGGER, help="files per micro-batch for file sources")
     parser.add_argument("--cutoff", help="compact or fold days strictly before this yyyy-MM-dd")
+    parser.add_argument("--users", help="users whose contact data is erased, separated by commas")
     parser.add_argument("--available-now", action="store_true", help="drain the input and stop")
     args = parser.parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"shoplens-{args.job}").getOrCreate()
@@ -108,6 +114,15 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None):
         deduped = dedup_daily_users(parse_startups(_topic(spark, args, "app_startup", "log_messages")))
         query = start_batches(deduped, f"{root}/checkpoints/daily-users",
                               daily_user_partials(f"{root}/counts/daily_users"), available_now=args.available_now)
+    elif args.job == "sale-details":
+        paths = SalePaths(changes=f"{root}/sale_changes", details=f"{root}/sale_details",
+                          quarantine=f"{root}/rejects/sale-details", checkpoint=f"{root}/checkpoints/sale-details")
+        query = start_sale_details(_files(spark, args, "change_entries"), paths, available_now=args.available_now)
+    elif args.job == "erase-contacts":
+        if not args.users:
+            parser.error("erase-contacts needs --users")
+        erase_contacts(spark, f"{root}/order_fact", args.users.split(","))
+        return None
     elif args.job == "compact":
         for table, schema, day_col in (("startup_fact", fx.STARTUP_FACT_STORED, "logDate"),
                                        ("order_fact", fx.ORDER_FACT_STORED, fx.ORDER_DAY)):

@@ -230,6 +230,29 @@ def test_compaction_that_stops_or_meets_a_late_batch_keeps_every_row_once(spark,
     assert compact_days(spark, path, fx.STARTUP_FACT_STORED, "logDate", "2026-03-29") == []
 
 
+def test_one_wrong_time_does_not_silence_later_users(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    microseconds = json.dumps({"type": "startup", "mid": "m", "uid": "wrong", "ts": 1000 * _ms(1, 2)})
+    _land(spark, f"{base}/landing", 0, [*_rows([("a", 1, 1)]), ("app_startup", 0, 9, dt.datetime(2024, 1, 1, 2), microseconds)])
+    for n, user in enumerate("bc", 1):
+        _land(spark, f"{base}/landing", n, _rows([(user, 1, 3)], 10 * n))
+    _dedup_run(spark, f"{base}/landing", f"{base}/out", f"{base}/ckpt")
+    assert {r.uid for r in spark.read.parquet(f"{base}/out").collect()} == {"a", "b", "c", "wrong"}
+
+
+def test_a_backlog_is_read_in_several_batches(spark):
+    from shoplens.sources.streams import topic_stream
+    from shoplens.streaming.runner import start_batches
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.createDataFrame(_rows([(str(i), 1, 1) for i in range(20)]), TABLES["log_messages"])
+    rows.repartition(20, "kafka_offset").sortWithinPartitions("kafka_offset").write.option("maxRecordsPerFile", 1).parquet(
+        f"{base}/log_messages.parquet")
+    sizes = []
+    drain(start_batches(topic_stream(spark, topic="app_startup", data_dir=base), f"{base}/ckpt",
+                        lambda batch, key: sizes.append(batch.count()), available_now=True))
+    assert len(sizes) > 1 and sum(sizes) == 20
+
+
 def test_table_order_batches_are_consecutive(spark, sf_small):
     from shoplens.plans.storage import table_order_batches
     from shoplens.sources.tables import read_topic
