@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from shoplens.functions.json import evaluate_once, is_object, parse_record
 from shoplens.functions.timeparts import epoch_parts
 from shoplens.operators import activity as a
 from shoplens.operators import metrics as m
 from shoplens.operators.engagement import engagement_by_channel
 from shoplens.operators.logs import classify_startups, startup_rejects
+from shoplens.operators.recommendations import recommend
 from shoplens.plans import inputs
 from shoplens.plans.sql_views import ORDER_ROWS_SQL, STARTUP_ROWS_SQL
 from shoplens.session import work_dir
@@ -126,6 +129,18 @@ def channel_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement_by_channel(inputs.startups(spark, data_dir), inputs.events(spark, data_dir))
 
 
+def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten shop items to offer each user, learned from who acted on which items."""
+    # An item given as text or a fraction fails the record.
+    logs = evaluate_once(read_topic(spark, data_dir, "log_messages", "app_event").select("value"),
+                         r=parse_record(F.col("value"), T.StructType.fromDDL("type string, uid string, itemid bigint")))
+    acted = is_object(F.col("r")) & (F.col("r.type") == "event") & F.col("r.uid").isNotNull() & F.col("r.itemid").isNotNull()
+    uses = logs.filter(acted).groupBy("r.uid", "r.itemid").agg(F.count(F.lit(1)).alias("n"))
+    path = f"{work_dir(spark, 'item-uses')}/uses"
+    uses.write.parquet(path)  # many steps read it
+    return recommend(spark.read.schema(uses.schema).parquet(path))
+
+
 # ---- reference SQL ------------------------------------------------------------
 
 NEW_DEVICE_RETENTION_SQL = f"""WITH {STARTUP_ROWS_SQL},

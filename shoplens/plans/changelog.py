@@ -14,6 +14,7 @@ from shoplens.operators.metrics import order_amount
 from shoplens.schemas import AMOUNT_TYPE
 from shoplens.session import work_dir
 from shoplens.sinks.files import write_batch
+from shoplens.sinks.history import add_changes, read_history
 from shoplens.sinks.topics import read_topics
 from shoplens.sources.tables import read_table, stream_table
 from shoplens.streaming.relays import NEW_ORDER_TOPIC, RelayPaths, start_order_relay
@@ -135,6 +136,21 @@ def order_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(second.schema).parquet(f"{base}/v2")
 
 
+def order_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past state of every order with the time it held, from a stored history.
+
+    The log arrives in two batches, the later half first: what comes late takes
+    its place among the stored changes. Undecodable entries are quarantined.
+    """
+    base = work_dir(spark, "order-history")
+    entries = _entries(spark, data_dir)
+    write_batch(cdc.change_rejects(entries), f"{base}/quarantine", [], "history")
+    middle = entries.agg((F.min("seq") + F.max("seq")) / 2).first()[0] or 0
+    for half in (entries.filter(F.col("seq") > middle), entries.filter(F.col("seq") <= middle)):
+        add_changes(cdc.order_changes(cdc.decoded_changes(half)), f"{base}/history")
+    return read_history(spark, f"{base}/history")
+
+
 def change_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries, replays, rejects and changed rows per schema, table and event type."""
     changes = cdc.classify_changes(_entries(spark, data_dir))
@@ -236,8 +252,7 @@ SELECT name, array_to_string(list_transform(string_split(name, '_'),
          lambda w, i: CASE WHEN i = 1 THEN lower(w) ELSE upper(w[1]) || lower(w[2:]) END), '') AS camel
 FROM names"""
 
-ORDER_LATEST_STATE_SQL = f"""WITH {CHANGE_ROWS_SQL},
-changed AS (
+ORDER_VALUES_SQL = """changed AS (
   SELECT seq, event_type, rows, unnest(range(CAST(json_array_length(rows) AS BIGINT))) AS row_index
   FROM decoded
   WHERE schema_name = 'shopdb' AND table_name = 'order_info' AND event_type IN ('INSERT', 'UPDATE', 'DELETE')),
@@ -251,7 +266,20 @@ vals AS (
          list_filter(image, lambda x: x->>'$.name' = 'id')[1]->>'$.value' AS id,
          list_filter(image, lambda x: x->>'$.name' = 'order_status')[1]->>'$.value' AS order_status,
          list_filter(image, lambda x: x->>'$.name' = 'total_amount')[1]->>'$.value' AS total_amount
-  FROM images)
+  FROM images)"""
+
+ORDER_HISTORY_TABLE_SQL = f"""WITH {CHANGE_ROWS_SQL}, {ORDER_VALUES_SQL},
+times AS (SELECT DISTINCT seq, execute_time FROM change_entries),
+last_rows AS (
+  SELECT * FROM vals WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, seq ORDER BY row_index DESC) = 1),
+spans AS (
+  SELECT id, seq, order_status, total_amount, deleted, execute_time AS valid_from,
+         lead(execute_time) OVER (PARTITION BY id ORDER BY seq) AS valid_to
+  FROM last_rows JOIN times USING (seq))
+SELECT id, seq, order_status, total_amount, valid_from, valid_to FROM spans WHERE NOT deleted"""
+
+ORDER_LATEST_STATE_SQL = f"""WITH {CHANGE_ROWS_SQL}, {ORDER_VALUES_SQL}
 SELECT id, arg_max(order_status, seq * 1000000 + row_index) AS order_status,
        arg_max(total_amount, seq * 1000000 + row_index) AS total_amount,
        arg_max(deleted, seq * 1000000 + row_index) AS deleted, max(seq) AS last_seq
