@@ -8,6 +8,7 @@ Run with ``spark-submit -m``-style launchers or ``python -m shoplens.jobs``:
     python -m shoplens.jobs order-relay --source hdfs:///landing/changelog --root hdfs:///shop
     python -m shoplens.jobs startup-counts --kafka broker:9092 --root hdfs:///shop
     python -m shoplens.jobs daily-users --kafka broker:9092 --root hdfs:///shop
+    python -m shoplens.jobs app-sessions --kafka broker:9092 --root hdfs:///shop
     python -m shoplens.jobs sale-details --source hdfs:///landing/changelog --root hdfs:///shop
     python -m shoplens.jobs erase-contacts --root hdfs:///shop --users 4711,4712
     python -m shoplens.jobs compact --root hdfs:///shop --cutoff 2026-03-29
@@ -24,6 +25,7 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators.cdc import ORDER_SCHEMA, ORDER_TABLE, subscribe
 from shoplens.schemas import TABLES
@@ -41,6 +43,7 @@ from shoplens.streaming.ingest import IngestPaths, start_order_ingest, start_sta
 from shoplens.streaming.relays import RelayPaths, start_collector_routing, start_order_relay
 from shoplens.streaming.runner import start_batches
 from shoplens.streaming.sale_details import SalePaths, start_sale_details
+from shoplens.streaming.sessions import store_sessions
 
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -62,7 +65,7 @@ def _files(spark: SparkSession, args, table: str):
 def run(argv: list[str] | None = None, spark: SparkSession | None = None):
     parser = argparse.ArgumentParser(prog="shoplens.jobs", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=["startup-ingest", "order-ingest", "collector-routing", "order-relay",
-                                        "startup-counts", "order-counts", "daily-users", "sale-details", "compact", "fold-counts",
+                                        "startup-counts", "order-counts", "daily-users", "app-sessions", "sale-details", "compact", "fold-counts",
                                         "erase-contacts"])
     parser.add_argument("--root", required=True, help="folder holding the tables, topics and checkpoints")
     parser.add_argument("--kafka", help="Kafka bootstrap servers; topics are read from --source without it")
@@ -114,6 +117,11 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None):
         deduped = dedup_daily_users(parse_startups(_topic(spark, args, "app_startup", "log_messages")))
         query = start_batches(deduped, f"{root}/checkpoints/daily-users",
                               daily_user_partials(f"{root}/counts/daily_users"), available_now=args.available_now)
+    elif args.job == "app-sessions":
+        launches, events = (_topic(spark, args, topic, "log_messages").select(F.lit(topic).alias("topic"), "value")
+                            for topic in ("app_startup", "app_event"))
+        query = start_batches(launches.unionByName(events), f"{root}/checkpoints/app-sessions",
+                              store_sessions(f"{root}/app_sessions"), available_now=args.available_now)
     elif args.job == "sale-details":
         paths = SalePaths(changes=f"{root}/sale_changes", details=f"{root}/sale_details",
                           quarantine=f"{root}/rejects/sale-details", checkpoint=f"{root}/checkpoints/sale-details")

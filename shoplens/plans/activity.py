@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.functions.json import evaluate_once, is_object, parse_record
+from shoplens.functions.json import (INTEGER_KINDS, epoch_millis, evaluate_once, is_object, parse_record, variant_kind,
+                                     variant_text)
 from shoplens.functions.timeparts import epoch_parts
 from shoplens.operators import activity as a
 from shoplens.operators import metrics as m
 from shoplens.operators.engagement import engagement_by_channel
 from shoplens.operators.logs import classify_startups, startup_rejects
+from shoplens.operators.paths import common_paths
 from shoplens.operators.recommendations import recommend
 from shoplens.plans import inputs
 from shoplens.plans.sql_views import ORDER_ROWS_SQL, STARTUP_ROWS_SQL
@@ -141,8 +143,31 @@ def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(spark.read.schema(uses.schema).parquet(path))
 
 
+def active_users_any_range(spark: SparkSession, data_dir: str, lengths: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Exact users of the last 1, 7 and 30 days up to each day, from the stored sets of daily users."""
+    path = work_dir(spark, "daily-users")
+    merge_active_users(spark, a.active_pairs(inputs.startups(spark, data_dir)), path, "startups")
+    return a.users_in_ranges(read_active_users(spark, path), lengths)
+
+
+def page_path_patterns(spark: SparkSession, data_dir: str, min_users: int = 3) -> DataFrame:
+    """The page sequences that at least ``min_users`` users walked through in the app."""
+    record = T.StructType.fromDDL("type string, uid string, pgid variant, ts variant")
+    logs = evaluate_once(read_topic(spark, data_dir, "log_messages", inputs.EVENT_TOPIC).select("value"),
+                         r=parse_record(F.col("value"), record)).filter(F.col("r.type") == "event")
+    page = F.when(variant_kind(F.col("r.pgid")).isin(*INTEGER_KINDS), variant_text(F.col("r.pgid")).cast("bigint"))
+    visits = logs.select("r.uid", epoch_millis(F.col("r.ts")).alias("ts"), page.alias("page"))
+    return common_paths(visits.dropna(), min_users)
+
+
 # ---- reference SQL ------------------------------------------------------------
 
+ACTIVE_USERS_ANY_RANGE_SQL = f"""WITH {STARTUP_ROWS_SQL},
+pairs AS (SELECT DISTINCT CAST(logDate AS DATE) AS d, uid FROM startup_rows WHERE uid IS NOT NULL),
+ranges AS (SELECT d AS last_day, days FROM (SELECT DISTINCT d FROM pairs), (VALUES (1), (7), (30)) AS l(days))
+SELECT CAST(last_day AS VARCHAR) AS last_day, days, count(DISTINCT uid) AS users
+FROM ranges JOIN pairs ON d <= last_day AND d > last_day - days GROUP BY ALL"""
+
 NEW_DEVICE_RETENTION_SQL = f"""WITH {STARTUP_ROWS_SQL},
 days AS (SELECT DISTINCT mid, CAST(logDate AS DATE) AS d FROM startup_rows WHERE mid IS NOT NULL),
 firsts AS (SELECT mid, min(d) AS first FROM days GROUP BY mid),
