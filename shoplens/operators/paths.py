@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.session import checkpoint_root
+from shoplens.session import work_dir
 
 PAUSE_MS = 30 * 60 * 1000
 
@@ -27,7 +27,8 @@ def page_steps(visits: DataFrame, pause_ms: int = PAUSE_MS) -> DataFrame:
     visit = F.struct("ts", "page")
     firsts = visits.groupBy("uid", (F.col("stretch") - pause_ms).alias("stretch")).agg(F.min(visit).alias("first"))
     within = F.lead(visit).over(Window.partitionBy("uid", "stretch").orderBy("ts", "page"))
-    return (visits.withColumn("within", within).join(firsts, ["uid", "stretch"], "left")
+    # The first visits grow with the log; the small files they come from must not make Spark send them to every task.
+    return (visits.withColumn("within", within).join(firsts.hint("merge"), ["uid", "stretch"], "left")
             .withColumn("next", F.coalesce("within", "first")).filter(F.col("next.ts") - F.col("ts") <= pause_ms)
             .select("uid", "ts", "page", F.col("next.ts").alias("next_ts"), F.col("next.page").alias("next_page")))
 
@@ -38,19 +39,22 @@ def common_paths(visits: DataFrame, min_users: int = 3, pause_ms: int = PAUSE_MS
     ``visits`` has ``uid``, ``ts`` in milliseconds and ``page``, none of them
     NULL. A walk ends where the next visit is more than ``pause_ms`` later.
     """
-    checkpoint_root(visits.sparkSession)
+    spark, found = visits.sparkSession, work_dir(visits.sparkSession, "common-paths")
+    read = lambda: spark.read.schema("path string, users long, pages int").parquet(found)
     places = page_steps(visits, pause_ms).withColumn("last", F.col("next_page")).withColumn(
         "path", F.concat_ws(">", "page", "next_page"))
-    found, pages = None, 2
+    pages = 2
     while True:
         places = places.checkpoint()
-        common = (places.select("path", "uid").distinct().groupBy("path").agg(F.count(F.lit(1)).alias("users"))
-                  .filter(F.col("users") >= min_users).select("path", F.lit(pages).alias("pages"), "users").checkpoint())
-        found = common if found is None else found.unionByName(common)
+        (places.select("path", "uid").distinct().groupBy("path").agg(F.count(F.lit(1)).alias("users"))
+         .filter(F.col("users") >= min_users).withColumn("pages", F.lit(pages))
+         .write.mode("append").partitionBy("pages").parquet(found))
+        common = read().filter(F.col("pages") == pages)
         if common.isEmpty():
-            return found
-        places = places.join(common, "path", "left_semi")
+            return read().select("path", "pages", "users")
+        # There may be as many common paths as places, so they are never sent whole to the driver and every task.
+        places = places.join(common.select("path").hint("merge"), "path", "left_semi")
         after = places.select("uid", F.col("ts").alias("next_ts"), F.col("page").alias("next_page"), F.col("last").alias("then"))
-        places = places.join(after, ["uid", "next_ts", "next_page"]).select(
+        places = places.join(after.hint("merge"), ["uid", "next_ts", "next_page"]).select(
             "uid", "ts", "page", "next_ts", "next_page", F.col("then").alias("last"), F.concat_ws(">", "path", "then").alias("path"))
         pages += 1

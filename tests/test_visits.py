@@ -73,3 +73,12 @@ def test_users_in_ranges_equal_distinct_counts(spark):
     rows = [(str(d), u) for d, u in pairs]
     got = users_in_ranges(spark.createDataFrame(rows + rows[:5] + [("2026-02-21", None)], "logDate string, uid string"), lengths)
     assert sorted(tuple(r) for r in got.collect()) == expected
+
+
+def test_common_paths_are_joined_without_sending_a_table_to_every_task(spark, monkeypatch):
+    plans = []
+    visits = spark.createDataFrame([(u, 7 * i, i) for u in "xyz" for i in range(4)], "uid string, ts long, page int")
+    checkpoint = type(visits).checkpoint
+    monkeypatch.setattr(type(visits), "checkpoint", lambda df: plans.append(df._jdf.queryExecution().toString()) or checkpoint(df))
+    assert common_paths(visits).count() == 6
+    assert len(plans) == 4 and not any("Broadcast" in plan for plan in plans)
