@@ -389,3 +389,15 @@ def test_stream_counts_do_not_depend_on_batch_boundaries(spark, sf_small):
     batch = sorted(tuple(r) for r in launch_grid(inputs.startups(spark, sf_small)).select(
         "logDate", "logHour", "startups").collect())
     assert streamed == batch
+
+
+def test_readers_of_a_compacted_table_do_not_list_replaced_batches(spark, sf_small, tmp_path):
+    from shoplens.plans.inputs import startups
+    path = f"{tmp_path}/facts"
+    rows = startups(spark, sf_small).filter("logDate < '2026-03-04'")
+    for i in range(2):
+        fx.append_startup_facts(rows.filter(f"kafka_offset % 2 = {i}"), path, f"b{i}")
+    compact_days(spark, path, fx.STARTUP_FACT_STORED, "logDate", "2026-03-03")
+    stored = fx.read_startup_facts(spark, path)
+    assert stored.count() == rows.count()
+    assert all(("batch=rewrite-" in f) == ("logDate=2026-03-03" not in f) for f in stored.inputFiles())
