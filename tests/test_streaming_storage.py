@@ -391,6 +391,16 @@ def test_stream_counts_do_not_depend_on_batch_boundaries(spark, sf_small):
     assert streamed == batch
 
 
+def test_stored_users_are_not_sent_to_every_task(spark, tmp_path, monkeypatch):
+    plans = []
+    pairs = spark.createDataFrame([("2026-03-01", "a"), ("2026-03-01", "b")], "logDate string, uid string")
+    fx.merge_active_users(spark, pairs.limit(1), f"{tmp_path}/users", "b0")
+    checkpoint = type(pairs).checkpoint
+    monkeypatch.setattr(type(pairs), "checkpoint", lambda df: plans.append(df._jdf.queryExecution().toString()) or checkpoint(df))
+    assert fx.merge_active_users(spark, pairs, f"{tmp_path}/users", "b1").count() == 1
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
 def test_readers_of_a_compacted_table_do_not_list_replaced_batches(spark, sf_small, tmp_path):
     from shoplens.plans.inputs import startups
     path = f"{tmp_path}/facts"
