@@ -13,8 +13,9 @@ of every text is sent once, to the group of the word before it: a next word with
 the ``DEPTH`` words before it. A group holds all that its branches need: it
 grows them from the places of training texts and scores all places with them.
 The tree itself is never stored or sent. Branches seen more than ``often`` times
-would not fit a group. The next words of their stems are counted first and
-travel to all tasks, and their places are grouped by one more word.
+would not fit a group, so their places are dealt to several by one more word.
+The next words of their stems are counted first, and all counts of a stem are
+sent to the groups that hold its places.
 """
 
 from __future__ import annotations
@@ -24,8 +25,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shoplens.llm.words import crc32_of, documents, mix, stored, texts_of, word_hashes
 
@@ -34,7 +38,7 @@ DEPTH, LEAST, GAIN = 3, 2, 8.0
 # What is taken from each count for shorter contexts.
 DISCOUNT = 0.6
 
-# Most words, and most next words of frequent contexts, that travel to every task.
+# Most words that travel to every task.
 CARRIED = 1_000_000
 
 # Places of a branch that is split, of a group on average, and of the part of a group that is handled at a time.
@@ -44,6 +48,11 @@ OFTEN, GROUPED, HANDLED = 500_000, 1_500_000, 400_000
 END = np.uint64(0x1E5D)
 _AT_ONCE = 1_000_000
 
+# The key of the context without words, and the columns of packed gains and counts of next words.
+_ROOT = np.uint64(0x51AB)
+_GAINED = ["batch", "texts", "spans", "more"]
+_SENT = "group long, context long, rows long, runs binary"
+
 # Numbers of words outside the table start here. The last one stands for no word, and for words too rare for any state.
 _OTHER, _NONE = np.uint32(1 << 31), np.uint32(0xFFFFFFFF)
 
@@ -144,7 +153,7 @@ def _with(keys: np.ndarray | np.uint64, words: np.ndarray) -> np.ndarray:
 
 def _contexts(past: list[np.ndarray], length: int) -> np.ndarray:
     """Keys of the contexts of ``length`` words before each place."""
-    keys = np.full(len(past[0]), 0x51AB, np.uint64)
+    keys = np.full(len(past[0]), _ROOT)
     for words in past[length - 1::-1]:
         keys = _with(keys, words)
     return keys
@@ -171,72 +180,212 @@ def grow(owner: np.ndarray, n: np.ndarray, total: np.ndarray, before: np.ndarray
 
 @dataclass
 class Frequent:
-    """Contexts too frequent for one group: what they pass on, and the chances of their next words."""
-
-    contexts: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
-    passed: np.ndarray = field(default_factory=lambda: np.empty(0))
-    runs: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
-    own: np.ndarray = field(default_factory=lambda: np.empty(0))
+    """Contexts too frequent for one group, in order of their keys.
 
-    def add(self, contexts: np.ndarray, passed: np.ndarray, runs: np.ndarray, own: np.ndarray) -> Frequent:
-        contexts, runs = np.append(self.contexts, contexts), np.append(self.runs, runs)
-        a, b = np.argsort(contexts), np.argsort(runs)
-        return Frequent(contexts[a], np.append(self.passed, passed)[a], runs[b], np.append(self.own, own)[b])
+    ``shorter`` is the context without its first word, ``left`` what it passes
+    on to that, and ``parts`` over how many groups its places are dealt. A
+    context that is no state has an endless ``total`` and passes on everything.
+    """
 
-    def apply(self, contexts: np.ndarray, following: np.ndarray, chance: np.ndarray) -> np.ndarray:
-        """Set ``chance`` where the context is a frequent one, and tell where."""
+    contexts: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
+    shorter: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
+    total: np.ndarray = field(default_factory=lambda: np.empty(0))
+    left: np.ndarray = field(default_factory=lambda: np.empty(0))
+    parts: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
+
+    def add(self, *columns: np.ndarray) -> Frequent:
+        both = [np.append(a, b) for a, b in zip(self.__dict__.values(), columns, strict=True)]
+        order = np.argsort(both[0])
+        return Frequent(*(x[order] for x in both))
+
+    def own(self, at: np.ndarray, n: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Log probabilities of next words seen ``n`` times after the contexts at ``at``."""
+        return np.log(np.where(n >= LEAST, n - DISCOUNT, 0) / self.total[at] + self.left[at] * np.exp(before))
+
+    def apply(self, contexts: np.ndarray, following: np.ndarray, chance: np.ndarray, runs: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Update ``chance`` where the context is a frequent one, by the counts ``n`` of sorted ``runs``, and tell where."""
         at, found = _place(self.contexts, contexts)
         where = np.flatnonzero(found)
-        run, counted = _place(self.runs, _with(contexts[where], following[where]))
-        chance[where] += self.passed[at[where]]
-        chance[where[counted]] = self.own[run[counted]]
+        run, counted = _place(runs, _with(contexts[where], following[where]))
+        seen = np.zeros(len(where), np.int64)
+        seen[counted] = n[run[counted]]
+        chance[where] = self.own(at[where], seen, chance[where])
         return found
 
-
-def _count_next(texts: DataFrame, words: Words, frequent: Frequent, wanted: np.ndarray, length: int) -> DataFrame:
-    """(run, context, n, places, chance): the next words of the contexts ``wanted``, which have ``length`` words."""
-    shared = texts.sparkSession.sparkContext.broadcast((words, frequent, wanted))
+    def branches(self, past: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The shortest context before each place that is not frequent, and where the longest frequent one stands, or -1."""
+        branch, longest = _contexts(past, 1), np.full(len(past[0]), -1)
+        some = np.arange(len(branch))
+        for length in range(1, DEPTH + 1):
+            at, found = _place(self.contexts, branch[some])
+            some = some[found]
+            if not len(some):
+                break
+            longest[some] = at[found]
+            words = [x[some] for x in past]
+            ended = length == DEPTH or words[length] == _NONE
+            # Nothing is left to learn for places whose contexts are all frequent: any branch will do.
+            branch[some] = np.where(ended, mix(some.astype(np.uint64)), _contexts(words, min(length + 1, DEPTH)))
+        return branch, longest
+
+    def group(self, branch: np.ndarray, longest: np.ndarray, groups: int) -> np.ndarray:
+        """The group of each place, from its ``branches``."""
+        branch = branch.copy()
+        split = np.flatnonzero(longest >= 0)
+        at = longest[split]
+        branch[split] = _with(self.contexts[at], (branch[split] >> np.uint64(32)) % self.parts[at].astype(np.uint64))
+        return (branch % np.uint64(groups)).astype(np.int64)
+
+    def receivers(self, groups: int) -> list[np.ndarray]:
+        """For each context, the groups that hold places after it."""
+        at = np.repeat(np.arange(len(self.parts)), self.parts)
+        part = np.arange(len(at)) - np.repeat(np.cumsum(self.parts) - self.parts, self.parts)
+        group = _with(self.contexts[at], part) % np.uint64(groups)
+        pairs = [(at, group)]
+        for _ in range(1, DEPTH):
+            at, found = _place(self.contexts, self.shorter[at])
+            at, group = at[found], group[found]
+            pairs.append((at, group))
+        at, group = np.unique(np.concatenate(pairs, axis=1).astype(np.int64), axis=1)
+        return np.split(group, np.searchsorted(at, np.arange(1, len(self.parts))))
+
+
+def _split(keys: np.ndarray) -> list[np.ndarray]:
+    """Where each key stands, for one key after another."""
+    order = np.argsort(keys, kind="stable")
+    cuts = np.flatnonzero(np.diff(keys[order], prepend=keys[order[:1]]))
+    return np.split(order, cuts) if len(order) else []
+
+
+def _sum_runs(columns: np.ndarray) -> np.ndarray:
+    """Add up the counts of equal runs; the columns are context, next word and two counts."""
+    run = columns[0] << 32 | columns[1]
+    order = np.argsort(run)
+    first = np.flatnonzero(np.diff(run[order], prepend=~run[order[:1]]))
+    columns = columns[:, order]
+    return np.concatenate([columns[:2, first], np.add.reduceat(columns[2:], first, axis=1)]) if len(first) else columns
+
+
+def _count_next(texts: DataFrame, words: Words, wanted: Frequent, length: int, groups: int) -> DataFrame:
+    """(context, run, shorter, next, n, places, before): the next words of the contexts ``wanted``, which have ``length`` words.
+
+    ``shorter`` is the run without its first word, and ``before`` the log probability of the next word alone.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((words, wanted))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, frequent, wanted = shared.value
+        words, wanted = shared.value
         end = words.numbers(np.array([END]))[0]
         for hashes, sizes, keys in _batches(batches):
             numbers = words.numbers(hashes)
-            past = _past(numbers, sizes, end)
-            context = _contexts(past, length)
-            at = np.flatnonzero(_place(wanted, context)[1] & (numbers != _NONE))
-            runs, first, run = np.unique(_with(context[at], numbers[at]), return_index=True, return_inverse=True)
-            n = np.bincount(run, np.repeat(keys & 1 == 0, sizes)[at], len(runs)).astype(np.int64)
-            first = at[first]
-            chance = words.chance(numbers[first])
-            for shorter in range(1, length):
-                frequent.apply(_contexts([x[first] for x in past], shorter), numbers[first], chance)
-            yield pa.RecordBatch.from_arrays(
-                [runs.view(np.int64), context[first].view(np.int64), n, np.bincount(run, minlength=len(runs)), chance],
-                ["run", "context", "n", "places", "chance"])
-
-    return (texts.mapInArrow(count, "run long, context long, n long, places long, chance double").groupBy("run", "context")
-            .agg(F.sum("n").alias("n"), F.sum("places").alias("places"), F.max("chance").alias("chance")))
-
-
-def _learn_frequent(texts: DataFrame, words: Words, often: int) -> Frequent:
-    """The contexts with more than ``often`` places, shortest first, with their ``CARRIED`` most frequent next words."""
-    frequent = Frequent()
+            context, found = _place(wanted.contexts, _contexts(_past(numbers, sizes, end), length))
+            at = np.flatnonzero(found & (numbers != _NONE))
+            learned = np.repeat(keys & 1 == 0, sizes)[at]
+            runs = _sum_runs(np.array([context[at], numbers[at], learned, np.ones(len(at))], np.int64))
+            group = (mix(_with(wanted.contexts[runs[0]], runs[1])) % np.uint64(groups)).astype(np.int64)
+            rows = [(group[part[0]], len(part), _pack(list(runs[:, part].astype(np.uint32)))) for part in _split(group)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), [pa.int64(), pa.int64(), pa.binary()])],
+                                                 ["group", "rows", "runs"])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        words, wanted = shared.value
+        columns = np.concatenate([_unpack(r["runs"], np.uint32, r["rows"], 4) for r in rows.to_pylist()], axis=1)
+        context, following, n, places = _sum_runs(columns.astype(np.int64))
+        return pa.table({
+            "context": wanted.contexts[context].view(np.int64), "run": _with(wanted.contexts[context], following).view(np.int64),
+            "shorter": _with(wanted.shorter[context], following).view(np.int64), "next": following, "n": n, "places": places,
+            "before": words.chance(following.astype(np.uint32))})
+
+    return texts.mapInArrow(count, "group long, rows long, runs binary").groupBy("group").applyInArrow(
+        add_up, "context long, run long, shorter long, next long, n long, places long, before double")
+
+
+def _sums(rows: DataFrame, contexts: np.ndarray, *sums: Column) -> list[np.ndarray]:
+    """Sums over the next words of each context."""
+    found = rows.groupBy("context").agg(*(x.alias(f"sum{i}") for i, x in enumerate(sums))).toArrow()
+    at = np.searchsorted(contexts, found["context"].to_numpy().view(np.uint64))
+    out = np.zeros((len(sums), len(contexts)))
+    for i in range(len(sums)):
+        out[i, at] = found[f"sum{i}"].to_numpy()
+    return list(out)
+
+
+def _with_own(rows: DataFrame, level: Frequent) -> DataFrame:
+    """Add ``own``, the log probability of each next word after its context."""
+    shared = rows.sparkSession.sparkContext.broadcast(level)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, n, before = (batch.column(c).to_numpy() for c in ("context", "n", "before"))
+            at = np.searchsorted(shared.value.contexts, context.view(np.uint64))
+            yield batch.append_column("own", pa.array(shared.value.own(at, n, before)))
+
+    return rows.mapInArrow(add, StructType([*rows.schema, StructField("own", DoubleType())]))
+
+
+def _learn_frequent(texts: DataFrame, words: Words, often: int) -> tuple[Frequent, DataFrame | None]:
+    """The contexts with more than ``often`` places, and (context, next, n) for all their next words seen often enough."""
+    frequent, nexts, shorter = Frequent(), None, None
     top = np.flatnonzero(words.places > often).astype(np.uint32)
-    contexts, total = _contexts([top], 1), words.n[top]
+    contexts, total, places = _contexts([top], 1), words.n[top], words.places[top]
+    ends = np.full(len(top), _ROOT)
     for length in range(1, DEPTH + 1):
         if not len(contexts):
             break
-        order = np.argsort(contexts)
-        contexts, total = contexts[order], total[order]
-        rows = (_count_next(texts, words, frequent, contexts, length).filter((F.col("n") >= LEAST) | (F.col("places") > often))
-                .orderBy(F.desc("places"), "run").limit(CARRIED).toArrow())
-        runs, owner = (rows[c].to_numpy().view(np.uint64) for c in ("run", "context"))
-        n, places = rows["n"].to_numpy(), rows["places"].to_numpy()
-        passed, own = grow(_place(contexts, owner)[0], n, total, rows["chance"].to_numpy())
-        frequent = frequent.add(contexts, passed, runs, own)
-        contexts, total = runs[places > often], n[places > often]
-    return frequent
+        total = np.maximum(total, 1)
+        level = Frequent().add(contexts, ends, total, np.ones(len(total)), places // often + 1)
+        rows = _count_next(texts, words, level, length, int(places.sum()) // GROUPED + 1)
+        rows = rows.filter((F.col("n") >= LEAST) | (F.col("places") > often))
+        if shorter is not None:
+            # Where the shorter run is too rare to count, so is this one.
+            rows = rows.drop("before").join(shorter, "shorter", "left").fillna(0.0, "before")
+        rows = stored(rows, "next-words")
+        seen = rows.filter(F.col("n") >= LEAST)
+        sums, kinds = _sums(seen, level.contexts, F.sum("n"), F.count(F.lit(1)))
+        level.left = np.maximum(1 - (sums - DISCOUNT * kinds) / level.total, 1e-9)
+        gain, = _sums(_with_own(seen, level), level.contexts, F.sum(F.col("n") * (F.col("own") - F.col("before"))))
+        state = gain + (level.total - sums) * np.log(level.left) >= GAIN
+        level.total, level.left = np.where(state, level.total, np.inf), np.where(state, level.left, 1.0)
+        frequent = frequent.add(*level.__dict__.values())
+        shorter = _with_own(seen, level).select(F.col("run").alias("shorter"), F.col("own").alias("before"))
+        counts = seen.select("context", "next", "n")
+        nexts = counts if nexts is None else nexts.union(counts)
+        longer = rows.filter(F.col("places") > often).select("run", "shorter", "n", "places").toArrow()
+        contexts, ends = (longer[c].to_numpy().view(np.uint64) for c in ("run", "shorter"))
+        total, places = longer["n"].to_numpy(), longer["places"].to_numpy()
+    return frequent, nexts
+
+
+def _send(nexts: DataFrame, shared, groups: int) -> DataFrame:
+    """The counts of next words, packed by context, for every group that holds places after it."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = shared.value[1]
+        receivers = frequent.receivers(groups)
+
+        def packed(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            context, following, n = (np.concatenate([b.column(c).to_numpy() for b in held]) for c in ("context", "next", "n"))
+            for part in _split(context):
+                part = part[np.argsort(following[part])]
+                runs = _pack([following[part].astype(np.uint32), n[part].astype(np.uint32)])
+                to = receivers[np.searchsorted(frequent.contexts, context[part[:1]].view(np.uint64))[0]]
+                for some in np.split(to, range(64, len(to), 64)):
+                    yield pa.RecordBatch.from_arrays(
+                        [some, np.full(len(some), context[part[0]]), np.full(len(some), len(part)), pa.array([runs] * len(some))],
+                        ["group", "context", "rows", "runs"])
+
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= _AT_ONCE:
+                yield from packed(held)
+                held, size = [], 0
+        if size:
+            yield from packed(held)
+
+    return nexts.mapInArrow(send, _SENT)
 
 
 def _pack(columns: list[np.ndarray]) -> bytes:
@@ -252,49 +401,43 @@ def _unpack(packed: bytes, kind: type, rows: int, columns: int = 1) -> np.ndarra
 
 
 def _deal(texts: DataFrame, shared, groups: int) -> DataFrame:
-    """Every place that a context may lead to, packed by group."""
+    """Every place that a context may lead to, packed by group.
+
+    ``spans`` tells which texts of a batch the places belong to. One more row of each batch holds the keys of its texts.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, frequent = shared.value
         end = words.numbers(np.array([END]))[0]
-        for tokens_, sizes, keys in _batches(batches):
+        for batch, (tokens_, sizes, keys) in enumerate(_batches(batches), TaskContext.get().partitionId() << 32):
             numbers = words.numbers(tokens_)
             past = _past(numbers, sizes, end)
             at = np.flatnonzero(past[0] != _NONE)
             past, numbers, text = [x[at] for x in past], numbers[at], np.repeat(np.arange(len(sizes)), sizes)[at]
-            branch = _contexts(past, 1)
-            for length in range(1, DEPTH + 1):
-                split = np.flatnonzero(_place(frequent.contexts, branch)[1])
-                if not len(split):
-                    break
-                some = [x[split] for x in past]
-                ended = length == DEPTH or some[length] == _NONE
-                # Nothing is left to learn for places whose contexts are all frequent: any group will do.
-                branch[split] = np.where(ended, mix(split.astype(np.uint64)), _contexts(some, min(length + 1, DEPTH)))
-            group = (branch % np.uint64(groups)).astype(np.int64)
-            order = np.argsort(group, kind="stable")
-            cuts = np.flatnonzero(np.diff(group[order], prepend=-1))
-            rows = []
-            for part in np.split(order, cuts[1:]) if len(order) else []:
+            group = frequent.group(*frequent.branches(past), groups)
+            rows = [(batch % groups, batch, 0, _pack([keys]), len(keys), None)]
+            for part in _split(group):
                 first = np.flatnonzero(np.diff(text[part], prepend=-1))
-                lengths = np.diff(first, append=len(part)).astype(np.uint32)
-                rows.append((group[part[0]], len(part), _pack([numbers[part], *(x[part] for x in past)]),
-                             len(first), _pack([keys[text[part[first]]]]), _pack([lengths])))
+                # The last bit tells whether the text is held out.
+                which = text[part[first]] * 2 + (keys[text[part[first]]] & 1)
+                spans = [np.diff(which, prepend=0).astype(np.uint32), np.diff(first, append=len(part)).astype(np.uint32)]
+                rows.append((group[part[0]], batch, len(part), _pack([numbers[part], *(x[part] for x in past)]), len(first), _pack(spans)))
             for start in range(0, len(rows), 256):
-                types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.binary()]
+                types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows[start:start + 256]), types)],
-                                                 ["group", "places", "words", "texts", "keys", "lengths"])
+                                                 ["group", "batch", "places", "words", "texts", "spans"])
 
-    return texts.mapInArrow(deal, "group long, places long, words binary, texts long, keys binary, lengths binary")
+    return texts.mapInArrow(deal, "group long, batch long, places long, words binary, texts long, spans binary")
 
 
-def _gains(numbers: np.ndarray, past: list[np.ndarray], learned: np.ndarray, words: Words, frequent: Frequent) -> np.ndarray:
+def _gains(numbers: np.ndarray, past: list[np.ndarray], learned: np.ndarray, words: Words, frequent: Frequent,
+           nexts: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Grow whole branches from their ``learned`` places: what contexts add to the log probability of each word."""
     base = words.chance(numbers)
     chance = base.copy()
     for length in range(1, DEPTH + 1):
         context = _contexts(past, length)
-        at = np.flatnonzero(~frequent.apply(context, numbers, chance) & (past[length - 1] != _NONE))
+        at = np.flatnonzero(~frequent.apply(context, numbers, chance, *nexts) & (past[length - 1] != _NONE))
         if not len(at):
             continue
         runs, first, run = np.unique(_with(context[at], numbers[at]), return_index=True, return_inverse=True)
@@ -307,22 +450,54 @@ def _gains(numbers: np.ndarray, past: list[np.ndarray], learned: np.ndarray, wor
     return chance - base
 
 
-def _score_group(rows: pa.Table, words: Words, frequent: Frequent) -> pa.Table:
+def _next_counts(sent: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted runs of frequent contexts with a next word, and how often each was seen."""
+    runs, counts = [np.empty(0, np.uint64)], [np.empty(0, np.uint32)]
+    for r in sent.to_pylist():
+        following, n = _unpack(r["runs"], np.uint32, r["rows"], 2)
+        runs.append(_with(np.array([r["context"]]).view(np.uint64), following))
+        counts.append(n)
+    runs = np.concatenate(runs)
+    order = np.argsort(runs)
+    return runs[order], np.concatenate(counts)[order]
+
+
+def _score_group(rows: pa.Table, sent: pa.Table, words: Words, frequent: Frequent) -> pa.Table:
     """Grow the branches of a group and sum up, for each text, what they add to the log probabilities of its words."""
-    rows = rows.to_pylist()
-    numbers, *past = np.concatenate([_unpack(r["words"], np.uint32, r["places"], DEPTH + 1) for r in rows], axis=1)
-    keys = np.concatenate([_unpack(r["keys"], np.int64, r["texts"])[0] for r in rows])
-    lengths = np.concatenate([_unpack(r["lengths"], np.uint32, r["texts"])[0] for r in rows])
-    learned = np.repeat(keys & 1 == 0, lengths)
+    nexts = _next_counts(sent)
+    dealt = rows.filter(pc.field("places") > 0).to_pylist()
+    keys = rows.filter(pc.field("places") == 0).select(["batch", "texts", "spans", "words"]).rename_columns(_GAINED)
+    if not dealt:
+        return keys
+    numbers, *past = np.concatenate([_unpack(r["words"], np.uint32, r["places"], DEPTH + 1) for r in dealt], axis=1)
+    spans = [_unpack(r["spans"], np.uint32, r["texts"], 2) for r in dealt]
+    lengths = np.concatenate([x[1] for x in spans]).astype(np.int64)
+    learned = np.repeat(np.concatenate([np.cumsum(x[0]) & 1 == 0 for x in spans]), lengths)
     more = np.zeros(len(numbers))
     parts = len(numbers) // HANDLED + 1
-    part = (_contexts(past, 1) >> np.uint64(32)) % np.uint64(parts)
+    part = mix(frequent.branches(past)[0]) % np.uint64(parts)
     for i in range(parts):
         at = np.flatnonzero(part == i)
-        more[at] = _gains(numbers[at], [x[at] for x in past], learned[at], words, frequent)
-    texts, which = np.unique(keys, return_inverse=True)
-    which = np.repeat(which, lengths)
-    return pa.table({"key": texts, "more": np.bincount(which, more, len(texts)), "places": np.bincount(which, minlength=len(texts))})
+        more[at] = _gains(numbers[at], [x[at] for x in past], learned[at], words, frequent, nexts)
+    sums = np.add.reduceat(more, np.cumsum(lengths) - lengths).astype(np.float32)
+    cuts = np.cumsum([r["texts"] for r in dealt])[:-1]
+    return pa.concat_tables([keys, pa.table([
+        pa.array([r["batch"] for r in dealt]), pa.array([r["texts"] for r in dealt]),
+        pa.array([r["spans"] for r in dealt]), pa.array([_pack([x]) for x in np.split(sums, cuts)])], names=_GAINED)])
+
+
+def _sum_texts(rows: pa.Table) -> pa.Table:
+    """(key, more, places) for the texts of a batch: what all groups add to their log probabilities."""
+    rows = rows.to_pylist()
+    keys, = (_unpack(r["more"], np.int64, r["texts"])[0] for r in rows if r["spans"] is None)
+    more, places = np.zeros(len(keys)), np.zeros(len(keys), np.int64)
+    for r in rows:
+        if r["spans"] is not None:
+            which, lengths = _unpack(r["spans"], np.uint32, r["texts"], 2)
+            which = np.cumsum(which, dtype=np.int64) >> 1
+            more[which] += _unpack(r["more"], np.float32, r["texts"])[0]
+            places[which] += lengths.astype(np.int64)
+    return pa.table({"key": keys, "more": more, "places": places})
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -356,13 +531,17 @@ def score(docs: DataFrame, held_out: Column, often: int = OFTEN) -> DataFrame:
                                      F.coalesce(F.sum("places"), F.lit(0))).first()
     whole = n + 0.5 * (distinct + 1)
     words = Words(counts.filter("n > 0"), whole)
-    shared = docs.sparkSession.sparkContext.broadcast((words, _learn_frequent(texts, words, often)))
+    frequent, nexts = _learn_frequent(texts, words, often)
+    shared = docs.sparkSession.sparkContext.broadcast((words, frequent))
+    groups = places // GROUPED + 1
+    sent = docs.sparkSession.createDataFrame([], _SENT) if nexts is None else _send(nexts, shared, groups)
 
-    def score_group(rows: pa.Table) -> pa.Table:
-        return _score_group(rows, *shared.value)
+    def score_group(rows: pa.Table, sent: pa.Table) -> pa.Table:
+        return _score_group(rows, sent, *shared.value)
 
-    gained = (_deal(texts, shared, places // GROUPED + 1).groupBy("group")
-              .applyInArrow(score_group, "key long, more double, places long")
+    gained = (_deal(texts, shared, groups).groupBy("group").cogroup(sent.groupBy("group"))
+              .applyInArrow(score_group, "batch long, texts long, spans binary, more binary")
+              .groupBy("batch").applyInArrow(_sum_texts, "key long, more double, places long")
               .groupBy("key").agg(F.sum("more").alias("more"), F.sum("places").alias("shared")))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

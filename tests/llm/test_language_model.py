@@ -69,6 +69,16 @@ def test_scores_equal_a_plain_tree_however_the_work_is_split(make_documents, mon
         assert got[i].base_score == pytest.approx(base) and got[i].score == pytest.approx(full), texts[i]
 
 
+def test_no_next_word_of_a_frequent_context_is_left_out(make_documents, monkeypatch, texts):
+    # The table holds all words of these texts, but there are many more pairs of words.
+    monkeypatch.setattr(language_model, "CARRIED", 130)
+    rng = random.Random(4)
+    texts = texts + [" ".join(rng.choices("the a one red old fox dog runs sleeps away at home".split(), k=30)) for _ in range(100)]
+    got = {r.doc_id: r for r in language_model.score(make_documents(texts), F.col("doc_id") % 5 == 1, 5).collect()}
+    for i, (base, full) in enumerate(plain_scores(texts, [i % 5 == 1 for i in range(len(texts))])):
+        assert got[i].base_score == pytest.approx(base) and got[i].score == pytest.approx(full), texts[i]
+
+
 def test_words_outside_the_table_keep_their_own_base_score(make_documents, monkeypatch, texts):
     monkeypatch.setattr(language_model, "CARRIED", 20)
     got = {r.doc_id: r for r in language_model.score(make_documents(texts), F.col("doc_id") % 5 == 1).collect()}
