@@ -20,6 +20,7 @@ sent to the groups that hold its places.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -126,6 +127,12 @@ class Words:
         numbers, found = self.find(words)
         return np.where(found, numbers, _NONE if self.complete else _OTHER | (words >> np.uint64(34)).astype(np.uint32))
 
+    def usual(self, often: int) -> Words:
+        """The same numbers for words with more than ``often`` places, and none for others."""
+        few, kept = copy.copy(self), self.places[self.rank] > often
+        few.keys, few.rank, few.complete = self.keys[kept], self.rank[kept], True
+        return few
+
     def chance(self, numbers: np.ndarray) -> np.ndarray:
         """The log probability of each word without a context."""
         return self.base[np.searchsorted(self.first, numbers, side="right") - 1]
@@ -266,22 +273,24 @@ def _sum_runs(columns: np.ndarray) -> np.ndarray:
     return np.concatenate([columns[:2, first], np.add.reduceat(columns[2:], first, axis=1)]) if len(first) else columns
 
 
-def _count_next(texts: DataFrame, words: Words, wanted: Frequent, length: int, groups: int) -> DataFrame:
+def _count_next(texts: DataFrame, words: Words, usual: Words, wanted: Frequent, length: int, groups: int) -> DataFrame:
     """(context, run, shorter, next, n, places, before): the next words of the contexts ``wanted``, which have ``length`` words.
 
-    ``shorter`` is the run without its first word, and ``before`` the log probability of the next word alone.
+    These contexts have only ``usual`` words. ``shorter`` is the run without its first word, and ``before`` the log probability of the next word alone.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((words, wanted))
+    shared = texts.sparkSession.sparkContext.broadcast((words, usual, wanted))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, wanted = shared.value
-        end = words.numbers(np.array([END]))[0]
+        words, usual, wanted = shared.value
+        end = usual.numbers(np.array([END]))[0]
         for hashes, sizes, keys in _batches(batches):
-            numbers = words.numbers(hashes)
-            context, found = _place(wanted.contexts, _contexts(_past(numbers, sizes, end), length))
-            at = np.flatnonzero(found & (numbers != _NONE))
-            learned = np.repeat(keys & 1 == 0, sizes)[at]
-            runs = _sum_runs(np.array([context[at], numbers[at], learned, np.ones(len(at))], np.int64))
+            past = _past(usual.numbers(hashes), sizes, end)
+            at = np.flatnonzero(past[length - 1] != _NONE)
+            context, found = _place(wanted.contexts, _contexts([x[at] for x in past], length))
+            following = words.numbers(hashes[at])
+            counted = np.flatnonzero(found & (following != _NONE))
+            learned = np.repeat(keys & 1 == 0, sizes)[at[counted]]
+            runs = _sum_runs(np.array([context[counted], following[counted], learned, np.ones(len(counted))], np.int64))
             group = (mix(_with(wanted.contexts[runs[0]], runs[1])) % np.uint64(groups)).astype(np.int64)
             rows = [(group[part[0]], len(part), _pack(list(runs[:, part].astype(np.uint32)))) for part in _split(group)]
             if rows:
@@ -289,7 +298,7 @@ def _count_next(texts: DataFrame, words: Words, wanted: Frequent, length: int, g
                                                  ["group", "rows", "runs"])
 
     def add_up(rows: pa.Table) -> pa.Table:
-        words, wanted = shared.value
+        words, _, wanted = shared.value
         columns = np.concatenate([_unpack(r["runs"], np.uint32, r["rows"], 4) for r in rows.to_pylist()], axis=1)
         context, following, n, places = _sum_runs(columns.astype(np.int64))
         return pa.table({
@@ -329,13 +338,13 @@ def _learn_frequent(texts: DataFrame, words: Words, often: int) -> tuple[Frequen
     frequent, nexts, shorter = Frequent(), None, None
     top = np.flatnonzero(words.places > often).astype(np.uint32)
     contexts, total, places = _contexts([top], 1), words.n[top], words.places[top]
-    ends = np.full(len(top), _ROOT)
+    ends, usual = np.full(len(top), _ROOT), words.usual(often)
     for length in range(1, DEPTH + 1):
         if not len(contexts):
             break
         total = np.maximum(total, 1)
         level = Frequent().add(contexts, ends, total, np.ones(len(total)), places // often + 1)
-        rows = _count_next(texts, words, level, length, int(places.sum()) // GROUPED + 1)
+        rows = _count_next(texts, words, usual, level, length, int(places.sum()) // GROUPED + 1)
         rows = rows.filter((F.col("n") >= LEAST) | (F.col("places") > often))
         if shorter is not None:
             # Where the shorter run is too rare to count, so is this one.
@@ -479,7 +488,7 @@ def _score_group(rows: pa.Table, sent: pa.Table, words: Words, frequent: Frequen
     for i in range(parts):
         at = np.flatnonzero(part == i)
         more[at] = _gains(numbers[at], [x[at] for x in past], learned[at], words, frequent, nexts)
-    sums = np.add.reduceat(more, np.cumsum(lengths) - lengths).astype(np.float32)
+    sums = np.add.reduceat(more, np.cumsum(lengths) - lengths)
     cuts = np.cumsum([r["texts"] for r in dealt])[:-1]
     return pa.concat_tables([keys, pa.table([
         pa.array([r["batch"] for r in dealt]), pa.array([r["texts"] for r in dealt]),
@@ -495,7 +504,7 @@ def _sum_texts(rows: pa.Table) -> pa.Table:
         if r["spans"] is not None:
             which, lengths = _unpack(r["spans"], np.uint32, r["texts"], 2)
             which = np.cumsum(which, dtype=np.int64) >> 1
-            more[which] += _unpack(r["more"], np.float32, r["texts"])[0]
+            more[which] += _unpack(r["more"], np.float64, r["texts"])[0]
             places[which] += lengths.astype(np.int64)
     return pa.table({"key": keys, "more": more, "places": places})
 
@@ -546,16 +555,16 @@ def score(docs: DataFrame, held_out: Column, often: int = OFTEN) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value[0]
-        end = words.numbers(np.array([END]))
+        end = words.numbers(np.array([END])) != _NONE
         types = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64())]
         for batch in batches:
             for start in range(0, len(batch), 256):
                 some, rows = batch.slice(start, 256), []
                 for text in texts_of(some):
                     hashes = tokens(text)
-                    before = np.append(end, words.numbers(hashes[:-1]))
                     numbers, found = words.find(hashes)
-                    rows.append((len(hashes), np.count_nonzero(before != _NONE), np.count_nonzero(found),
+                    numbered = np.count_nonzero(found[:-1]) if words.complete else len(hashes) - 1
+                    rows.append((len(hashes), numbered + int(end[0]), np.count_nonzero(found),
                                  words.chance(numbers[found]).sum(), hashes[~found].view(np.int64)))
                 yield pa.RecordBatch.from_arrays([some.column("doc_id"), some.column("key"), *map(pa.array, zip(*rows), types)],
                                                  ["doc_id", "key", "n_tokens", "places", "known", "base", "others"])
