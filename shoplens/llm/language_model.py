@@ -273,9 +273,10 @@ def _sum_runs(columns: np.ndarray) -> np.ndarray:
     return np.concatenate([columns[:2, first], np.add.reduceat(columns[2:], first, axis=1)]) if len(first) else columns
 
 
-def _count_next(texts: DataFrame, words: Words, usual: Words, wanted: Frequent, length: int, groups: int) -> DataFrame:
+def _count_next(texts: DataFrame, words: Words, usual: Words, wanted: Frequent, length: int, groups: int, often: int) -> DataFrame:
     """(context, run, shorter, next, n, places, before): the next words of the contexts ``wanted``, which have ``length`` words.
 
+    Next words that were seen too rarely to count, and make no frequent context either, get no row.
     These contexts have only ``usual`` words. ``shorter`` is the run without its first word, and ``before`` the log probability of the next word alone.
     """
     shared = texts.sparkSession.sparkContext.broadcast((words, usual, wanted))
@@ -300,7 +301,8 @@ def _count_next(texts: DataFrame, words: Words, usual: Words, wanted: Frequent,
     def add_up(rows: pa.Table) -> pa.Table:
         words, _, wanted = shared.value
         columns = np.concatenate([_unpack(r["runs"], np.uint32, r["rows"], 4) for r in rows.to_pylist()], axis=1)
-        context, following, n, places = _sum_runs(columns.astype(np.int64))
+        runs = _sum_runs(columns.astype(np.int64))
+        context, following, n, places = runs[:, (runs[2] >= LEAST) | (runs[3] > often)]
         return pa.table({
             "context": wanted.contexts[context].view(np.int64), "run": _with(wanted.contexts[context], following).view(np.int64),
             "shorter": _with(wanted.shorter[context], following).view(np.int64), "next": following, "n": n, "places": places,
@@ -344,8 +346,7 @@ def _learn_frequent(texts: DataFrame, words: Words, often: int) -> tuple[Frequen
             break
         total = np.maximum(total, 1)
         level = Frequent().add(contexts, ends, total, np.ones(len(total)), places // often + 1)
-        rows = _count_next(texts, words, usual, level, length, int(places.sum()) // GROUPED + 1)
-        rows = rows.filter((F.col("n") >= LEAST) | (F.col("places") > often))
+        rows = _count_next(texts, words, usual, level, length, int(places.sum()) // GROUPED + 1, often)
         if shorter is not None:
             # Where the shorter run is too rare to count, so is this one.
             rows = rows.drop("before").join(shorter, "shorter", "left").fillna(0.0, "before")

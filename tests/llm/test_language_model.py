@@ -79,6 +79,15 @@ def test_no_next_word_of_a_frequent_context_is_left_out(make_documents, monkeypa
         assert got[i].base_score == pytest.approx(base) and got[i].score == pytest.approx(full), texts[i]
 
 
+def test_next_words_too_rare_to_count_get_no_rows(make_documents, monkeypatch, texts):
+    count, made = language_model._count_next, []
+    monkeypatch.setattr(language_model, "_count_next", lambda *args: made.append(count(*args)) or made[-1])
+    language_model.score(make_documents(texts), F.col("doc_id") % 5 == 1, 5)
+    assert len(made) > 1
+    for rows in made:
+        assert rows.filter((F.col("n") < LEAST) & (F.col("places") <= 5)).isEmpty() and not rows.isEmpty()
+
+
 def test_words_outside_the_table_keep_their_own_base_score(make_documents, monkeypatch, texts):
     monkeypatch.setattr(language_model, "CARRIED", 20)
     got = {r.doc_id: r for r in language_model.score(make_documents(texts), F.col("doc_id") % 5 == 1).collect()}
