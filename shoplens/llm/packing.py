@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.token_files import Encoder, shared_encoder
+from shoplens.llm.token_files import shared_encoder
 from shoplens.llm.words import documents, slices, texts_of
 
 CAPACITY = 4096
@@ -167,14 +167,14 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder: Encoder = shared_encoder(shared.value, end_id, by_word)
         packer = _Packer(capacity, TaskContext.get().partitionId() << 40)
-        for batch in batches:
-            for some in slices(batch):
-                ids, counts = encoder.encode(texts_of(some))
-                pieces = [piece for doc_id, own in zip(some.column("doc_id").to_pylist(), np.split(ids, np.cumsum(counts)))
-                          for piece in packer.add(doc_id, own)]
-                yield from _rows(pieces)
+        with shared_encoder(shared.value, end_id, by_word) as encoder:
+            for batch in batches:
+                for some in slices(batch):
+                    ids, counts = encoder.encode(texts_of(some))
+                    pieces = [piece for doc_id, own in zip(some.column("doc_id").to_pylist(), np.split(ids, np.cumsum(counts)))
+                              for piece in packer.add(doc_id, own)]
+                    yield from _rows(pieces)
         yield from _rows(list(packer.finish()))
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack, _PIECES)

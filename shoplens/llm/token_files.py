@@ -22,6 +22,7 @@ import re
 import uuid
 from array import array
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -139,7 +140,7 @@ class Encoder:
         self.dtype = np.dtype(f"<u{self.width}")
         self.end_id = end_id
         self.by_word = by_word
-        self.known, self.stems = _KnownWords(self.dtype), {}
+        self.forget()
         self.added = [x.content.encode().lower() for x in self.tokenizer.get_added_tokens_decoder().values()]
         letters = "abcdefghijklmnopqrstuvwxyz"
         lower, upper = self._each([letters]), self._each([letters.upper()])
@@ -150,6 +151,10 @@ class Encoder:
         tried = [letters, "\u00e0\u00e9\u00ee\u00f6\u00fc\u00df\u00f1", "\u00c9tude"]
         self.latin = self.ignores_case and list(map(self._model_ids, tried)) == self._each(tried)
 
+    def forget(self) -> None:
+        """Drop all remembered words."""
+        self.known, self.stems = _KnownWords(self.dtype), {}
+
     def _packed(self, ids: list[int]) -> bytes:
         return array("H" if self.width == 2 else "I", ids).tobytes()
 
@@ -182,7 +187,7 @@ class Encoder:
             ids = [np.frombuffer(x + self._packed([self.end_id]), self.dtype) for x in self._each([(t or b"").decode() for t in texts])]
             return np.concatenate(ids), np.array([len(x) for x in ids], np.int64)
         if len(self.known) > _REMEMBERED:
-            self.known, self.stems = _KnownWords(self.dtype), {}
+            self.forget()
         text = b"\n".join([t or b"" for t in texts])
         lower = text.lower()
         if self.ignores_case and not any(x in lower for x in self.added):
@@ -343,10 +348,11 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
         store.create_dir(name)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = shared_encoder(shared.value, end_id, by_word), TaskContext.get().partitionId()
+        shard = TaskContext.get().partitionId()
         store, name = fs.FileSystem.from_uri(f"{path}/ids/{shard:06d}.bin")
         first, last, started, copy = 0, None, False, 0
-        with store.open_output_stream(part := f"{name}.{uuid.uuid4().hex}") as out:
+        with (shared_encoder(shared.value, end_id, by_word) as encoder,
+              store.open_output_stream(part := f"{name}.{uuid.uuid4().hex}") as out):
             for batch in batches:
                 for some in slices(batch):
                     ids, counts = encoder.encode(texts_of(some))
@@ -377,13 +383,22 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
 _ENCODERS: dict[tuple, Encoder] = {}
 
 
-def shared_encoder(vocabulary: str, end_id: int, by_word: bool) -> Encoder:
-    """This process's encoder, which keeps the words it knows from task to task."""
+@contextmanager
+def shared_encoder(vocabulary: str, end_id: int, by_word: bool) -> Iterator[Encoder]:
+    """This process's encoder for one task.
+
+    The tokenizer stays for later tasks. The words learned go with the task,
+    since the process may live on for long without encoding anything.
+    """
     key = (hash(vocabulary), end_id, by_word)
     if key not in _ENCODERS:
         _ENCODERS.clear()
         _ENCODERS[key] = Encoder(vocabulary, end_id, by_word)
-    return _ENCODERS[key]
+    try:
+        yield _ENCODERS[key]
+    finally:
+        _ENCODERS[key].forget()
+        pa.default_memory_pool().release_unused()
 
 
 def document_keys(docs: DataFrame) -> DataFrame:

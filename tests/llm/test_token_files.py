@@ -10,7 +10,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from shoplens.llm import token_files
-from shoplens.llm.token_files import Encoder, MinimalPerfectHash, document_keys, encoded_documents, write_token_files
+from shoplens.llm.token_files import (Encoder, MinimalPerfectHash, document_keys, encoded_documents, shared_encoder,
+                                      write_token_files)
 from shoplens.session import work_dir
 
 # Made-up texts: case, marks, runs of marks, other scripts, special tokens as text, control characters.
@@ -39,6 +40,15 @@ def test_word_by_word_gives_the_ids_of_whole_texts(vocabulary):
         assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [whole_text_ids(vocabulary, t) for t in TEXTS * 2]
 
 
+def test_a_process_keeps_no_words_after_a_task(vocabulary):
+    with shared_encoder(vocabulary, 2, by_word=True) as encoder:
+        encoder.encode([b"some words"])
+        assert len(encoder.known) == 2 and encoder.stems
+    assert not len(encoder.known) and not encoder.stems
+    with shared_encoder(vocabulary, 2, by_word=True) as later:
+        assert later is encoder
+
+
 def test_round_trip_with_repeated_and_null_ids(spark, vocabulary):
     rows = [*((i, t) for i, t in enumerate(TEXTS)), (3, "again"), (3, "again"), (None, "no id"), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
