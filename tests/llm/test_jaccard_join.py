@@ -76,3 +76,24 @@ def test_odd_rows(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).collect() == []
+
+
+@pytest.mark.parametrize("block, rows", [(1024, 4), (3, 5)])
+def test_neighbourhoods_that_share_sets_are_merged(spark, monkeypatch, block, rows):
+    monkeypatch.setattr(jaccard_join, "BLOCK", block)
+    hubs = {1: "ab", 2: "bc", 3: "cd"}
+    members = spark.createDataFrame([(hub, ord(s), s.encode(), 9) for hub, sets in hubs.items() for s in sets],
+                                    "hub long, doc_id long, set_id binary, size long")
+    got = jaccard_join.merged_neighbourhoods(members).collect()
+    met = [{bytes(r.set_id).decode() for r in got if r.hub == hub} for hub in {r.hub for r in got}]
+    assert len(got) == rows
+    assert all(any(set(sets) <= m for m in met) for sets in hubs.values())
+
+
+def test_a_set_that_many_neighbourhoods_share_is_sent_once(spark, monkeypatch, made_up_texts):
+    sent = []
+    links = jaccard_join.links
+    monkeypatch.setattr(jaccard_join, "links", lambda docs, members, how: sent.append(members) or links(docs, members, how))
+    docs = spark.createDataFrame(made_up_texts, "doc_id long, text string")
+    near_duplicates(docs, Similarity(4, 85)).collect()
+    assert sent[0].count() == sent[0].select("set_id").distinct().count()
