page_path_patterns: find the next pages of a walk in one shuffle

Symptom: page_path_patterns shuffled about five times the size of the log it read, and parsed every event twice.
Evidence: On 1.2 million events, finding each next page parsed the log in two stages (50 of 80 task seconds), and every longer path shuffled all places four times to join them.
Fix: One shuffle by user and time slice now gives each place its next three pages, so paths of up to four pages need no join; longer ones look up the next place in order instead of joining the table with itself.
Effect: at 1 GB of input CPU 1545 -> 864 s, shuffle 4.24 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.47 GB, longest task 54 -> 26 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 8159 -> 4106 s, shuffle 32.73 -> 14.18 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 2.79 GB, longest task 81 -> 44 s, peak JVM execution memory of a task 738 -> 772 MB; with hot keys, at 1 GB of input CPU 1486 -> 810 s, shuffle 4.24 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.47 GB, longest task 47 -> 25 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -1,36 +1,68 @@
 """Page sequences that several users walk through, of any length.
 
-Paths grow by a page at a time. A path can only be common if the path without
-its first page and the one without its last page are, so each step looks only
-at places where both were found. Places are joined to the next place of their
-user by user and time, which spreads a busy user's walk over all tasks.
+Each place of a walk knows the next few pages, which gives the short paths
+without a join. Longer ones grow by a page at a time: a path can only be common
+if the path without its first page and the one without its last page are, so
+each step looks only at places where both were found. A user's places are put
+in order slice by slice, which spreads a busy user's walk over all tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoplens.session import work_dir
 
 PAUSE_MS = 30 * 60 * 1000
+# Pages that each place knows after its own.
+PAGES_AHEAD = 3
+# A slice lasts longer than the pauses before those pages.
+SLICE_PAUSES = 8
+
+
+def _in_slices(rows: DataFrame, ahead: int, pause_ms: int) -> DataFrame:
+    """Each row in the ``slice`` of its time, and also in the one before where it may be among the next ``ahead`` places of a row."""
+    start = lambda ts: ts - F.pmod(ts, F.lit(SLICE_PAUSES * pause_ms))
+    slices = F.array(start(F.col("ts")), start(F.col("ts") - ahead * pause_ms))
+    return rows.withColumn("slice", F.explode(F.array_distinct(slices)))
+
+
+def _in_own_slice(pause_ms: int) -> Column:
+    return F.col("ts") < F.col("slice") + SLICE_PAUSES * pause_ms
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("uid", "slice").orderBy("ts", "page")
 
 
 def page_steps(visits: DataFrame, pause_ms: int = PAUSE_MS) -> DataFrame:
-    """(uid, ts, page, next_ts, next_page) for each visit that another one follows within ``pause_ms``.
+    """(uid, ts, page, next_ts, walk) for each visit that another one follows within ``pause_ms``.
 
-    Visits equal in user, time and page count once; those of one time go by
-    page. Each stretch of ``pause_ms`` is sorted on its own, and its last visit
-    is followed by the first one of the next stretch.
+    ``walk`` has the visit's page and up to ``PAGES_AHEAD`` next ones of the
+    user's walk, joined by '>'. Visits equal in user, time and page count once;
+    those of one time go by page.
     """
-    visits = visits.select("uid", "ts", "page").distinct().withColumn("stretch", F.col("ts") - F.pmod("ts", F.lit(pause_ms)))
-    visit = F.struct("ts", "page")
-    firsts = visits.groupBy("uid", (F.col("stretch") - pause_ms).alias("stretch")).agg(F.min(visit).alias("first"))
-    within = F.lead(visit).over(Window.partitionBy("uid", "stretch").orderBy("ts", "page"))
-    # The first visits grow with the log; the small files they come from must not make Spark send them to every task.
-    return (visits.withColumn("within", within).join(firsts.hint("merge"), ["uid", "stretch"], "left")
-            .withColumn("next", F.coalesce("within", "first")).filter(F.col("next.ts") - F.col("ts") <= pause_ms)
-            .select("uid", "ts", "page", F.col("next.ts").alias("next_ts"), F.col("next.page").alias("next_page")))
+    order, ahead = _in_order(), range(1, PAGES_AHEAD + 1)
+    again = (F.lag("ts").over(order) == F.col("ts")) & (F.lag("page").over(order) == F.col("page"))
+    once = (_in_slices(visits.select("uid", "ts", "page"), PAGES_AHEAD, pause_ms)
+            .withColumn("again", again).filter(~F.coalesce("again", F.lit(False))))
+    following = once.withColumns({f"{c}_{i}": F.lead(c, i).over(order) for i in ahead for c in ("ts", "page")})
+    near, pages = F.lit(True), [F.col("page")]
+    for i in ahead:
+        near = near & (F.col(f"ts_{i}") - F.col(f"ts_{i - 1}" if i > 1 else "ts") <= pause_ms)
+        pages.append(F.when(near, F.col(f"page_{i}")))
+    return following.filter(_in_own_slice(pause_ms) & (F.col("ts_1") - F.col("ts") <= pause_ms)).select(
+        "uid", "ts", "page", F.col("ts_1").alias("next_ts"), F.concat_ws(">", *pages).alias("walk"))
+
+
+def _one_page_longer(places: DataFrame, pause_ms: int) -> DataFrame:
+    """``places`` whose next place is also there, with the last page of its ``walk`` added to theirs."""
+    following = _in_slices(places, 1, pause_ms).withColumn("after", F.lead(F.struct("ts", "walk")).over(_in_order()))
+    page = lambda walk, i: F.split_part(walk, F.lit(">"), F.lit(i))
+    is_next = (F.col("after.ts") == F.col("next_ts")) & (page("after.walk", 1) == page("walk", 2))
+    return following.filter(_in_own_slice(pause_ms) & is_next).select(
+        "uid", "ts", "page", "next_ts", F.concat_ws(">", "walk", F.substring_index("after.walk", ">", -1)).alias("walk"))
 
 
 def common_paths(visits: DataFrame, min_users: int = 3, pause_ms: int = PAUSE_MS) -> DataFrame:
@@ -41,20 +73,19 @@ def common_paths(visits: DataFrame, min_users: int = 3, pause_ms: int = PAUSE_MS
     """
     spark, found = visits.sparkSession, work_dir(visits.sparkSession, "common-paths")
     read = lambda: spark.read.schema("path string, users long, pages int").parquet(found)
-    places = page_steps(visits, pause_ms).withColumn("last", F.col("next_page")).withColumn(
-        "path", F.concat_ws(">", "page", "next_page"))
+    places = page_steps(visits, pause_ms)
     pages = 2
     while True:
-        places = places.checkpoint()
-        (places.select("path", "uid").distinct().groupBy("path").agg(F.count(F.lit(1)).alias("users"))
+        # A walk that ends with the last round's path has no longer one.
+        places = places.filter(F.substring_index("walk", ">", pages - 1) != F.col("walk")).checkpoint()
+        (places.select(F.substring_index("walk", ">", pages).alias("path"), "uid").distinct()
+         .groupBy("path").agg(F.count(F.lit(1)).alias("users"))
          .filter(F.col("users") >= min_users).withColumn("pages", F.lit(pages))
          .write.mode("append").partitionBy("pages").parquet(found))
         common = read().filter(F.col("pages") == pages)
         if common.isEmpty():
             return read().select("path", "pages", "users")
-        # There may be as many common paths as places, so they are never sent whole to the driver and every task.
-        places = places.join(common.select("path").hint("merge"), "path", "left_semi")
-        after = places.select("uid", F.col("ts").alias("next_ts"), F.col("page").alias("next_page"), F.col("last").alias("then"))
-        places = places.join(after.hint("merge"), ["uid", "next_ts", "next_page"]).select(
-            "uid", "ts", "page", "next_ts", "next_page", F.col("then").alias("last"), F.concat_ws(">", "path", "then").alias("path"))
+        if pages > PAGES_AHEAD:
+            # There may be as many common paths as places, so they are never sent whole to the driver and every task.
+            places = _one_page_longer(places.join(common.select(F.col("path").alias("walk")).hint("merge"), "walk", "left_semi"), pause_ms)
         pages += 1

@@ -8,7 +8,7 @@ import random
 from collections import defaultdict
 
 from shoplens.operators.activity import users_in_ranges
-from shoplens.operators.paths import common_paths
+from shoplens.operators.paths import common_paths, page_steps
 from shoplens.streaming.sessions import read_sessions, store_sessions
 
 
@@ -82,3 +82,19 @@ def test_common_paths_are_joined_without_sending_a_table_to_every_task(spark, mo
     monkeypatch.setattr(type(visits), "checkpoint", lambda df: plans.append(df._jdf.queryExecution().toString()) or checkpoint(df))
     assert common_paths(visits).count() == 6
     assert len(plans) == 4 and not any("Broadcast" in plan for plan in plans)
+
+
+def test_page_steps_read_and_shuffle_the_visits_once(spark, tmp_path):
+    spark.createDataFrame([("x", 7 * i, i) for i in range(4)], "uid string, ts long, page long").write.parquet(f"{tmp_path}/visits")
+    plan = page_steps(spark.read.parquet(f"{tmp_path}/visits"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
+
+
+def test_common_paths_follow_walks_over_long_times(spark):
+    # Every pause is as long as it may be; repeated visits and a page that follows itself do not break the walk.
+    visits = [(u, start + 20 * i, p) for u, start in (("x", -1), ("y", 139), ("z", 160)) for i, p in enumerate([4, 4, 2, 7, 1, 3])]
+    visits += visits[:5] + [("x", 120, 9)]
+    pages = ["4", "4", "2", "7", "1", "3"]
+    expected = sorted((">".join(pages[i:j]), j - i, 3) for i in range(6) for j in range(i + 2, 7))
+    got = common_paths(spark.createDataFrame(visits, "uid string, ts long, page long"), 3, 20)
+    assert sorted(tuple(r) for r in got.collect()) == expected
