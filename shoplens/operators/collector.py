sink_daily_archive: search a log for later keys only when one repeats

Symptom: sink_daily_archive spent most of its CPU time on parsing logs, and that time grew with the square of the number of keys in a log.
Evidence: The stage that parses logs took 21 of 25 task seconds; for every key of every log it copied all later keys and compared them, although hardly any log repeats a key.
Fix: A log whose distinct keys are as many as its keys is now taken as it is; only the others are searched for later values of the same key.
Effect: at 1 GB of input CPU 480 -> 363 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 1731 -> 1000 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 4.18 GB, longest task 88 -> 50 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 445 -> 302 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -22,10 +22,15 @@ EVENT_TOPIC = "app_event"
 
 
 def _last_of_each_key(log: Column) -> Column:
-    """The map without repeated keys, which JSON text may hold: the last entry counts."""
+    """The map without repeated keys, which JSON text may hold: the last entry counts.
+
+    Looking for later entries takes time with the square of the number of keys,
+    so only maps that do repeat a key pay for it.
+    """
     entries = F.map_entries(log)
     later = lambda i: F.slice(entries, i + 2, F.size(entries))
-    return F.map_from_entries(F.filter(entries, lambda e, i: ~F.exists(later(i), lambda x: x["key"] == e["key"])))
+    last = F.map_from_entries(F.filter(entries, lambda e, i: ~F.exists(later(i), lambda x: x["key"] == e["key"])))
+    return F.when(F.size(F.array_distinct(F.map_keys(log))) == F.size(log), log).otherwise(last)
 
 
 def classify_posts(posts: DataFrame) -> DataFrame:

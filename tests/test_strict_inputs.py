@@ -88,6 +88,20 @@ def test_repeated_key_in_a_body_keeps_the_last(spark):
     assert row.topic == "app_event" and '"a":2' in row.stamped and '"a":1' not in row.stamped
 
 
+@pytest.mark.parametrize("log, kept", [("{}", {}), ('{"a":1,"b":null}', {"a": 1, "b": None}), ('{"":1,"A":2,"a":3,"":[4]}', {"": [4], "A": 2, "a": 3}),
+                                       ('{"a":1,"a":2,"a":{"b":3}}', {"a": {"b": 3}})])
+def test_odd_keys_of_a_log_are_kept(spark, log, kept):
+    posts = spark.createDataFrame([(1, dt.datetime(2026, 3, 1), "c", f"log={log}"), (2, None, None, None)], TABLES["log_posts"])
+    row, = routed_logs(posts).collect()
+    assert json.loads(row.stamped) == {**kept, "ts": row.ts}
+
+
+def test_only_logs_that_repeat_a_key_are_searched_for_later_ones(spark):
+    posts = spark.createDataFrame([(1, dt.datetime(2026, 3, 1), "c", "log={}")], TABLES["log_posts"])
+    plan = routed_logs(posts)._jdf.queryExecution().analyzed().toString()
+    assert 0 < plan.find("WHEN (size(array_distinct(map_keys(") < plan.find("exists(slice(")
+
+
 def test_change_flags_are_not_read_and_event_type_is_a_string(spark):
     rows = '"rowDatas":[{"afterColumns":[{"name":"id","value":"1","isNull":"no"}]}]'
     values = [f'{{"eventType":"INSERT","isDdl":"x",{rows}}}', f'{{"eventType":5,{rows}}}']
