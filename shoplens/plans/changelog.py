@@ -108,12 +108,14 @@ def cdc_order_totals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     reason = (F.when(~text_time_ok(ct), F.lit("createTime has no 'date HH:mm' part"))
               .when(amount.isNull() | ((amount != "") & ~amount.rlike(DECIMAL_TEXT)),
                     F.lit("totalAmount is not '' or a decimal number")))
-    orders = orders.withColumn("reject_reason", reason)
+    # Read and parsed once, for the quarantine and for the totals; of the messages only rejected ones are kept.
+    orders = orders.withColumn("reject_reason", reason).select(
+        "reject_reason", *[F.when(F.col("reject_reason").isNotNull(), F.col(c)).alias(c) for c in ("key", "value")],
+        text_parts(ct)[0], F.when(amount != "", amount.try_cast(AMOUNT_TYPE)).alias("totalAmount"),
+        F.when(amount.try_cast(AMOUNT_TYPE).isNull(), amount.try_cast("double")).alias("largeAmount")).checkpoint()
     write_batch(orders.filter(F.col("reject_reason").isNotNull()).select("key", "value", "reject_reason"),
                 paths.quarantine + "/orders", [], "totals")
-    kept = orders.filter(F.col("reject_reason").isNull())
-    parts = kept.select(*text_parts(ct), F.when(amount != "", amount.try_cast(AMOUNT_TYPE)).alias("totalAmount"),
-                        F.when(amount.try_cast(AMOUNT_TYPE).isNull(), amount.try_cast("double")).alias("largeAmount"))
+    parts = orders.filter(F.col("reject_reason").isNull())
     return parts.groupBy("createDate").agg(
         F.count(F.lit(1)).alias("orders"), order_amount(parts).alias("amount"),
         F.count_if(F.coalesce(F.col("totalAmount").cast("double"), F.col("largeAmount")).isNull()).alias("null_amounts"))
